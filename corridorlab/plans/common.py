@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corridorlab.session import work_folder
 from corridorlab.sources.tables import StudyTables
@@ -18,10 +19,16 @@ def output_path(spark: SparkSession, name: str, out: str | None) -> str:
     return out if out else work_folder(spark, "reports", name)
 
 
+def any_not_null(names: list[str]) -> Column:
+    """True when at least one of the columns holds a value."""
+    cond = F.lit(False)
+    for n in names:
+        cond = cond | F.col(n).isNotNull()
+    return cond
+
+
 def scenario_pair(df: DataFrame) -> tuple[str, str]:
     """Default comparison pair: the alphabetically first and last scenario
     (two scalars reach the driver)."""
-    from pyspark.sql import functions as F
-
     row = df.agg(F.min("scenario").alias("a"), F.max("scenario").alias("b")).first()
     return row["a"], row["b"]
