@@ -9,7 +9,11 @@ from corridorlab.session import work_folder
 from corridorlab.sources.tables import StudyTables
 
 
-def study(spark: SparkSession, folder: str) -> StudyTables:
+def study(spark: SparkSession, folder: str | StudyTables) -> StudyTables:
+    """Tables of a study folder; an existing ``StudyTables`` (for example a
+    scenario subset) is used as it is."""
+    if isinstance(folder, StudyTables):
+        return folder
     return StudyTables(spark, folder)
 
 

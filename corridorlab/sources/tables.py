@@ -86,3 +86,21 @@ class StudyTables:
     @cached_property
     def interval_lookup(self) -> DataFrame:
         return self.read("interval_lookup")
+
+
+class ScenarioSubset(StudyTables):
+    """The tables of a study restricted to some scenarios.
+
+    Fact tables are semi-joined with ``scenarios`` (one ``scenario`` column;
+    a small table Spark broadcasts after checking its size); lookups are
+    shared by all scenarios and stay whole."""
+
+    def __init__(self, spark: SparkSession, folder: str, scenarios: DataFrame):
+        super().__init__(spark, folder)
+        self.scenarios = scenarios.select("scenario")
+
+    def read(self, name: str) -> DataFrame:
+        df = super().read(name)
+        if name in FACT_TABLES and "scenario" in df.columns:
+            return df.join(self.scenarios, "scenario", "left_semi")
+        return df
