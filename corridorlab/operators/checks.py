@@ -41,6 +41,37 @@ def enforce(violations: DataFrame, name: str, mode: str = "error") -> int:
     return n
 
 
+def enforce_all(rules: list[tuple[DataFrame, str, str]]) -> dict[str, int]:
+    """Run several checks in one Spark job: each rule is ``(violations,
+    name, mode)``.  A count and one example row per check (as JSON) reach
+    the driver; then every ``error`` check with violations raises and
+    ``warn`` ones log."""
+    active = [(df, name, mode) for df, name, mode in rules if mode != "off"]
+    if not active:
+        return {}
+    examples = None
+    for df, name, _ in active:
+        tagged = df.select(F.lit(name).alias("check"), F.to_json(F.struct(*df.columns)).alias("row"))
+        examples = tagged if examples is None else examples.unionByName(tagged)
+    # One aggregation: a count and the smallest example per check, both
+    # combined partially, so a check with many violations costs no memory.
+    found = examples.groupBy("check").agg(F.count("*").alias("n"), F.min("row").alias("example")).collect()
+    counts = {r["check"]: r["n"] for r in found}
+    shown = {r["check"]: [r["example"]] for r in found}
+    errors = []
+    for _, name, mode in active:
+        if name not in counts:
+            continue
+        message = f"{name}: {counts[name]} violation(s), e.g. {'; '.join(shown[name])}"
+        if mode == "error":
+            errors.append(message)
+        else:
+            log.warning(message)
+    if errors:
+        raise DataCheckError(" | ".join(errors))
+    return counts
+
+
 def runs_present(movements: DataFrame, runs: Iterable[str] = ("AVG",)) -> DataFrame:
     """Requested runs missing per scenario, and whether the scenario has any
     of them at all (a scenario with none fails the intersection report)."""

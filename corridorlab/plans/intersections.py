@@ -96,24 +96,26 @@ def intersection_report(
     disambiguation rules.  The report is written partitioned by scenario.
     """
     t = study(spark, folder)
+    md = ops.movement_directions(t.movements, t.override_lookup, t.direction_lookup, runs, levels)
+    rules = []
     if not (isinstance(runs, str) and runs == NUMBERED_RUNS):
         run_list = [runs] if isinstance(runs, str) else list(runs)
         missing = checks.runs_present(t.movements, run_list)
-        checks.enforce(
-            missing.where(~F.col("scenario_has_any")), "scenario without requested runs", "error"
-        )
-    md = ops.movement_directions(t.movements, t.override_lookup, t.direction_lookup, runs, levels)
-    checks.enforce(
-        checks.unmapped_directions(md),
-        "movements without report direction",
-        "error" if strict_mapping else "warn",
-    )
-    checks.enforce(
-        checks.overrides_unmatched(t.movements, t.override_lookup, runs, levels),
-        "override rows matching no movement",
-        "warn",
-    )
-    checks.enforce(checks.repeated_directions(md), "repeated node directions", "error")
+        rules.append((missing.where(~F.col("scenario_has_any")), "scenario without requested runs", "error"))
+    rules += [
+        (
+            checks.unmapped_directions(md),
+            "movements without report direction",
+            "error" if strict_mapping else "warn",
+        ),
+        (
+            checks.overrides_unmatched(t.movements, t.override_lookup, runs, levels),
+            "override rows matching no movement",
+            "warn",
+        ),
+        (checks.repeated_directions(md), "repeated node directions", "error"),
+    ]
+    checks.enforce_all(rules)
     report = build_intersection_report(spark, folder, runs, levels)
     return write_table(
         report, output_path(spark, "intersection_report", out), partition_by=["scenario"]

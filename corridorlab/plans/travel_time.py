@@ -141,14 +141,17 @@ def travel_time_report(
     """Check the segment lookup and occupancy, then write and return the
     long report (partitioned by scenario)."""
     t = study(spark, folder)
-    checks.enforce(checks.repeated_segment_names(t.segment_lookup), "repeated segment names", "error")
+    rules = [(checks.repeated_segment_names(t.segment_lookup), "repeated segment names", "error")]
     if occupancy_check != "off":
         rows = tt.on_report_segments(t.traversals, t.segment_lookup)
-        checks.enforce(
-            checks.occupancy_missing(_occupied(t, rows, occupancy), t.segment_lookup),
-            "passages without person count",
-            occupancy_check,
+        rules.append(
+            (
+                checks.occupancy_missing(_occupied(t, rows, occupancy), t.segment_lookup),
+                "passages without person count",
+                occupancy_check,
+            )
         )
+    checks.enforce_all(rules)
     return write_table(
         _report(t, occupancy), output_path(spark, "travel_time_report", out), partition_by=["scenario"]
     )
