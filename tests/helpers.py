@@ -33,7 +33,7 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(r) for r in cur.fetchall()]
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
