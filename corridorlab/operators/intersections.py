@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corridorlab.functions.grades import los_by_scale, scale_of_type
@@ -26,6 +26,7 @@ from corridorlab.functions.text import (
     strip_ws,
 )
 from corridorlab.operators.dimensions import select_runs
+from corridorlab.operators.joins import null_safe_join
 
 MEASURES = ("qlen", "qlenmax", "vehs_all", "vehdelay_all")
 GROUP_KEYS = ("scenario", "simrun", "timeint", "node_no")
@@ -194,17 +195,19 @@ def approach_delay(md: DataFrame, node_types: DataFrame) -> DataFrame:
 
 def movement_delay_share(md: DataFrame) -> DataFrame:
     """Each movement's vehicle-delay contribution and its share of the node
-    and approach totals (window sums over the group, no self-join)."""
-    node_w = Window.partitionBy(*GROUP_KEYS)
-    appr_w = Window.partitionBy(*GROUP_KEYS, "main_dir")
+    and approach totals.  Group volumes are aggregated (partially combined,
+    so a node holding most rows stays cheap) and joined back null-safely."""
+    node_vehs = md.groupBy(*GROUP_KEYS).agg(F.sum("vehs_all").alias("node_vehs"))
+    appr_vehs = (
+        md.where(F.col("main_dir").isNotNull())
+        .groupBy(*GROUP_KEYS, "main_dir")
+        .agg(F.sum("vehs_all").alias("approach_vehs"))
+    )
     contribution = F.coalesce(F.col("vehs_all") * F.col("vehdelay_all"), F.lit(0.0))
+    joined = null_safe_join(md, node_vehs, list(GROUP_KEYS), "left")
+    joined = null_safe_join(joined, appr_vehs, [*GROUP_KEYS, "main_dir"], "left")
     return (
-        md.withColumn("node_vehs", F.sum("vehs_all").over(node_w))
-        .withColumn(
-            "approach_vehs",
-            F.when(F.col("main_dir").isNotNull(), F.sum("vehs_all").over(appr_w)),
-        )
-        .withColumn("contribution", contribution)
+        joined.withColumn("contribution", contribution)
         .withColumn("node_share", F.try_divide(F.col("contribution"), F.col("node_vehs")))
         .withColumn("approach_share", F.try_divide(F.col("contribution"), F.col("approach_vehs")))
         .select(

@@ -228,3 +228,23 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+@pytest.mark.parametrize("bucket", [1.0, 60.0, 900.0, 1e9])
+def test_bucketed_gaps_equal_single_window(spark, sf001, bucket):
+    rows = spark.read.parquet(f"{sf001}/traversal_records.parquet").select("scenario", "run_no", "no", "veh", "time")
+    keys = ["scenario", "run_no", "no"]
+    plain = gaps(rows, keys, "time", "veh", "gap", bucket_seconds=None)
+    split = gaps(rows, keys, "time", "veh", "gap", bucket_seconds=bucket)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_bucketed_gaps_with_missing_times_and_keys(spark):
+    df = spark.createDataFrame(
+        [(None, 1, 5.0), (None, 2, None), (None, 3, 100.0), (None, 4, 3700.0), ("a", 1, 1.0), ("a", 2, 1.0),
+         ("a", 3, 7300.0)],
+        "k string, v bigint, t double",
+    )
+    plain = gaps(df, ["k"], "t", "v", "gap", bucket_seconds=None)
+    split = gaps(df, ["k"], "t", "v", "gap", bucket_seconds=900.0)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
