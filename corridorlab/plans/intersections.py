@@ -15,6 +15,7 @@ from corridorlab.functions.text import numbered_run, strip_ws
 from corridorlab.operators import checks
 from corridorlab.operators import intersections as ops
 from corridorlab.operators.dimensions import NUMBERED_RUNS, interval_bins, label_timeint
+from corridorlab.operators.joins import full_join_on_keys
 from corridorlab.plans.common import output_path, scenario_pair, study
 from corridorlab.sources.sinks import write_table
 
@@ -243,7 +244,7 @@ def compare_intersection_delay(delay: DataFrame, base: str, alt: str) -> DataFra
     a = delay.where(F.col("scenario") == alt).select(
         *keys, F.col("vehdelay_all").alias("alt_delay"), F.col("los").alias("alt_los")
     )
-    return b.join(a, keys, "full").select(
+    return full_join_on_keys(b, a, keys).select(
         *keys,
         "base_delay",
         "alt_delay",

@@ -24,6 +24,7 @@ from corridorlab.operators.dimensions import (
     interval_bins,
     label_timeint,
 )
+from corridorlab.operators.joins import full_join_on_keys
 from corridorlab.plans.common import any_not_null, output_path, scenario_pair, study
 from corridorlab.sources.sinks import write_table
 from corridorlab.sources.tables import StudyTables
@@ -411,7 +412,7 @@ def compare_travel_time(report: DataFrame, base: str, alt: str) -> DataFrame:
         F.col("avg_trav").alias("alt_trav"),
         F.col("avg_speed").alias("alt_speed"),
     )
-    return b.join(a, keys, "full").select(
+    return full_join_on_keys(b, a, keys).select(
         *keys[:2],
         F.coalesce("_bname", "_aname").alias("tt_seg_name"),
         "veh_cls_res",
