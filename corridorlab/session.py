@@ -20,7 +20,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Exact percentiles are object aggregates; a task holding more groups
+    # than this sorts its rows instead of hashing them.  The default (128)
+    # sorts almost every task of the travel-time statistics; 4096 groups of
+    # per-value counters stay well within executor memory.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 

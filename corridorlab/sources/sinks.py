@@ -20,8 +20,9 @@ def write_table(
     mode: str = "overwrite",
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table."""
-    writer = df.write.mode(mode).format(fmt)
+    """Write ``df`` to ``path`` (replacing the whole table) and return the
+    written table."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
