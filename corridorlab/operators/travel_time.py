@@ -142,3 +142,17 @@ def class_cells(classes: list[str], metrics=METRICS) -> list[Column]:
         for c in classes
         for m in metrics
     ]
+
+
+def unpivot_classes(wide: DataFrame, keys: list[str], classes: list[str], metrics=METRICS) -> DataFrame:
+    """Turn ``C__M`` columns back into one row per class; a class whose
+    metrics are all null gives no row (the inverse of ``class_cells``)."""
+    entries = [
+        F.struct(F.lit(c).alias("veh_cls_res"), *[F.col(f"{c}__{m}").alias(m) for m in metrics])
+        for c in classes
+    ]
+    long = wide.select(*keys, F.inline(F.array(*entries)))
+    has_value = F.lit(False)
+    for m in metrics:
+        has_value = has_value | F.col(m).isNotNull()
+    return long.where(has_value)
