@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corridorlab.operators.dimensions import IntervalBin, interval_bins
 from corridorlab.session import work_folder
 from corridorlab.sources.tables import StudyTables
 
@@ -17,6 +18,14 @@ def study(spark: SparkSession, folder: str | StudyTables) -> StudyTables:
     return StudyTables(spark, folder)
 
 
+def bins(t: StudyTables, scheme: str) -> list[IntervalBin]:
+    """Interval bins of ``scheme``, read once per table set (per job)."""
+    cache = t.__dict__.setdefault("_interval_bins", {})
+    if scheme not in cache:
+        cache[scheme] = interval_bins(t.interval_lookup, scheme)
+    return cache[scheme]
+
+
 def output_path(spark: SparkSession, name: str, out: str | None) -> str:
     """Where a job writes its table: ``out`` if given, else a folder under
     the session's shared checkpoint folder."""

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from corridorlab.functions.text import numbered_run, strip_ws
 from corridorlab.operators import checks
 from corridorlab.operators import intersections as ops
-from corridorlab.operators.dimensions import NUMBERED_RUNS, interval_bins, label_timeint
+from corridorlab.operators.dimensions import NUMBERED_RUNS, label_timeint
 from corridorlab.operators.joins import full_join_on_keys
-from corridorlab.plans.common import output_path, scenario_pair, study
+from corridorlab.plans.common import bins, output_path, scenario_pair, study
 from corridorlab.sources.sinks import write_table
 
 DEFAULT_RUNS = ("AVG",)
@@ -77,7 +77,7 @@ def build_intersection_report(
     t = study(spark, folder)
     md = ops.movement_directions(t.movements, t.override_lookup, t.direction_lookup, runs, levels)
     stacked = ops.report_levels(md, ops.node_control_types(t.direction_lookup))
-    labelled = label_timeint(stacked, interval_bins(t.interval_lookup, "hourly"))
+    labelled = label_timeint(stacked, bins(t, "hourly"))
     return labelled.select(*ops.REPORT_COLUMNS)
 
 
@@ -117,7 +117,7 @@ def intersection_report(
         (checks.repeated_directions(md), "repeated node directions", "error"),
     ]
     checks.enforce_all(rules)
-    report = build_intersection_report(spark, folder, runs, levels)
+    report = build_intersection_report(spark, t, runs, levels)
     return write_table(
         report, output_path(spark, "intersection_report", out), partition_by=["scenario"]
     )
@@ -174,9 +174,9 @@ def intersection_report_wide(
     """Presentation form: one row per movement, approach or intersection and
     one column per hourly interval and metric; written by scenario."""
     t = study(spark, folder)
-    bins = interval_bins(t.interval_lookup, "hourly")
-    report = build_intersection_report(spark, folder, runs)
-    wide = pivot_intersection_report(report, [(b.ord, b.label) for b in bins])
+    scheme_bins = bins(t, "hourly")
+    report = build_intersection_report(spark, t, runs)
+    wide = pivot_intersection_report(report, [(b.ord, b.label) for b in scheme_bins])
     return write_table(
         wide, output_path(spark, "intersection_report_wide", out), partition_by=["scenario"]
     )

@@ -21,11 +21,10 @@ from corridorlab.operators.dimensions import (
     bin_time,
     class_members,
     expand_classes,
-    interval_bins,
     label_timeint,
 )
 from corridorlab.operators.joins import full_join_on_keys
-from corridorlab.plans.common import any_not_null, output_path, scenario_pair, study
+from corridorlab.plans.common import any_not_null, bins, output_path, scenario_pair, study
 from corridorlab.sources.sinks import write_table
 from corridorlab.sources.tables import StudyTables
 
@@ -39,7 +38,7 @@ MAX_LOOKUP_ROWS = 100_000
 def traversal_intervals(spark: SparkSession, folder: str, scheme: str = REPORT_SCHEME) -> DataFrame:
     """Every passage with its labeled interval (null outside all intervals)."""
     t = study(spark, folder)
-    return bin_time(t.traversals.select(*tt.TRAVERSAL_COLUMNS), "time", interval_bins(t.interval_lookup, scheme))
+    return bin_time(t.traversals.select(*tt.TRAVERSAL_COLUMNS), "time", bins(t, scheme))
 
 
 def bus_first_detections(
@@ -97,7 +96,7 @@ def _by_run(t: StudyTables, occupancy: float | None) -> DataFrame:
 
 def _report_rows_occupied(t: StudyTables, occupancy: float | None) -> DataFrame:
     rows = tt.on_report_segments(t.traversals, t.segment_lookup)
-    rows = bin_time(rows.select(*tt.TRAVERSAL_COLUMNS), "time", interval_bins(t.interval_lookup, REPORT_SCHEME))
+    rows = bin_time(rows.select(*tt.TRAVERSAL_COLUMNS), "time", bins(t, REPORT_SCHEME))
     rows = rows.where(F.col("timeint").isNotNull())
     occupied = tt.attach_occupancy(
         rows, first_detections(valid_bus_detections(t.detections)), occupancy
@@ -117,7 +116,7 @@ def _report(t: StudyTables, occupancy: float | None) -> DataFrame:
     means = tt.average_runs(_by_run(t, occupancy))
     segs = tt.segment_attributes(t.segment_lookup)
     joined = means.join(segs, F.col("no") == F.col("tt_seg_no"), "inner")
-    labelled = label_timeint(joined, interval_bins(t.interval_lookup, REPORT_SCHEME))
+    labelled = label_timeint(joined, bins(t, REPORT_SCHEME))
     return labelled.select(
         "scenario",
         "timeint",
@@ -199,12 +198,12 @@ def segment_time_matrix(
     report = _report(t, tt.DEFAULT_OCCUPANCY)
     if segments is not None:
         report = report.where(F.col("tt_seg_no").isin([int(s) for s in segments]))
-    bins = interval_bins(t.interval_lookup, REPORT_SCHEME)
+    scheme_bins = bins(t, REPORT_SCHEME)
     cells = [
         F.max(F.when(F.col("interval_ord") == F.lit(b.ord), F.col(metric))).cast("double").alias(f"q{b.ord:02d}")
-        for b in bins
+        for b in scheme_bins
     ]
-    names = [f"q{b.ord:02d}" for b in bins]
+    names = [f"q{b.ord:02d}" for b in scheme_bins]
     matrix = (
         report.groupBy("scenario", "veh_cls_res", "direction", "tt_seg_no", "tt_seg_name", "sort_order")
         .agg(*cells)
@@ -230,12 +229,12 @@ def travel_time_grid(spark: SparkSession, folder: str) -> DataFrame:
     class, empty cells null.  Lookup dimensions are exploded from bounded
     literal arrays onto the distinct scenarios, so no join enumerates pairs."""
     t = study(spark, folder)
-    bins = interval_bins(t.interval_lookup, REPORT_SCHEME)
+    scheme_bins = bins(t, REPORT_SCHEME)
     segs = _bounded_rows(tt.segment_attributes(t.segment_lookup), "segment lookup")
     classes = _bounded_rows(
         class_members(t.class_lookup, "travel_time").select("veh_cls_res").distinct(), "class lookup"
     )
-    if not (bins and segs and classes):
+    if not (scheme_bins and segs and classes):
         raise ValueError("the interval, segment or class lookup is empty")
     interval_cells = F.array(
         *[
@@ -244,7 +243,7 @@ def travel_time_grid(spark: SparkSession, folder: str) -> DataFrame:
                 F.lit(b.label).alias("interval_label"),
                 F.lit(b.ord).alias("interval_ord"),
             )
-            for b in bins
+            for b in scheme_bins
         ]
     )
     segment_cells = F.array(
@@ -292,7 +291,7 @@ def unmapped_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def _pooled_rows(t: StudyTables) -> DataFrame:
     rows = tt.on_report_segments(t.traversals, t.segment_lookup).select("scenario", "time", "no", "veh_type", "trav")
-    rows = bin_time(rows, "time", interval_bins(t.interval_lookup, REPORT_SCHEME)).where(
+    rows = bin_time(rows, "time", bins(t, REPORT_SCHEME)).where(
         F.col("timeint").isNotNull()
     )
     return expand_classes(rows, class_members(t.class_lookup, "travel_time"))
@@ -377,7 +376,7 @@ def traversal_coverage(spark: SparkSession, folder: str) -> DataFrame:
     rows = bin_time(
         t.traversals.select("scenario", "run_no", "time", "no", "veh_type"),
         "time",
-        interval_bins(t.interval_lookup, REPORT_SCHEME),
+        bins(t, REPORT_SCHEME),
     )
     segs = t.segment_lookup.select(F.col("tt_seg_no").cast("int").alias("_seg")).distinct()
     types = (
