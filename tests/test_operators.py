@@ -248,3 +248,30 @@ def test_bucketed_gaps_with_missing_times_and_keys(spark):
     plain = gaps(df, ["k"], "t", "v", "gap", bucket_seconds=None)
     split = gaps(df, ["k"], "t", "v", "gap", bucket_seconds=900.0)
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
+
+
+def test_approximate_quantiles_stay_within_one_percent_of_rank(spark, sf001):
+    """Each returned value is one of the sorted values whose rank lies within
+    1% of n of the requested quantile's rank."""
+    import math
+
+    from corridorlab.plans import travel_time
+
+    approx = {
+        (r["scenario"], r["timeint"], r["no"], r["veh_cls_res"]): r
+        for r in travel_time.travel_time_quantiles_approx(spark, sf001).collect()
+    }
+    rows = travel_time._pooled_rows(travel_time.study(spark, sf001)).where(F.col("trav").isNotNull())
+    exact = rows.groupBy("scenario", "timeint", "no", "veh_cls_res").agg(F.sort_array(F.collect_list("trav")).alias("v"))
+    checked = 0
+    for r in exact.collect():
+        values = r["v"]
+        n = len(values)
+        got = approx[(r["scenario"], r["timeint"], r["no"], r["veh_cls_res"])]
+        assert got["n"] == n
+        for q, col in ((0.5, "q50_trav"), (0.95, "q95_trav")):
+            lo = min(max(math.ceil((q - 0.01) * n), 1), n)
+            hi = min(max(math.ceil((q + 0.01) * n), 1), n)
+            assert got[col] in values[lo - 1 : hi], (q, n, got[col])
+        checked += 1
+    assert checked == len(approx) > 0
