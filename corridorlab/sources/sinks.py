@@ -22,6 +22,8 @@ def write_table(
 ) -> DataFrame:
     """Write ``df`` to ``path`` (replacing the whole table) and return the
     written table."""
+    if partition_by:
+        df = _clustered(df, partition_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -29,6 +31,14 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
 
 
+def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by their output partition before writing, so each partition
+    gets a few large files instead of one small file per task.  The rebalance
+    hint lets adaptive execution split a partition value that holds a large
+    share of the rows across several tasks."""
+    return df.hint("rebalance", *partition_by)
+
+
 def replace_partitions(
     df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet"
 ) -> None:
@@ -38,7 +48,8 @@ def replace_partitions(
     same write after a failure gives the same table.
     """
     (
-        df.write.mode("overwrite")
+        _clustered(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format(fmt)
         .partitionBy(*partition_by)
