@@ -21,6 +21,17 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+# Blank, tab, line feed, carriage return, form feed and vertical tab.
+ASCII_WHITESPACE = " \t\n\r\f\x0b"
+
+
+def trim_ascii_ws(c: Column | str) -> Column:
+    """Remove ASCII white space from both ends without a regular expression;
+    the cheap trim for raw export fields, applied to every field of every
+    line."""
+    return F.btrim(_col(c), F.lit(ASCII_WHITESPACE))
+
+
 def squeeze_ws(c: Column | str) -> Column:
     """Remove all white space, as used for control types like ``TWSC\\t``."""
     return F.regexp_replace(_col(c), _ANY_SPACE, "")
