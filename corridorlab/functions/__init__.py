@@ -26,6 +26,7 @@ from corridorlab.functions.text import (
     strict_int,
     strict_long,
     strip_ws,
+    trim_ascii_ws,
 )
 
 __all__ = [
@@ -52,4 +53,5 @@ __all__ = [
     "strict_int",
     "strict_long",
     "strip_ws",
+    "trim_ascii_ws",
 ]
