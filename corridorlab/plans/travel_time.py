@@ -77,7 +77,7 @@ def travel_time_by_run(
 
 
 def _by_run(t: StudyTables, occupancy: float | None) -> DataFrame:
-    return tt.run_statistics(_report_rows_occupied(t, occupancy)).select(
+    return tt.run_statistics(_report_passages(t, occupancy)).select(
         "scenario",
         "run_no",
         "timeint",
@@ -94,14 +94,14 @@ def _by_run(t: StudyTables, occupancy: float | None) -> DataFrame:
     )
 
 
-def _report_rows_occupied(t: StudyTables, occupancy: float | None) -> DataFrame:
+def _report_passages(t: StudyTables, occupancy: float | None) -> DataFrame:
+    """Passages on report segments inside a report interval, with persons on
+    board, once per travel-time class containing their type.  Filters and
+    binning come first, so occupancy is joined only to passages reported."""
     rows = tt.on_report_segments(t.traversals, t.segment_lookup)
     rows = bin_time(rows.select(*tt.TRAVERSAL_COLUMNS), "time", bins(t, REPORT_SCHEME))
     rows = rows.where(F.col("timeint").isNotNull())
-    occupied = tt.attach_occupancy(
-        rows, first_detections(valid_bus_detections(t.detections)), occupancy
-    )
-    return expand_classes(occupied, class_members(t.class_lookup, "travel_time"))
+    return expand_classes(_occupied(t, rows, occupancy), class_members(t.class_lookup, "travel_time"))
 
 
 def build_travel_time_report(
