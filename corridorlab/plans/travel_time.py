@@ -24,6 +24,7 @@ from corridorlab.operators.dimensions import (
     label_timeint,
 )
 from corridorlab.operators.joins import full_join_on_keys
+from corridorlab.operators.stats import count_of, mean_of, percentile_of, value_counts
 from corridorlab.plans.common import any_not_null, bins, output_path, scenario_pair, study
 from corridorlab.sources.sinks import write_table
 from corridorlab.sources.tables import StudyTables
@@ -298,13 +299,17 @@ def _pooled_rows(t: StudyTables) -> DataFrame:
 
 
 def travel_time_reliability(spark: SparkSession, folder: str) -> DataFrame:
-    """Pooled mean, exact 95th percentile and buffer index of travel time."""
-    rows = _pooled_rows(study(spark, folder))
-    mean = F.avg("trav")
-    q95 = F.percentile(F.col("trav"), 0.95)
+    """Pooled mean, exact 95th percentile and buffer index of travel time
+    (counted per travel time first; see ``operators.stats``)."""
+    keys = ["scenario", "timeint", "no", "veh_cls_res"]
+    per_value = value_counts(_pooled_rows(study(spark, folder)), keys, "trav")
     return (
-        rows.groupBy("scenario", "timeint", "no", "veh_cls_res")
-        .agg(F.count("trav").alias("n"), mean.alias("mean_trav"), q95.alias("q95_trav"))
+        per_value.groupBy(*keys)
+        .agg(
+            F.coalesce(count_of("trav"), F.lit(0)).cast("bigint").alias("n"),
+            mean_of("trav").alias("mean_trav"),
+            percentile_of("trav", 0.95).alias("q95_trav"),
+        )
         .withColumn(
             "buffer_index",
             F.try_divide(F.col("q95_trav") - F.col("mean_trav"), F.col("mean_trav")),
