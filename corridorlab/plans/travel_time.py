@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from corridorlab.operators import checks
 from corridorlab.operators import travel_time as tt
 from corridorlab.operators.detections import (
+    BUS_TYPE_MIN,
     DEFAULT_STOP_DETECTORS,
     first_detections,
     valid_bus_detections,
@@ -64,8 +65,15 @@ def traversal_occupancy(
 def check_occupancy_complete(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles on report segments whose passages have no person count."""
     t = study(spark, folder)
+    return checks.occupancy_missing(_occupied(t, _may_lack_occupancy(t), tt.DEFAULT_OCCUPANCY), t.segment_lookup)
+
+
+def _may_lack_occupancy(t: StudyTables) -> DataFrame:
+    """Passages on report segments that can lack a person count: buses and
+    passages of unknown type (cars and trucks always carry the constant)."""
     rows = tt.on_report_segments(t.traversals, t.segment_lookup)
-    return checks.occupancy_missing(_occupied(t, rows, tt.DEFAULT_OCCUPANCY), t.segment_lookup)
+    vtype = F.col("veh_type")
+    return rows.where((vtype >= BUS_TYPE_MIN) | vtype.isNull())
 
 
 def travel_time_by_run(
@@ -144,10 +152,9 @@ def travel_time_report(
     t = study(spark, folder)
     rules = [(checks.repeated_segment_names(t.segment_lookup), "repeated segment names", "error")]
     if occupancy_check != "off":
-        rows = tt.on_report_segments(t.traversals, t.segment_lookup)
         rules.append(
             (
-                checks.occupancy_missing(_occupied(t, rows, occupancy), t.segment_lookup),
+                checks.occupancy_missing(_occupied(t, _may_lack_occupancy(t), occupancy), t.segment_lookup),
                 "passages without person count",
                 occupancy_check,
             )
