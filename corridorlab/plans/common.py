@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corridorlab.operators.dimensions import IntervalBin, interval_bins
-from corridorlab.session import work_folder
+from corridorlab.session import checkpoint_folder, work_folder
+from corridorlab.sources.sinks import write_table
 from corridorlab.sources.tables import StudyTables
 
+log = logging.getLogger("corridorlab.plans")
+
 
 def study(spark: SparkSession, folder: str | StudyTables) -> StudyTables:
     """Tables of a study folder; an existing ``StudyTables`` (for example a
@@ -28,10 +34,22 @@ def bins(t: StudyTables, scheme: str) -> list[IntervalBin]:
 
 def output_path(spark: SparkSession, name: str, out: str | None) -> str:
     """Where a job writes its table: ``out`` if given, else a folder under
-    the session's shared checkpoint folder."""
+    the session's shared checkpoint folder (raises when there is none)."""
     return out if out else work_folder(spark, "reports", name)
 
 
+def write_report(
+    spark: SparkSession, df: DataFrame, name: str, out: str | None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write a report table to ``out`` or under the session's shared
+    checkpoint folder and return the written table.  With neither, the
+    report is returned unwritten and a warning says so."""
+    if not out and not checkpoint_folder(spark):
+        log.warning("%s: no output folder and no spark.checkpoint.dir; the table is not written", name)
+        return df
+    return write_table(df, output_path(spark, name, out), partition_by=partition_by)
+
+
 def any_not_null(names: list[str]) -> Column:
     """True when at least one of the columns holds a value."""
     cond = F.lit(False)

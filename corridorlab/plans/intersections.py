@@ -16,8 +16,7 @@ from corridorlab.operators import checks
 from corridorlab.operators import intersections as ops
 from corridorlab.operators.dimensions import NUMBERED_RUNS, label_timeint
 from corridorlab.operators.joins import full_join_on_keys
-from corridorlab.plans.common import bins, output_path, scenario_pair, study
-from corridorlab.sources.sinks import write_table
+from corridorlab.plans.common import bins, scenario_pair, study, write_report
 
 DEFAULT_RUNS = ("AVG",)
 DEFAULT_LEVELS = (1, None)
@@ -118,9 +117,7 @@ def intersection_report(
     ]
     checks.enforce_all(rules)
     report = build_intersection_report(spark, t, runs, levels)
-    return write_table(
-        report, output_path(spark, "intersection_report", out), partition_by=["scenario"]
-    )
+    return write_report(spark, report, "intersection_report", out, ["scenario"])
 
 
 WIDE_KEYS = (
@@ -177,9 +174,7 @@ def intersection_report_wide(
     scheme_bins = bins(t, "hourly")
     report = build_intersection_report(spark, t, runs)
     wide = pivot_intersection_report(report, [(b.ord, b.label) for b in scheme_bins])
-    return write_table(
-        wide, output_path(spark, "intersection_report_wide", out), partition_by=["scenario"]
-    )
+    return write_report(spark, wide, "intersection_report_wide", out, ["scenario"])
 
 
 def failing_movements(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,8 +26,7 @@ from corridorlab.operators.dimensions import (
 )
 from corridorlab.operators.joins import full_join_on_keys
 from corridorlab.operators.stats import count_of, mean_of, percentile_of, value_counts
-from corridorlab.plans.common import any_not_null, bins, output_path, scenario_pair, study
-from corridorlab.sources.sinks import write_table
+from corridorlab.plans.common import any_not_null, bins, scenario_pair, study, write_report
 from corridorlab.sources.tables import StudyTables
 
 # Report classes of the presentation table, in column order.
@@ -160,9 +159,7 @@ def travel_time_report(
             )
         )
     checks.enforce_all(rules)
-    return write_table(
-        _report(t, occupancy), output_path(spark, "travel_time_report", out), partition_by=["scenario"]
-    )
+    return write_report(spark, _report(t, occupancy), "travel_time_report", out, ["scenario"])
 
 
 WIDE_KEYS = (
@@ -186,9 +183,7 @@ def travel_time_report_wide(
     """One row per interval and segment, one column per class and metric."""
     report = build_travel_time_report(spark, folder)
     wide = report.groupBy(*WIDE_KEYS).agg(*tt.class_cells(list(classes)))
-    return write_table(
-        wide, output_path(spark, "travel_time_report_wide", out), partition_by=["scenario"]
-    )
+    return write_report(spark, wide, "travel_time_report_wide", out, ["scenario"])
 
 
 def segment_time_matrix(
@@ -217,11 +212,7 @@ def segment_time_matrix(
         .agg(*cells)
         .where(any_not_null(names))
     )
-    written = write_table(
-        matrix,
-        output_path(spark, f"segment_time_matrix_{metric}", out),
-        partition_by=["veh_cls_res", "direction"],
-    )
+    written = write_report(spark, matrix, f"segment_time_matrix_{metric}", out, ["veh_cls_res", "direction"])
     return written.orderBy("scenario", "veh_cls_res", "direction", F.col("sort_order").desc())
 
 
