@@ -2,19 +2,20 @@
 
 ``read_export_files`` turns delivered text files into the
 ``(file_name, line_no, line, arrived_at)`` rows that the export parsers in
-``corridorlab.sources.exports`` read.  Line numbers need each file's lines in
-order, so every file is read whole by one task (``wholetext``) and split
-into numbered lines there; files are independent, so a folder of many run
-files is read in parallel.  A single file must stay below Spark's 2 GB row
-limit -- simulator exports are written one file per run, far below it.
-The file's modification time is its delivery time.
+``corridorlab.sources.exports`` read.  Files are read as ordinary splittable
+text, so a large file is spread over many tasks.  Line numbers come from the
+splits: within a split, rows keep file order and get increasing ids; one row
+per split counts its lines, a window over a file's splits (a handful of rows
+per file) turns the counts into offsets, and each line's number is its
+split's offset plus its position in the split.  The file's modification time
+is its delivery time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -30,21 +31,29 @@ def read_export_files(spark: SparkSession, paths: str | Sequence[str], base: str
     """Lines of export files: ``file_name`` (decoded path, relative to
     ``base`` when given), 1-based ``line_no``, raw ``line`` (a CR before the
     line break is kept) and ``arrived_at`` (modification time)."""
-    raw = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
+    raw = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))
     path = _decoded_path(F.col("_metadata.file_path"))
     path = F.regexp_replace(path, r"^file:(//)?", "")
     if base:
         path = F.regexp_replace(path, "^" + _literal_pattern(base.rstrip("/") + "/"), "")
-    files = raw.select(
+    lines = raw.select(
         path.alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        F.split(F.col("value"), "\n").alias("_lines"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
     )
-    lines = files.select("file_name", "arrived_at", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("_i", "line"))
-    # A final line break ends the last line; it does not start an empty one.
-    last_empty = (F.col("_i") == F.col("_n") - 1) & (F.col("line") == "")
-    return lines.where(~last_empty).select(
-        "file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line", "arrived_at"
+    splits = lines.groupBy("file_name", "_split").agg(
+        F.min("_id").alias("_first"), F.count("*").alias("_lines")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    numbered = lines.join(offsets.drop("_lines"), ["file_name", "_split"], "inner")
+    return numbered.select(
+        "file_name",
+        (F.col("_offset") + (F.col("_id") - F.col("_first")) + 1).cast("bigint").alias("line_no"),
+        "line",
+        "arrived_at",
     )
 
 

@@ -54,3 +54,20 @@ def test_unpivot_reverses_pivot(spark):
     wide = long.groupBy("timeint", "tt_seg_no").agg(*class_cells(classes, metrics))
     back = unpivot_classes(wide, ["timeint", "tt_seg_no"], classes, metrics)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, long.collect()), key=str)
+
+
+def test_line_numbers_survive_file_splits(spark, tmp_path):
+    """A file read in many splits keeps exact, gap-free line numbers."""
+    text = "".join(f"{i};{'x' * (i % 37)};\r\n" if i % 5 else "\n" for i in range(1, 2001))
+    (tmp_path / "big_001.rsr").write_text(text)
+    expected = text.split("\n")[:-1]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        lines = read_export_files(spark, str(tmp_path / "big_001.rsr"))
+        assert lines.rdd.getNumPartitions() > 5
+        got = {r["line_no"]: r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == {i + 1: line for i, line in enumerate(expected)}
