@@ -75,6 +75,10 @@ def build_intersection_report(
     """The long report as a lazy DataFrame (no checks, nothing written)."""
     t = study(spark, folder)
     md = ops.movement_directions(t.movements, t.override_lookup, t.direction_lookup, runs, levels)
+    return _report_from(t, md)
+
+
+def _report_from(t, md: DataFrame) -> DataFrame:
     stacked = ops.report_levels(md, ops.node_control_types(t.direction_lookup))
     labelled = label_timeint(stacked, bins(t, "hourly"))
     return labelled.select(*ops.REPORT_COLUMNS)
@@ -96,7 +100,9 @@ def intersection_report(
     disambiguation rules.  The report is written partitioned by scenario.
     """
     t = study(spark, folder)
-    md = ops.movement_directions(t.movements, t.override_lookup, t.direction_lookup, runs, levels)
+    # The filtered movements feed both the checks and the report; keep them
+    # for the job (a lost block is recomputed from the scan).
+    md = ops.movement_directions(t.movements, t.override_lookup, t.direction_lookup, runs, levels).persist()
     rules = []
     if not (isinstance(runs, str) and runs == NUMBERED_RUNS):
         run_list = [runs] if isinstance(runs, str) else list(runs)
@@ -115,9 +121,11 @@ def intersection_report(
         ),
         (checks.repeated_directions(md), "repeated node directions", "error"),
     ]
-    checks.enforce_all(rules)
-    report = build_intersection_report(spark, t, runs, levels)
-    return write_report(spark, report, "intersection_report", out, ["scenario"])
+    try:
+        checks.enforce_all(rules)
+        return write_report(spark, _report_from(t, md), "intersection_report", out, ["scenario"])
+    finally:
+        md.unpersist()
 
 
 WIDE_KEYS = (
