@@ -25,7 +25,7 @@ from corridorlab.operators.dimensions import (
     label_timeint,
 )
 from corridorlab.operators.joins import full_join_on_keys
-from corridorlab.operators.stats import count_of, mean_of, percentile_of, value_counts
+from corridorlab.operators.stats import count_of, mean_of, mean_of_sum, percentile_of, value_counts
 from corridorlab.plans.common import any_not_null, bins, scenario_pair, study, write_report
 from corridorlab.sources.tables import StudyTables
 
@@ -288,8 +288,10 @@ def unmapped_segments(spark: SparkSession, folder: str) -> DataFrame:
     return checks.unmapped_segments(t.traversals, t.segment_lookup)
 
 
-def _pooled_rows(t: StudyTables) -> DataFrame:
-    rows = tt.on_report_segments(t.traversals, t.segment_lookup).select("scenario", "time", "no", "veh_type", "trav")
+def _pooled_rows(t: StudyTables, extra: tuple[str, ...] = ()) -> DataFrame:
+    rows = tt.on_report_segments(t.traversals, t.segment_lookup).select(
+        "scenario", "time", "no", "veh_type", "trav", *extra
+    )
     rows = bin_time(rows, "time", bins(t, REPORT_SCHEME)).where(
         F.col("timeint").isNotNull()
     )
@@ -315,6 +317,32 @@ def travel_time_reliability(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def travel_time_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Travel-time index and planning-time index per scenario, interval,
+    segment and class, pooled over runs: mean and 95th-percentile travel
+    time divided by mean free-flow time, a passage's free-flow time being
+    its travel time minus its delay.  Both are null when the mean free-flow
+    time is not positive."""
+    keys = ["scenario", "timeint", "no", "veh_cls_res"]
+    rows = _pooled_rows(study(spark, folder), extra=("delay",))
+    per_value = value_counts(rows, keys, "trav", {"free_flow": F.col("trav") - F.col("delay")})
+    free_flow = mean_of_sum("free_flow")
+    stats = per_value.groupBy(*keys).agg(
+        mean_of("trav").alias("mean_trav"),
+        percentile_of("trav", 0.95).alias("q95_trav"),
+        free_flow.alias("mean_free_flow"),
+    )
+    positive = F.col("mean_free_flow") > 0
+    return stats.select(
+        *keys,
+        "mean_trav",
+        "q95_trav",
+        "mean_free_flow",
+        F.when(positive, F.col("mean_trav") / F.col("mean_free_flow")).alias("travel_time_index"),
+        F.when(positive, F.col("q95_trav") / F.col("mean_free_flow")).alias("planning_time_index"),
+    )
+
+
 def travel_time_quantiles_approx(
     spark: SparkSession, folder: str, accuracy: int = 10_000
 ) -> DataFrame:
