@@ -236,3 +236,27 @@ def lookup_conflicts(
         )
     )
     return types.unionByName(dup_dir).unionByName(dup_seg).unionByName(dup_link)
+
+
+def repeated_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct rows (over ``columns``, nulls equal) occurring more than once,
+    with ``copies``.
+
+    Only a 64-bit hash of each row is shuffled to find hashes seen twice;
+    the rows carrying such a hash -- the repeats, plus any hash collisions --
+    are then grouped exactly.  Repeats are rare, so the full rows of a large
+    table are never shuffled."""
+    row_hash = F.xxhash64(*[F.col(c) for c in columns])
+    seen_twice = (
+        df.select(row_hash.alias("_h"))
+        .groupBy("_h")
+        .agg(F.count("*").alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_h")
+    )
+    candidates = df.select(*columns).withColumn("_h", row_hash).join(seen_twice, "_h", "left_semi")
+    return (
+        candidates.groupBy(*columns)
+        .agg(F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )

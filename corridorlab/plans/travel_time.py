@@ -392,12 +392,7 @@ def vehicle_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_repeated_traversals(spark: SparkSession, folder: str) -> DataFrame:
     """Passage rows that occur more than once (nulls equal)."""
-    t = study(spark, folder).traversals
-    return (
-        t.groupBy(*tt.TRAVERSAL_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    return checks.repeated_rows(study(spark, folder).traversals, list(tt.TRAVERSAL_COLUMNS))
 
 
 def traversal_coverage(spark: SparkSession, folder: str) -> DataFrame:

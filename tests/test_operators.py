@@ -275,3 +275,13 @@ def test_approximate_quantiles_stay_within_one_percent_of_rank(spark, sf001):
             assert got[col] in values[lo - 1 : hi], (q, n, got[col])
         checked += 1
     assert checked == len(approx) > 0
+
+
+def test_repeated_rows_are_exact_despite_hash_collisions(spark):
+    # (1, null) and (null, 1) hash alike; only true repeats may be reported.
+    df = spark.createDataFrame(
+        [(1, None), (None, 1), (None, 1), (2, 3), (2, 3), (2, 3), (None, None), (None, None), (4, 5)],
+        "a int, b int",
+    )
+    got = sorted((tuple(r) for r in checks.repeated_rows(df, ["a", "b"]).collect()), key=str)
+    assert got == sorted([(None, 1, 2), (2, 3, 3), (None, None, 2)], key=str)
