@@ -136,3 +136,77 @@ def current_rows(spark: SparkSession, target: str, layout: ex.RecordLayout) -> D
 def current_quarantine(spark: SparkSession, target: str, layout: ex.RecordLayout) -> DataFrame:
     """Unparsable lines of each file's latest stored delivery."""
     return _current(spark, target, False, layout)
+
+
+def ingest_result_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Store one micro-batch of ``.att`` result lines as batch ``batch_id``:
+    field maps of each file's newest delivery, and the delivery with its
+    normalized header names (so typed result tables can be derived)."""
+    spark = batch.sparkSession
+    lines = batch.select(*EXPORT_LINE_SCHEMA.fieldNames()).where(file_kind(F.col("file_name")) == "att")
+    latest = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    stored = _read_or_none(spark, f"{target}/result_deliveries")
+    if stored is not None:
+        before = (
+            stored.where(F.col("batch_id") < batch_id)
+            .groupBy(F.col("file_name").alias("_sf"))
+            .agg(F.max("arrived_at").alias("_sa"))
+        )
+        latest = latest.join(before, F.col("file_name") == F.col("_sf"), "left").where(
+            F.col("_sa").isNull() | (F.col("arrived_at") > F.col("_sa"))
+        ).select("file_name", "arrived_at")
+    taken = lines.join(latest, ["file_name", "arrived_at"], "left_semi")
+    clean = ex.cleaned(taken)
+    hdr = ex.headers(clean)
+    rows = ex.att_rows(clean, hdr).join(latest, "file_name", "inner")
+    deliveries = latest.join(hdr.select("file_name", "names"), "file_name", "left")
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), f"{target}/result_rows", ["batch_id"])
+    replace_partitions(
+        deliveries.withColumn("batch_id", F.lit(batch_id)), f"{target}/result_deliveries", ["batch_id"]
+    )
+
+
+def start_result_ingest(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the streaming ingest of ``.att`` result files from ``landing``."""
+    reader = spark.readStream.schema(EXPORT_LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    writer = (
+        reader.parquet(landing)
+        .writeStream.foreachBatch(lambda df, bid: ingest_result_batch(df, bid, target))
+        .option("checkpointLocation", checkpoint)
+        .queryName("ingest_att")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def _current_deliveries(spark: SparkSession, target: str) -> DataFrame:
+    deliveries = spark.read.parquet(f"{target}/result_deliveries")
+    newest = deliveries.groupBy(F.col("file_name").alias("_cf")).agg(F.max("arrived_at").alias("_ca"))
+    return deliveries.join(
+        newest, (F.col("file_name") == F.col("_cf")) & (F.col("arrived_at") == F.col("_ca")), "inner"
+    ).select("file_name", "arrived_at", "names")
+
+
+def current_result_rows(spark: SparkSession, target: str) -> DataFrame:
+    """``(file_name, line_no, fields)`` of each result file's newest stored
+    delivery."""
+    rows = spark.read.parquet(f"{target}/result_rows")
+    current = _current_deliveries(spark, target).select(F.col("file_name").alias("_f"), F.col("arrived_at").alias("_a"))
+    return rows.join(
+        current, (F.col("file_name") == F.col("_f")) & (F.col("arrived_at") == F.col("_a")), "left_semi"
+    ).select("file_name", "line_no", "fields")
+
+
+def current_result_headers(spark: SparkSession, target: str) -> DataFrame:
+    """Header names of each result file's newest stored delivery, in the
+    shape ``corridorlab.sources.exports.typed_results`` reads."""
+    return _current_deliveries(spark, target).select("file_name", F.lit("att").alias("kind"), "names")
