@@ -50,23 +50,32 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _new_deliveries(lines: DataFrame, stored_path: str, batch_id: int) -> DataFrame:
+    """``(file_name, arrived_at)`` of each file's newest delivery in the batch,
+    unless an earlier batch already stored one at least as new.  Only batches
+    before ``batch_id`` count, so re-running a batch sees the same state."""
+    latest = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    stored = _read_or_none(lines.sparkSession, stored_path)
+    if stored is None:
+        return latest
+    before = (
+        stored.where(F.col("batch_id") < batch_id)
+        .groupBy(F.col("file_name").alias("_sf"))
+        .agg(F.max("arrived_at").alias("_sa"))
+    )
+    return (
+        latest.join(before, F.col("file_name") == F.col("_sf"), "left")
+        .where(F.col("_sa").isNull() | (F.col("arrived_at") > F.col("_sa")))
+        .select("file_name", "arrived_at")
+    )
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, target: str, layout: ex.RecordLayout) -> None:
     """Parse one micro-batch of export lines and store it as batch ``batch_id``."""
-    spark = batch.sparkSession
     lines = batch.select(*EXPORT_LINE_SCHEMA.fieldNames()).where(
         file_kind(F.col("file_name")) == layout.kind
     )
-    latest = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-    stored = _read_or_none(spark, f"{target}/deliveries")
-    if stored is not None:
-        before = (
-            stored.where(F.col("batch_id") < batch_id)
-            .groupBy(F.col("file_name").alias("_sf"))
-            .agg(F.max("arrived_at").alias("_sa"))
-        )
-        latest = latest.join(before, F.col("file_name") == F.col("_sf"), "left").where(
-            F.col("_sa").isNull() | (F.col("arrived_at") > F.col("_sa"))
-        ).select("file_name", "arrived_at")
+    latest = _new_deliveries(lines, f"{target}/deliveries", batch_id)
     taken = lines.join(latest, ["file_name", "arrived_at"], "left_semi")
     clean = ex.cleaned(taken)
     parsed = ex.record_lines(clean, ex.headers(clean), layout)
@@ -142,19 +151,8 @@ def ingest_result_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     """Store one micro-batch of ``.att`` result lines as batch ``batch_id``:
     field maps of each file's newest delivery, and the delivery with its
     normalized header names (so typed result tables can be derived)."""
-    spark = batch.sparkSession
     lines = batch.select(*EXPORT_LINE_SCHEMA.fieldNames()).where(file_kind(F.col("file_name")) == "att")
-    latest = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-    stored = _read_or_none(spark, f"{target}/result_deliveries")
-    if stored is not None:
-        before = (
-            stored.where(F.col("batch_id") < batch_id)
-            .groupBy(F.col("file_name").alias("_sf"))
-            .agg(F.max("arrived_at").alias("_sa"))
-        )
-        latest = latest.join(before, F.col("file_name") == F.col("_sf"), "left").where(
-            F.col("_sa").isNull() | (F.col("arrived_at") > F.col("_sa"))
-        ).select("file_name", "arrived_at")
+    latest = _new_deliveries(lines, f"{target}/result_deliveries", batch_id)
     taken = lines.join(latest, ["file_name", "arrived_at"], "left_semi")
     clean = ex.cleaned(taken)
     hdr = ex.headers(clean)
