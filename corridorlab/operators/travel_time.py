@@ -19,13 +19,8 @@ from pyspark.sql import functions as F
 
 from corridorlab.functions.grades import FEET_PER_METER, round_half_even_2, space_mean_speed
 from corridorlab.operators.detections import BUS_TYPE_MIN
-from corridorlab.operators.stats import (
-    mean_of,
-    mean_of_sum,
-    percentile_of,
-    total_of_sum,
-    value_counts,
-)
+from corridorlab.operators.joins import null_safe_join
+from corridorlab.operators.stats import percentile_of, value_counts
 
 TRAVERSAL_COLUMNS = ("scenario", "run_no", "time", "no", "veh", "veh_type", "trav", "delay", "dist")
 RUN_KEYS = ("scenario", "run_no", "timeint", "no", "veh_cls_res")
@@ -90,28 +85,40 @@ def run_statistics(rows: DataFrame) -> DataFrame:
     """Per (scenario, run, interval, segment, class) statistics; every
     statistic skips nulls and ``tot_veh`` counts rows, repeats included.
 
-    Rows are first counted per travel time (see ``operators.stats``), so a
+    Means, counts and sums are one aggregation that combines on the map
+    side.  The 95th percentile takes a separate, narrow path: rows are
+    counted per (group, travel time) first (see ``operators.stats``), so a
     segment holding a large share of all passages stays spread out until
-    its final, distinct-value-sized merge."""
-    per_value = value_counts(
-        rows,
-        RUN_KEYS,
-        "trav",
-        {"delay": F.col("delay"), "dist_ft": F.col("dist_ft"), "pers": F.col("pers"),
-         "pers_delay": F.col("pers") * F.col("delay")},
-    )
-    tot_pers = total_of_sum("pers")
-    tot_pers_delay = total_of_sum("pers_delay")
-    return per_value.groupBy(*RUN_KEYS).agg(
-        mean_of("trav").alias("avg_trav"),
-        percentile_of("trav", 0.95).alias("q95_trav"),
-        mean_of_sum("delay").alias("avg_veh_delay"),
-        mean_of_sum("dist_ft").alias("avg_dist_ft"),
-        F.sum("_rows").alias("tot_veh"),
+    its final, distinct-value-sized merge.  The two results are joined on
+    the group keys."""
+    pers = F.col("pers")
+    tot_pers = F.sum(pers)
+    tot_pers_delay = F.sum(pers * F.col("delay"))
+    sums = rows.groupBy(*RUN_KEYS).agg(
+        F.avg("trav").alias("avg_trav"),
+        F.avg("delay").alias("avg_veh_delay"),
+        F.avg("dist_ft").alias("avg_dist_ft"),
+        F.count("*").alias("tot_veh"),
         tot_pers.alias("tot_pers"),
         tot_pers_delay.alias("tot_pers_delay"),
         F.try_divide(tot_pers_delay, tot_pers).alias("avg_pers_delay"),
     )
+    q95 = (
+        value_counts(rows.select(*RUN_KEYS, "trav"), RUN_KEYS, "trav")
+        .groupBy(*RUN_KEYS)
+        .agg(percentile_of("trav", 0.95).alias("q95_trav"))
+    )
+    return null_safe_join(sums, q95, list(RUN_KEYS), "left").select(
+        *RUN_KEYS,
+        "avg_trav",
+        "q95_trav",
+        "avg_veh_delay",
+        "avg_dist_ft",
+        "tot_veh",
+        "tot_pers",
+        "tot_pers_delay",
+        "avg_pers_delay",
+    )
 
 
 def average_runs(by_run: DataFrame) -> DataFrame:
