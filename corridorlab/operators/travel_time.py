@@ -14,13 +14,16 @@ per value first so its rows stay spread across reducers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corridorlab.functions.grades import FEET_PER_METER, round_half_even_2, space_mean_speed
 from corridorlab.operators.detections import BUS_TYPE_MIN
+from corridorlab.operators.dimensions import expand_classes
 from corridorlab.operators.joins import null_safe_join
-from corridorlab.operators.stats import percentile_of, value_counts
+from corridorlab.operators.stats import percentile_of
 
 TRAVERSAL_COLUMNS = ("scenario", "run_no", "time", "no", "veh", "veh_type", "trav", "delay", "dist")
 RUN_KEYS = ("scenario", "run_no", "timeint", "no", "veh_cls_res")
@@ -81,30 +84,45 @@ def attach_occupancy(
     return others.unionByName(buses)
 
 
-def run_statistics(rows: DataFrame) -> DataFrame:
-    """Per (scenario, run, interval, segment, class) statistics; every
-    statistic skips nulls and ``tot_veh`` counts rows, repeats included.
-
-    Means, counts and sums are one aggregation that combines on the map
-    side.  The 95th percentile takes a separate, narrow path: rows are
-    counted per (group, travel time) first (see ``operators.stats``), so a
-    segment holding a large share of all passages stays spread out until
-    its final, distinct-value-sized merge.  The two results are joined on
-    the group keys."""
-    pers = F.col("pers")
-    tot_pers = F.sum(pers)
-    tot_pers_delay = F.sum(pers * F.col("delay"))
-    sums = rows.groupBy(*RUN_KEYS).agg(
-        F.avg("trav").alias("avg_trav"),
-        F.avg("delay").alias("avg_veh_delay"),
-        F.avg("dist_ft").alias("avg_dist_ft"),
-        F.count("*").alias("tot_veh"),
+TYPE_KEYS = ("scenario", "run_no", "timeint", "no", "veh_type")
+
+
+def run_statistics(passages: DataFrame, members: DataFrame) -> DataFrame:
+    """Per (scenario, run, interval, segment, class) statistics of passages
+    (not yet expanded to classes); every statistic skips nulls and
+    ``tot_veh`` counts rows, repeats included.
+
+    Classes overlap (a car is in several), so passages are first reduced per
+    vehicle type -- sums and counts, combined on the map side -- and only
+    those per-type rows are expanded to classes and summed again.  The 95th
+    percentile takes a narrow path: rows counted per (type group, travel
+    time), expanded, summed per (class group, travel time), then merged over
+    distinct travel times (see ``operators.stats``)."""
+    pd = F.col("pers") * F.col("delay")
+    per_type = passages.groupBy(*TYPE_KEYS).agg(
+        F.count("*").alias("_rows"),
+        F.sum("trav").alias("_s_trav"),
+        F.count("trav").alias("_n_trav"),
+        F.sum("delay").alias("_s_delay"),
+        F.count("delay").alias("_n_delay"),
+        F.sum("dist_ft").alias("_s_dist"),
+        F.count("dist_ft").alias("_n_dist"),
+        F.sum("pers").alias("_s_pers"),
+        F.sum(pd).alias("_s_pd"),
+    )
+    tot_pers = F.sum("_s_pers")
+    tot_pers_delay = F.sum("_s_pd")
+    sums = expand_classes(per_type, members).groupBy(*RUN_KEYS).agg(
+        F.try_divide(F.sum("_s_trav"), F.sum("_n_trav")).alias("avg_trav"),
+        F.try_divide(F.sum("_s_delay"), F.sum("_n_delay")).alias("avg_veh_delay"),
+        F.try_divide(F.sum("_s_dist"), F.sum("_n_dist")).alias("avg_dist_ft"),
+        F.sum("_rows").alias("tot_veh"),
         tot_pers.alias("tot_pers"),
         tot_pers_delay.alias("tot_pers_delay"),
         F.try_divide(tot_pers_delay, tot_pers).alias("avg_pers_delay"),
     )
     q95 = (
-        value_counts(rows.select(*RUN_KEYS, "trav"), RUN_KEYS, "trav")
+        class_value_counts(passages, members, TYPE_KEYS, "trav")
         .groupBy(*RUN_KEYS)
         .agg(percentile_of("trav", 0.95).alias("q95_trav"))
     )
@@ -121,6 +139,21 @@ def run_statistics(rows: DataFrame) -> DataFrame:
     )
 
 
+def class_value_counts(
+    passages: DataFrame, members: DataFrame, type_keys: Sequence[str], value: str
+) -> DataFrame:
+    """Rows counted per (class group, value): counted per vehicle type first,
+    then expanded to the classes containing each type and summed, so the
+    class overlap multiplies counts, not passages."""
+    class_keys = [k for k in type_keys if k != "veh_type"] + ["veh_cls_res"]
+    per_type = passages.groupBy(*type_keys, value).agg(F.count("*").alias("_rows"))
+    return (
+        expand_classes(per_type, members)
+        .groupBy(*class_keys, value)
+        .agg(F.sum("_rows").alias("_rows"))
+    )
+
+
 def average_runs(by_run: DataFrame) -> DataFrame:
     """Unweighted mean over runs of each per-run metric (a mean of per-run
     values, percentile included), speed from the unrounded means, then every

@@ -25,7 +25,8 @@ from corridorlab.operators.dimensions import (
     label_timeint,
 )
 from corridorlab.operators.joins import full_join_on_keys
-from corridorlab.operators.stats import count_of, mean_of, mean_of_sum, percentile_of, value_counts
+from corridorlab.operators.joins import null_safe_join
+from corridorlab.operators.stats import count_of, mean_of, percentile_of
 from corridorlab.plans.common import any_not_null, bins, scenario_pair, study, write_report
 from corridorlab.sources.tables import StudyTables
 
@@ -85,7 +86,8 @@ def travel_time_by_run(
 
 
 def _by_run(t: StudyTables, occupancy: float | None) -> DataFrame:
-    return tt.run_statistics(_report_passages(t, occupancy)).select(
+    members = class_members(t.class_lookup, "travel_time")
+    return tt.run_statistics(_report_passages(t, occupancy), members).select(
         "scenario",
         "run_no",
         "timeint",
@@ -104,12 +106,11 @@ def _by_run(t: StudyTables, occupancy: float | None) -> DataFrame:
 
 def _report_passages(t: StudyTables, occupancy: float | None) -> DataFrame:
     """Passages on report segments inside a report interval, with persons on
-    board, once per travel-time class containing their type.  Filters and
-    binning come first, so occupancy is joined only to passages reported."""
+    board.  Filters and binning come first, so occupancy is joined only to
+    passages reported; classes are attached after per-type reduction."""
     rows = tt.on_report_segments(t.traversals, t.segment_lookup)
     rows = bin_time(rows.select(*tt.TRAVERSAL_COLUMNS), "time", bins(t, REPORT_SCHEME))
-    rows = rows.where(F.col("timeint").isNotNull())
-    return expand_classes(_occupied(t, rows, occupancy), class_members(t.class_lookup, "travel_time"))
+    return _occupied(t, rows.where(F.col("timeint").isNotNull()), occupancy)
 
 
 def build_travel_time_report(
@@ -288,6 +289,17 @@ def unmapped_segments(spark: SparkSession, folder: str) -> DataFrame:
     return checks.unmapped_segments(t.traversals, t.segment_lookup)
 
 
+POOLED_TYPE_KEYS = ("scenario", "timeint", "no", "veh_type")
+
+
+def _pooled_passages(t: StudyTables, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Passages on report segments inside a report interval, all runs."""
+    rows = tt.on_report_segments(t.traversals, t.segment_lookup).select(
+        "scenario", "time", "no", "veh_type", "trav", *extra
+    )
+    return bin_time(rows, "time", bins(t, REPORT_SCHEME)).where(F.col("timeint").isNotNull())
+
+
 def _pooled_rows(t: StudyTables, extra: tuple[str, ...] = ()) -> DataFrame:
     rows = tt.on_report_segments(t.traversals, t.segment_lookup).select(
         "scenario", "time", "no", "veh_type", "trav", *extra
@@ -301,8 +313,11 @@ def _pooled_rows(t: StudyTables, extra: tuple[str, ...] = ()) -> DataFrame:
 def travel_time_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled mean, exact 95th percentile and buffer index of travel time
     (counted per travel time first; see ``operators.stats``)."""
+    t = study(spark, folder)
     keys = ["scenario", "timeint", "no", "veh_cls_res"]
-    per_value = value_counts(_pooled_rows(study(spark, folder)), keys, "trav")
+    per_value = tt.class_value_counts(
+        _pooled_passages(t), class_members(t.class_lookup, "travel_time"), POOLED_TYPE_KEYS, "trav"
+    )
     return (
         per_value.groupBy(*keys)
         .agg(
@@ -323,15 +338,25 @@ def travel_time_index(spark: SparkSession, folder: str) -> DataFrame:
     time divided by mean free-flow time, a passage's free-flow time being
     its travel time minus its delay.  Both are null when the mean free-flow
     time is not positive."""
+    t = study(spark, folder)
     keys = ["scenario", "timeint", "no", "veh_cls_res"]
-    rows = _pooled_rows(study(spark, folder), extra=("delay",))
-    per_value = value_counts(rows, keys, "trav", {"free_flow": F.col("trav") - F.col("delay")})
-    free_flow = mean_of_sum("free_flow")
-    stats = per_value.groupBy(*keys).agg(
-        mean_of("trav").alias("mean_trav"),
-        percentile_of("trav", 0.95).alias("q95_trav"),
-        free_flow.alias("mean_free_flow"),
+    members = class_members(t.class_lookup, "travel_time")
+    passages = _pooled_passages(t, extra=("delay",))
+    travel = (
+        tt.class_value_counts(passages, members, POOLED_TYPE_KEYS, "trav")
+        .groupBy(*keys)
+        .agg(mean_of("trav").alias("mean_trav"), percentile_of("trav", 0.95).alias("q95_trav"))
+    )
+    free_flow = F.col("trav") - F.col("delay")
+    per_type = passages.groupBy(*POOLED_TYPE_KEYS).agg(
+        F.sum(free_flow).alias("_s_ff"), F.count(free_flow).alias("_n_ff")
+    )
+    free = (
+        expand_classes(per_type, members)
+        .groupBy(*keys)
+        .agg(F.try_divide(F.sum("_s_ff"), F.sum("_n_ff")).alias("mean_free_flow"))
     )
+    stats = null_safe_join(travel, free, keys, "left")
     positive = F.col("mean_free_flow") > 0
     return stats.select(
         *keys,

@@ -161,8 +161,8 @@ def test_run_statistics_with_occupancy(spark):
         "dist double, timeint string",
     )
     first = spark.createDataFrame([("s", 1, 2, 20.0)], "scenario string, run_no int, veh_no bigint, pers double")
-    rows = tt.attach_occupancy(trav, first, 1.3).withColumn("veh_cls_res", F.lit("car_hgv_bus"))
-    r = tt.run_statistics(rows).first()
+    members = spark.createDataFrame([("car_hgv_bus", 100), ("car_hgv_bus", 300)], "veh_cls_res string, veh_type int")
+    r = tt.run_statistics(tt.attach_occupancy(trav, first, 1.3), members).first()
     assert r["avg_trav"] == 80.0 and r["avg_dist_ft"] == pytest.approx(3280.84)
     assert r["tot_pers"] == pytest.approx(21.3) and r["tot_pers_delay"] == pytest.approx(1013.0)
     assert round(r["avg_pers_delay"], 2) == 47.56
@@ -172,11 +172,12 @@ def test_run_statistics_with_occupancy(spark):
 
 def test_average_over_runs(spark):
     rows = spark.createDataFrame(
-        [("s", r, "t", 1, "c", x, 0.0, 1000.0, 1.0) for r, x in ((1, 10.0), (1, 20.0), (1, 30.0), (2, 100.0))],
-        "scenario string, run_no int, timeint string, no int, veh_cls_res string, trav double, delay double, "
+        [("s", r, "t", 1, 100, x, 0.0, 1000.0, 1.0) for r, x in ((1, 10.0), (1, 20.0), (1, 30.0), (2, 100.0))],
+        "scenario string, run_no int, timeint string, no int, veh_type int, trav double, delay double, "
         "dist_ft double, pers double",
     )
-    r = tt.average_runs(tt.run_statistics(rows)).first()
+    members = spark.createDataFrame([("c", 100)], "veh_cls_res string, veh_type int")
+    r = tt.average_runs(tt.run_statistics(rows, members)).first()
     assert (r["avg_trav"], r["q95_trav"], r["tot_veh"]) == (60.0, 64.5, 2.0)
 
 
