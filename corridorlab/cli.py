@@ -34,6 +34,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or show its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="corridorlab", description="Run a corridorlab job over a study folder.")
     parser.add_argument("job", choices=sorted(available))

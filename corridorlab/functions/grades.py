@@ -33,10 +33,12 @@ def los_on_bounds(delay: Column, bounds: tuple[float, ...]) -> Column:
 
 
 def los_signalized(delay: Column) -> Column:
+    """Grade on the signalized scale: <=10 A, <=20 B, <=35 C, <=55 D, <=80 E, above F."""
     return los_on_bounds(delay, SIGNALIZED_BOUNDS)
 
 
 def los_stop_controlled(delay: Column) -> Column:
+    """Grade on the two-way-stop scale: <=10 A, <=15 B, <=25 C, <=35 D, <=50 E, above F."""
     return los_on_bounds(delay, STOP_CONTROLLED_BOUNDS)
 
 
@@ -50,6 +52,7 @@ def los_by_scale(delay: Column, scale: Column) -> Column:
 
 
 def scale_of_type(node_type: Column) -> Column:
+    """Delay scale of a normalized control type; other types give null."""
     out = None
     for t, s in SCALE_OF_NODE_TYPE.items():
         out = F.when(node_type == t, F.lit(s)) if out is None else out.when(node_type == t, F.lit(s))

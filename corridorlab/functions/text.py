@@ -48,6 +48,7 @@ def strict_int(c: Column | str) -> Column:
 
 
 def strict_long(c: Column | str) -> Column:
+    """As ``strict_int`` for 64-bit whole numbers (vehicle numbers)."""
     s = strip_ws(c)
     return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint"))
 
@@ -110,6 +111,7 @@ def numbered_run(simrun: Column | str) -> Column:
 
 
 def base_name(path: Column | str) -> Column:
+    """File name without its folders."""
     return F.substring_index(_col(path), "/", -1)
 
 

@@ -177,6 +177,7 @@ def off_grid_pieces(profile: DataFrame, eval_len: int = 1000) -> DataFrame:
 
 
 def repeated_segment_names(segment_lookup: DataFrame) -> DataFrame:
+    """Segment names (trimmed) used by more than one lookup row."""
     name = strip_ws(F.col("tt_seg_name"))
     return (
         segment_lookup.groupBy(name.alias("tt_seg_name"))

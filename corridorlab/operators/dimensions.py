@@ -25,6 +25,8 @@ NUMBERED_RUNS = "numbered"
 
 @dataclass(frozen=True)
 class IntervalBin:
+    """One report interval: label, ordinal and bounds ``[lo, hi)`` in seconds."""
+
     timeint: str
     lo: float
     hi: float

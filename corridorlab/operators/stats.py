@@ -35,6 +35,7 @@ def count_of(value: str) -> Column:
 
 
 def mean_of(value: str) -> Column:
+    """Mean of the non-null values, weighted by their counts."""
     return F.try_divide(F.sum(F.col(value) * F.col("_rows")), count_of(value))
 
 

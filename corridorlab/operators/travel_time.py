@@ -172,6 +172,7 @@ def average_runs(by_run: DataFrame) -> DataFrame:
 
 
 def segment_attributes(segment_lookup: DataFrame) -> DataFrame:
+    """Segment number, name, direction and display order from the lookup."""
     return segment_lookup.select(
         F.col("tt_seg_no").cast("int").alias("tt_seg_no"),
         "tt_seg_name",

@@ -240,6 +240,7 @@ def intersection_run_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_intersection_delay(delay: DataFrame, base: str, alt: str) -> DataFrame:
+    """Two scenarios' intersection delay and grade side by side."""
     keys = ["simrun", "timeint", "node_no"]
     b = delay.where(F.col("scenario") == base).select(
         *keys, F.col("vehdelay_all").alias("base_delay"), F.col("los").alias("base_los")

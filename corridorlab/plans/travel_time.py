@@ -449,6 +449,7 @@ def traversal_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_travel_time(report: DataFrame, base: str, alt: str) -> DataFrame:
+    """Two scenarios' segment travel time and speed side by side."""
     keys = ["timeint", "tt_seg_no", "veh_cls_res"]
     b = report.where(F.col("scenario") == base).select(
         *keys,

@@ -55,6 +55,7 @@ def sizing_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
 
 
 def apply_recommended(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Add the recommended settings to a session builder."""
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     return builder
