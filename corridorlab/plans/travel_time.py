@@ -368,27 +368,34 @@ def travel_time_index(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def travel_time_quantiles_approx(
-    spark: SparkSession, folder: str, accuracy: int = 10_000
-) -> DataFrame:
+# KLL sketch size: the rank error is about 1.7/k**0.97 of n (0.1% at 2000),
+# far inside the 1% the report promises.
+QUANTILE_SKETCH_K = 2000
+
+
+def travel_time_quantiles_approx(spark: SparkSession, folder: str, k: int = QUANTILE_SKETCH_K) -> DataFrame:
     """Approximate median and 95th percentile for very large groups.
 
-    ``percentile_approx`` keeps a fixed-size sketch per group (rank error
-    about 1/accuracy of n), so memory does not grow with the group."""
-    rows = _pooled_rows(study(spark, folder)).where(F.col("trav").isNotNull())
-    q = F.percentile_approx(F.col("trav"), [0.5, 0.95], accuracy)
-    return (
-        rows.groupBy("scenario", "timeint", "no", "veh_cls_res")
-        .agg(F.count("trav").alias("n"), q.alias("_q"))
-        .select(
-            "scenario",
-            "timeint",
-            "no",
-            "veh_cls_res",
-            "n",
-            F.col("_q")[0].cast("double").alias("q50_trav"),
-            F.col("_q")[1].cast("double").alias("q95_trav"),
-        )
+    Travel times are sketched per vehicle type (KLL sketches, combined on
+    the map side, fixed size per group whatever its rows); the sketches --
+    not the passages -- are expanded to the overlapping classes and merged
+    per class, then both quantiles are read from the merged sketch."""
+    t = study(spark, folder)
+    passages = _pooled_passages(t).where(F.col("trav").isNotNull())
+    per_type = passages.groupBy(*POOLED_TYPE_KEYS).agg(
+        F.kll_sketch_agg_double(F.col("trav").cast("double"), k).alias("_sketch")
+    )
+    keys = ["scenario", "timeint", "no", "veh_cls_res"]
+    per_class = (
+        expand_classes(per_type, class_members(t.class_lookup, "travel_time"))
+        .groupBy(*keys)
+        .agg(F.kll_merge_agg_double("_sketch", k).alias("_sketch"))
+    )
+    return per_class.select(
+        *keys,
+        F.kll_sketch_get_n_double("_sketch").cast("bigint").alias("n"),
+        F.kll_sketch_get_quantile_double("_sketch", F.lit(0.5)).alias("q50_trav"),
+        F.kll_sketch_get_quantile_double("_sketch", F.lit(0.95)).alias("q95_trav"),
     )
 
 
