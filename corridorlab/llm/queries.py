@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corridorlab.llm import benchmark_leaks as leaks
+from corridorlab.llm import copied_passages as copies
+from corridorlab.llm import repeated_bytes as repeats
 from corridorlab.llm import licences, line_frequency, packing, preference_quality, reply_trees
 from corridorlab.llm.text import ASCII_NON_WORD
 
@@ -98,3 +100,17 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     """Every document's tokens and their place in training sequences."""
     path = tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     return packing.pack(packing.pieces(_table(spark, folder, "documents"), path))
+
+
+def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document has."""
+    found = copies.remove_copies(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("clean_text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long byte strings that occur elsewhere."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), F.sha2("clean_text", 256).alias("kept_sha256")
+    )
