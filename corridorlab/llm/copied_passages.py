@@ -36,34 +36,11 @@ RESULT = (
 )
 
 
-class _Words:
-    """The words of a part, with their places in its bytes."""
-
-    def __init__(self, table: pa.Table):
-        self.texts = texts = parts.Texts.of(table)
-        data = texts.data
-        inside = np.ones(len(data) + 2, bool)  # with a blank before and after
-        inside[0] = inside[-1] = False
-        inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
-        begins = inside[1:-1] & ~inside[:-2]
-        ends = inside[1:-1] & ~inside[2:]
-        edges = texts.offsets[1:-1]
-        edges = edges[(edges > 0) & (edges < len(data))]
-        begins[edges] = inside[1:-1][edges]
-        ends[edges - 1] = inside[1:-1][edges - 1]
-        self.starts, self.stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        self.offsets = np.searchsorted(self.starts, texts.offsets)
-        self.hashes = parts.Fingerprints(parts.byte_values()[data]).at(self.starts, self.stops)
-
-    def stretches(self, window: int) -> tuple[parts.Fingerprints, parts.Stretches]:
-        prints = parts.Fingerprints(self.hashes)
-        return prints, parts.stretches(prints, self.offsets, window, min(_ANCHOR_WORDS, window))
-
-
-def _candidates(words: _Words, window: int, groups: int, answers: dict[int, bytes] | None) -> tuple:
+def _candidates(words: parts.Words, window: int, groups: int, answers: dict[int, bytes] | None) -> tuple:
     """Anchors of the part, and, given the answers about them, the starts,
     fingerprints and documents of the windows that may occur elsewhere."""
-    prints, found = words.stretches(window)
+    prints = parts.Fingerprints(words.hashes)
+    found = parts.stretches(prints, words.offsets, window, min(_ANCHOR_WORDS, window))
     anchors, which, counts = np.unique(found.anchor, return_inverse=True, return_counts=True)
     if answers is None:
         return (anchors,)
@@ -86,7 +63,7 @@ def _factors(starts: np.ndarray, source: np.ndarray, document: np.ndarray, windo
     return starts[first], starts[last] - starts[first] + window, source[first], document[first]
 
 
-def _without(words: _Words, removed: np.ndarray) -> pa.Array:
+def _without(words: parts.Words, removed: np.ndarray) -> pa.Array:
     """The texts made of the words that are not removed, joined by one space."""
     data = words.texts.data.copy()
     kept = np.flatnonzero(~removed)
@@ -112,7 +89,7 @@ def remove_copies(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     dealt = parts.in_parts(documents, groups)
 
     def ask_anchors(key: tuple, table: pa.Table) -> pa.Table:
-        (anchors,) = _candidates(_Words(table), window, groups, None)
+        (anchors,) = _candidates(parts.Words(table), window, groups, None)
         return parts.rows(list(parts.questions(key[0].as_py(), _ANCHORS, anchors, groups)))
 
     def tell_anchors(table: pa.Table) -> pa.Table:
@@ -122,7 +99,7 @@ def remove_copies(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         part, answers = key[0].as_py(), {b: body for _, b, body in parts.bodies(told, _ANCHORS)}
         if not table.num_rows:
             return parts.rows([])
-        _, _, values, _, _, earliest = _candidates(_Words(table), window, groups, answers)
+        _, _, values, _, _, earliest = _candidates(parts.Words(table), window, groups, answers)
         # The answers about anchors are needed again: they go along.
         again = [(part, b, _KEPT, body) for b, body in answers.items()]
         return parts.rows([*parts.questions(part, _WINDOWS, values, groups, earliest), *again])
@@ -146,7 +123,7 @@ def remove_copies(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     def parse(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         if not table.num_rows:
             return pa.table({c: [] for c in ("doc_id", "n_words", "n_removed", "factors", "clean_text")})
-        words = _Words(table)
+        words = parts.Words(table)
         known = {kind: {b: body for _, b, body in parts.bodies(told, kind)} for kind in (_ANCHORS, _WINDOWS)}
         _, starts, values, place, owner, _ = _candidates(words, window, groups, known[_ANCHORS])
         source = parts.answered(values, groups, known[_WINDOWS], np.int64)[place]

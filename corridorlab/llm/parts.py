@@ -106,6 +106,29 @@ class Texts:
         return cls(ids, data, bounds - bounds[0])
 
 
+class Words:
+    """The words of a part, with their places in its bytes."""
+
+    def __init__(self, table: pa.Table, lower: bool = False):
+        """``lower`` puts A-Z in lower case."""
+        self.texts = texts = Texts.of(table)
+        data = texts.data
+        if lower:
+            data = texts.data = data + np.uint8(32) * ((data >= 65) & (data <= 90))
+        inside = np.ones(len(data) + 2, bool)  # with a blank before and after
+        inside[0] = inside[-1] = False
+        inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+        begins = inside[1:-1] & ~inside[:-2]
+        ends = inside[1:-1] & ~inside[2:]
+        edges = texts.offsets[1:-1]
+        edges = edges[(edges > 0) & (edges < len(data))]
+        begins[edges] = inside[1:-1][edges]
+        ends[edges - 1] = inside[1:-1][edges - 1]
+        self.starts, self.stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+        self.offsets = np.searchsorted(self.starts, texts.offsets)
+        self.hashes = Fingerprints(byte_values()[data]).at(self.starts, self.stops)
+
+
 @dataclass
 class Stretches:
     """Runs of windows of one document with the same anchor: the first and

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from corridorlab.llm import benchmark_leaks as leaks
 from corridorlab.llm import copied_passages as copies
 from corridorlab.llm import repeated_bytes as repeats
+from corridorlab.llm import similar_documents as similar
 from corridorlab.llm import licences, line_frequency, packing, preference_quality, reply_trees
 from corridorlab.llm.text import ASCII_NON_WORD
 
@@ -114,3 +115,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), F.sha2("clean_text", 256).alias("kept_sha256")
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id of its group of similar ones."""
+    return similar.group_similar(_table(spark, folder, "documents"))
