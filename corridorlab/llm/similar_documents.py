@@ -23,7 +23,7 @@ documents of each.  A set with over a quarter of such shingles links to
 nothing and leaves the join at once.
 
 Defined results: a null or empty text has no shingles and links to nothing; a
-text of fewer words is one shingle; a null id counts as the largest; repeated
+text of fewer words is one shingle; a null id never names a group; repeated
 rows link to each other; columns other than ``doc_id`` and ``text`` are not
 carried along.
 """
@@ -252,14 +252,18 @@ def group_similar(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT
     """``doc_id, n_shingles, component_id`` of every document; the component
     is named by its smallest id."""
     every = stored(shingle_sets(documents, n, percent))
-    classes = every.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("id"))
-    chosen = every.join(classes.select(F.col("id").alias("doc_id"), "content"), ["doc_id", "content"])
-    sets = stored(chosen.select(F.col("doc_id").alias("id"), "n_shingles", "shingles", "rarest").dropDuplicates(["id"]))
+    whole = F.any_value(F.struct("n_shingles", "shingles", "rarest")).alias("set")
+    classes = every.where("content is not null").groupBy(F.col("content").alias("id")).agg(F.min("doc_id").alias("first"), whole)
+    # Spread by id once, for all the comparisons.
+    spread = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = stored(classes.select("id", "first", "set.*").repartition(spread, "id"))
     lists = sets.select("id", "n_shingles", F.explode("rarest").alias("shingle"))
     boundary = light_boundary(sets, lists, percent)
     light = _light_links(sets, boundary, percent)
     # A light set may still link to a heavy one.
     heavy = _heavy_links(sets, lists.where(F.col("n_shingles") >= percent * boundary / 100), percent)
-    groups = components(light.unionByName(heavy))
-    named = classes.join(groups, classes["id"] == groups["node"], "left").select("content", F.coalesce("component", "id").alias("component_id"))
+    groups = components(light.unionByName(heavy)).withColumnRenamed("node", "id")
+    placed = sets.select("id", "first").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    names = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = placed.join(names, "component").select(F.col("id").alias("content"), "component_id")
     return every.join(named, "content", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
