@@ -15,6 +15,7 @@ from corridorlab.llm import benchmark_leaks as leaks
 from corridorlab.llm import copied_passages as copies
 from corridorlab.llm import repeated_bytes as repeats
 from corridorlab.llm import similar_documents as similar
+from corridorlab.llm import similar_lines as lines
 from corridorlab.llm import licences, line_frequency, packing, preference_quality, reply_trees
 from corridorlab.llm.text import ASCII_NON_WORD
 
@@ -120,3 +121,9 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id of its group of similar ones."""
     return similar.group_similar(_table(spark, folder, "documents"))
+
+
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line."""
+    found = lines.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_removed", F.sha2("clean_text", 256).alias("kept_sha256"))

@@ -12,11 +12,8 @@ size-aware:
 Where light ends is a question of cost: the sizes at which a set has fewer such
 subsets than the inverted lists of its shingles have entries.
 
-Only groups are wanted, not pairs, and that keeps large groups linear.  Equal
-sets are one set.  Each set is first compared with one *leader* from its lists.
-Jaccard distance obeys the triangle inequality, so two sets need a comparison of
-their own only if their leaders are near enough, given how far each is from its
-leader, and not in one group already.
+Equal sets are one set, and large groups cost no more than their size: see
+``similar_sets``.
 
 A shingle that one document alone has never matches; ``parts`` counts the
 documents of each.  A set with over a quarter of such shingles links to
@@ -36,11 +33,12 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corridorlab.llm import parts
 from corridorlab.llm.components import components
+from corridorlab.llm.similar_sets import similar_links
 from corridorlab.llm.storage import stored
 
 SHINGLE = 5
@@ -156,10 +154,10 @@ def _subset_count(size: int, percent: int) -> int:
 def light_boundary(sets: DataFrame, lists: DataFrame, percent: int = PERCENT) -> int:
     """The largest size up to which listing subsets costs less, over all sets
     of a size, than scanning the inverted lists of their shingles."""
-    small = lists.where(F.col("n_shingles") <= _MOST_LIGHT)
-    lengths = lists.groupBy("shingle").agg(F.count("*").alias("entries"))
-    scans = {r[0]: r[1] for r in small.join(lengths, "shingle").groupBy("n_shingles").agg(F.sum("entries")).collect()}
-    sizes = {r[0]: r[1] for r in sets.where(F.col("n_shingles") <= _MOST_LIGHT).groupBy("n_shingles").count().collect()}
+    small = lists.where(F.col("size") <= _MOST_LIGHT)
+    lengths = lists.groupBy("element").agg(F.count("*").alias("entries"))
+    scans = {r[0]: r[1] for r in small.join(lengths, "element").groupBy("size").agg(F.sum("entries")).collect()}
+    sizes = {r[0]: r[1] for r in sets.where(F.col("size") <= _MOST_LIGHT).groupBy("size").count().collect()}
     boundary = 0
     for size in range(1, _MOST_LIGHT + 1):
         if sizes.get(size, 0) * _subset_count(size, percent) > scans.get(size, 0):
@@ -174,80 +172,22 @@ def _light_links(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     def subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for owner, size, shingles in zip(*(batch.column(c).to_pylist() for c in ("id", "n_shingles", "shingles"))):
+            for owner, size, elements in zip(*(batch.column(c).to_pylist() for c in ("id", "size", "elements"))):
                 for other in _partners(size, percent):
                     low, high = sorted((size, other))
-                    for chosen in combinations(sorted(shingles), _needed(size, other, percent)):
+                    for chosen in combinations(sorted(elements), _needed(size, other, percent)):
                         found.append((owner, size == low, [low, high, *chosen]))
             kinds = [pa.int64(), pa.bool_(), pa.list_(pa.int64())]
             columns = [pa.array(v, k) for v, k in zip(zip(*found) if found else [()] * 3, kinds)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "low", "subset"])
 
-    light = sets.where(F.col("n_shingles") <= boundary).select("id", "n_shingles", "shingles")
+    light = sets.where(F.col("size") <= boundary).select("id", "size", "elements")
     keys = light.mapInArrow(subsets, "id bigint, low boolean, subset array<bigint>").select("id", "low", F.xxhash64("subset").alias("key"))
     # All sets under a key link to each smaller one there, so one of those stands for them.
     hubs = keys.where("low").groupBy("key").agg(F.min("id").alias("hub"))
     return keys.join(hubs, "key").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` with ``overlap`` and ``union``."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("shingles").alias(f"s_{name}"))
-    overlap = F.size(F.array_intersect("s_a", "s_b"))
-    both = pairs.join(side("b"), "b").join(side("a"), "a").withColumn("overlap", overlap)
-    return both.select(*pairs.columns, "overlap", (F.col("n_a") + F.col("n_b") - F.col("overlap")).alias("union"))
-
-
-def _linked(percent: int) -> Column:
-    return 100 * F.col("overlap") >= percent * F.col("union")
-
-
-def _heavy_links(sets: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """Links, enough to connect every group, among sets on shared lists."""
-    far = 1 - percent / 100 + 1e-9
-    distance = 1 - F.col("overlap") / F.col("union")
-    # One comparison for each set: with the first set of most of its lists.
-    firsts = lists.groupBy("shingle").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    votes = lists.join(firsts, "shingle").where("id <> b").groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("votes"))
-    choice = votes.groupBy("a").agg(F.max(F.struct("votes", -F.col("b"))).alias("best"))
-    first_pairs = choice.select("a", (-F.col("best.col2")).alias("b"))
-    stars = stored(_compared(first_pairs, sets).where(_linked(percent)).select("a", "b", distance.alias("radius")))
-    groups = components(stars.select("a", "b"))
-    leaders = stars.select(F.col("b").alias("a")).distinct()
-    led = stars.join(leaders, "a", "left_anti").select(F.col("a").alias("id"), F.col("b").alias("leader"), "radius")
-    members = (
-        sets.select("id")
-        .join(led, "id", "left")
-        .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select("id", F.coalesce("leader", "id").alias("leader"), F.coalesce("radius", F.lit(0.0)).alias("radius"), F.coalesce("component", "id").alias("component"))
-    )
-    placed = stored(lists.join(members, "id").join(firsts.select("shingle"), "shingle", "left_semi"))
-    # Leaders that meet on a list, with the largest radius there.
-    met = placed.groupBy("shingle", "component", "leader").agg(F.max("radius").alias("radius"))
-    side = lambda frame, n: frame.select("shingle", *(F.col(c).alias(f"{c}_{n}") for c in frame.columns if c != "shingle"))
-    near = (
-        side(met, 1)
-        .join(side(met, 2), "shingle")
-        .where("component_1 < component_2")
-        .groupBy(F.col("leader_1").alias("a"), F.col("leader_2").alias("b"))
-        .agg(F.max(F.col("radius_1") + F.col("radius_2")).alias("reach"))
-    )
-    near = stored(_compared(near, sets).withColumn("apart", distance).where(F.col("apart") <= F.col("reach") + far))
-    direct = near.where(_linked(percent)).select("a", "b")
-    rest = near.where(~_linked(percent)).select(F.col("a").alias("leader_1"), F.col("b").alias("leader_2"), "apart")
-    sizes_fit = (100 * F.col("n_shingles_1") >= percent * F.col("n_shingles_2")) & (100 * F.col("n_shingles_2") >= percent * F.col("n_shingles_1"))
-    pairs = (
-        side(placed, 1)
-        .join(rest, "leader_1")
-        .join(side(placed, 2), ["shingle", "leader_2"])
-        .where(sizes_fit & (F.col("apart") <= F.col("radius_1") + F.col("radius_2") + far))
-        .select(F.col("id_1").alias("a"), F.col("id_2").alias("b"))
-        .distinct()
-    )
-    others = _compared(pairs, sets).where(_linked(percent)).select("a", "b")
-    return stars.select("a", "b").unionByName(direct).unionByName(others)
-
-
 def group_similar(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document; the component
     is named by its smallest id."""
@@ -256,12 +196,14 @@ def group_similar(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT
     classes = every.where("content is not null").groupBy(F.col("content").alias("id")).agg(F.min("doc_id").alias("first"), whole)
     # Spread by id once, for all the comparisons.
     spread = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = stored(classes.select("id", "first", "set.*").repartition(spread, "id"))
-    lists = sets.select("id", "n_shingles", F.explode("rarest").alias("shingle"))
+    sets = stored(classes.select("id", "first", F.col("set.n_shingles").alias("size"), F.col("set.shingles").alias("elements"), "set.rarest").repartition(spread, "id"))
+    lists = sets.select("id", "size", F.size("elements").alias("shared"), F.posexplode("rarest").alias("at", "element")).select(
+        "id", "size", "element", (F.col("shared") - F.col("at")).alias("left")
+    )
     boundary = light_boundary(sets, lists, percent)
     light = _light_links(sets, boundary, percent)
     # A light set may still link to a heavy one.
-    heavy = _heavy_links(sets, lists.where(F.col("n_shingles") >= percent * boundary / 100), percent)
+    heavy = similar_links(sets, lists.where(F.col("size") >= percent * boundary / 100), percent)
     groups = components(light.unionByName(heavy)).withColumnRenamed("node", "id")
     placed = sets.select("id", "first").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     names = placed.groupBy("component").agg(F.min("first").alias("component_id"))
