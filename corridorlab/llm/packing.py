@@ -40,7 +40,7 @@ _MEMORY_WORDS = 1_000_000
 _MEMORY_CHARS = 40
 _PUNCTUATION = "!#$%&*+,-./:;<=>?@|"
 #: Rows per group when pieces of one length are ranked.
-_RANK_ROWS = 200_000
+_RANK_ROWS = 5_000
 
 
 class WordTokenizer:

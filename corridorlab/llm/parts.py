@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Parts and buckets for each shuffle partition.
-_GROUPS_PER_PARTITION = 4
+_GROUPS_PER_PARTITION = 2
 QUESTION = "part int, bucket int, kind int, body binary"
 ANSWER = QUESTION
 

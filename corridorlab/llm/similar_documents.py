@@ -198,7 +198,7 @@ def group_similar(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT
     spread = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = stored(classes.select("id", "first", F.col("set.n_shingles").alias("size"), F.col("set.shingles").alias("elements"), "set.rarest").repartition(spread, "id"))
     lists = sets.select("id", "size", F.size("elements").alias("shared"), F.posexplode("rarest").alias("at", "element")).select(
-        "id", "size", "element", (F.col("shared") - F.col("at")).alias("left")
+        "id", "size", "element", (F.col("shared") - F.col("at")).alias("left"), (1 - F.col("shared") / F.col("size")).alias("own")
     )
     boundary = light_boundary(sets, lists, percent)
     light = _light_links(sets, boundary, percent)

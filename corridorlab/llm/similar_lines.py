@@ -70,8 +70,9 @@ def line_groups(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     elements = sets.select("id", "size", F.explode("elements").alias("element"))
     rarity = elements.groupBy("element").agg(F.count("*").alias("n"))
     ordered = elements.join(rarity, "element").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "element"))).alias("ordered"))
-    lists = ordered.select("id", "size", F.posexplode(F.slice("ordered", F.lit(1), _prefix(F.col("size"), percent))).alias("at", "e")).where("e.n > 1").select(
-        "id", "size", F.col("e.element").alias("element"), (F.col("size") - F.col("at")).alias("left")
+    own = F.size(F.filter("ordered", lambda e: e["n"] == 1)) / F.col("size")
+    lists = ordered.select("id", "size", own.alias("own"), F.posexplode(F.slice("ordered", F.lit(1), _prefix(F.col("size"), percent))).alias("at", "e")).where("e.n > 1").select(
+        "id", "size", F.col("e.element").alias("element"), (F.col("size") - F.col("at")).alias("left"), "own"
     )
     groups = components(similar_links(sets, stored(lists), percent))
 

@@ -3,14 +3,17 @@
 Two sets link when their Jaccard similarity is ``percent`` hundredths or more.
 Similar sets share one of their rarest elements, so only these are on inverted
 lists.  Listing pairs would take the square of a group's size, and only groups are
-wanted: each set is first compared with one *leader* from its lists.  Jaccard
+wanted: each set is first compared with one *leader* from its lists, the one with
+the fewest elements of its own.  Among edited copies that is the original, which is
+near to all of them while they may be far from each other.  Jaccard
 distance obeys the triangle inequality, so two sets need a comparison of their own
 only if their leaders are near enough, given how far each is from its leader,
 and not in one group already.
 
 ``sets`` has ``id``, ``size`` and ``elements``, the hashes that other sets may
 have too; ``lists`` has ``id``, ``size``, ``element`` and ``left``, how many of the
-set's elements are no rarer than this one.
+set's elements are no rarer than this one, and ``own``, the share of the set's
+elements that no other set has.
 """
 
 from __future__ import annotations
@@ -38,8 +41,9 @@ def similar_links(sets: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)``, enough to connect every group."""
     far = 1 - percent / 100 + 1e-9
     distance = 1 - F.col("overlap") / F.col("union")
-    # One comparison for each set: with the first set of most of its lists.
-    firsts = lists.groupBy("element").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    # One comparison for each set: with the leader of most of its lists.
+    lead = F.min(F.struct("own", "id"))["id"]
+    firsts = lists.groupBy("element").agg(lead.alias("b"), F.count("*").alias("n")).where("n > 1")
     votes = lists.join(firsts, "element").where("id <> b").groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("votes"))
     choice = votes.groupBy("a").agg(F.max(F.struct("votes", -F.col("b"))).alias("best"))
     first_pairs = choice.select("a", (-F.col("best.col2")).alias("b"))
@@ -55,26 +59,34 @@ def similar_links(sets: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     )
     placed = stored(lists.join(members, "id").join(firsts.select("element"), "element", "left_semi"))
     # Leaders that meet on a list, with the largest radius there.
-    met = placed.groupBy("element", "component", "leader").agg(F.max("radius").alias("radius"))
+    met = placed.groupBy("element", "component", "leader").agg(
+        F.max("radius").alias("radius"), F.max("left").alias("left"), F.min("size").alias("size")
+    )
     side = lambda frame, n: frame.select("element", *(F.col(c).alias(f"{c}_{n}") for c in frame.columns if c != "element"))
-    near = (
+    # At the rarest element that two sets share, no more than what is left can be shared.
+    places_fit = (100 + percent) * F.least("left_1", "left_2") >= percent * (F.col("size_1") + F.col("size_2"))
+    meetings = stored(
         side(met, 1)
         .join(side(met, 2), "element")
-        .where("component_1 < component_2")
-        .groupBy(F.col("leader_1").alias("a"), F.col("leader_2").alias("b"))
-        .agg(F.max(F.col("radius_1") + F.col("radius_2")).alias("reach"))
+        .where((F.col("component_1") < F.col("component_2")) & places_fit)
+        .select("element", "leader_1", "leader_2", "radius_1", "radius_2", "left_2", "size_2")
     )
+    near = meetings.groupBy(F.col("leader_1").alias("a"), F.col("leader_2").alias("b")).agg(F.max(F.col("radius_1") + F.col("radius_2")).alias("reach"))
     near = stored(_compared(near, sets).withColumn("apart", distance).where(F.col("apart") <= F.col("reach") + far))
     direct = near.where(_linked(percent)).select("a", "b")
     rest = near.where(~_linked(percent)).select(F.col("a").alias("leader_1"), F.col("b").alias("leader_2"), "apart")
+    # Members of near groups meet on the lists where the groups do.
     sizes_fit = (100 * F.col("size_1") >= percent * F.col("size_2")) & (100 * F.col("size_2") >= percent * F.col("size_1"))
-    # At the rarest element that two sets share, no more than what is left can be shared.
-    places_fit = (100 + percent) * F.least("left_1", "left_2") >= percent * (F.col("size_1") + F.col("size_2"))
+    reaches = lambda radius: F.col("apart") <= F.col("radius_1") + radius + far
     pairs = (
-        side(placed, 1)
-        .join(rest, "leader_1")
+        meetings.drop("radius_1")
+        .join(rest, ["leader_1", "leader_2"])
+        .withColumnRenamed("radius_2", "most_2")
+        .join(side(placed, 1), ["element", "leader_1"])
+        .where(places_fit & reaches(F.col("most_2")))
+        .drop("left_2", "size_2")
         .join(side(placed, 2), ["element", "leader_2"])
-        .where(sizes_fit & places_fit & (F.col("apart") <= F.col("radius_1") + F.col("radius_2") + far))
+        .where(sizes_fit & places_fit & reaches(F.col("radius_2")))
         .select(F.col("id_1").alias("a"), F.col("id_2").alias("b"))
         .distinct()
     )
