@@ -36,7 +36,7 @@ RESULT = (
 )
 
 
-def _candidates(words: parts.Words, window: int, groups: int, answers: dict[int, bytes] | None) -> tuple:
+def _candidates(words: parts.Words, window: int, buckets: int, answers: dict[int, bytes] | None) -> tuple:
     """Anchors of the part, and, given the answers about them, the starts,
     fingerprints and documents of the windows that may occur elsewhere."""
     prints = parts.Fingerprints(words.hashes)
@@ -44,7 +44,7 @@ def _candidates(words: parts.Words, window: int, groups: int, answers: dict[int,
     anchors, which, counts = np.unique(found.anchor, return_inverse=True, return_counts=True)
     if answers is None:
         return (anchors,)
-    repeated = (counts > 1) | (parts.answered(anchors, groups, answers) > 0)
+    repeated = (counts > 1) | (parts.answered(anchors, buckets, answers) > 0)
     starts = found.take(repeated[which]).windows()
     values, place = np.unique(prints.at(starts, starts + window), return_inverse=True)
     owner = words.texts.ids[np.searchsorted(words.offsets, starts, side="right") - 1]
@@ -85,12 +85,12 @@ def remove_copies(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     ``factors`` are the copied stretches, in words, with the earliest document
     that has them; ``clean_text`` holds the other words, joined by spaces."""
-    groups = parts.group_count(documents)
-    dealt = parts.in_parts(documents, groups)
+    buckets = parts.bucket_count(documents)
+    dealt = parts.in_parts(documents, buckets)
 
     def ask_anchors(key: tuple, table: pa.Table) -> pa.Table:
-        (anchors,) = _candidates(parts.Words(table), window, groups, None)
-        return parts.rows(list(parts.questions(key[0].as_py(), _ANCHORS, anchors, groups)))
+        (anchors,) = _candidates(parts.Words(table), window, buckets, None)
+        return parts.rows(list(parts.questions(key[0].as_py(), _ANCHORS, anchors, buckets)))
 
     def tell_anchors(table: pa.Table) -> pa.Table:
         return parts.rows([(p, b, _ANCHORS, bits) for p, b, bits in parts.seen_elsewhere(parts.bodies(table, _ANCHORS))])
@@ -99,14 +99,13 @@ def remove_copies(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         part, answers = key[0].as_py(), {b: body for _, b, body in parts.bodies(told, _ANCHORS)}
         if not table.num_rows:
             return parts.rows([])
-        _, _, values, _, _, earliest = _candidates(parts.Words(table), window, groups, answers)
+        _, _, values, _, _, earliest = _candidates(parts.Words(table), window, buckets, answers)
         # The answers about anchors are needed again: they go along.
-        again = [(part, b, _KEPT, body) for b, body in answers.items()]
-        return parts.rows([*parts.questions(part, _WINDOWS, values, groups, earliest), *again])
+        return parts.rows([*parts.questions(part, _WINDOWS, values, buckets, earliest), parts.bundled(part, _KEPT, answers, buckets)])
 
     def tell_windows(table: pa.Table) -> pa.Table:
         asked = parts.bodies(table, _WINDOWS)
-        kept = [(p, b, _ANCHORS, body) for p, b, body in parts.bodies(table, _KEPT)]
+        kept = [(p, b, _KEPT, body) for p, b, body in parts.bodies(table, _KEPT)]
         if not asked:
             return parts.rows(kept)
         sizes = [len(body) // 16 for _, _, body in asked]
@@ -124,9 +123,9 @@ def remove_copies(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         if not table.num_rows:
             return pa.table({c: [] for c in ("doc_id", "n_words", "n_removed", "factors", "clean_text")})
         words = parts.Words(table)
-        known = {kind: {b: body for _, b, body in parts.bodies(told, kind)} for kind in (_ANCHORS, _WINDOWS)}
-        _, starts, values, place, owner, _ = _candidates(words, window, groups, known[_ANCHORS])
-        source = parts.answered(values, groups, known[_WINDOWS], np.int64)[place]
+        _, starts, values, place, owner, _ = _candidates(words, window, buckets, parts.unbundled(told, _KEPT))
+        sources = {b: body for _, b, body in parts.bodies(told, _WINDOWS)}
+        source = parts.answered(values, buckets, sources, np.int64)[place]
         copied = source < owner
         document = np.searchsorted(words.offsets, starts, side="right") - 1
         begin, length, source, document = _factors(starts[copied], source[copied], document[copied], window)

@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Parts and buckets for each shuffle partition.
-_GROUPS_PER_PARTITION = 2
+#: Parts for each bucket: a part holds texts, which take more memory.
+_PARTS_PER_BUCKET = 4
 QUESTION = "part int, bucket int, kind int, body binary"
 ANSWER = QUESTION
 
@@ -35,14 +35,14 @@ _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def group_count(documents: DataFrame) -> int:
-    """Parts, and buckets, for the session's number of shuffle partitions."""
-    return _GROUPS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(documents: DataFrame) -> int:
+    """A bucket for each shuffle partition of the session."""
+    return int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_parts(documents: DataFrame, groups: int) -> DataFrame:
+def in_parts(documents: DataFrame, buckets: int) -> DataFrame:
     """``part, doc_id, text``; equal ids share a part."""
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(groups)).cast("int")
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(_PARTS_PER_BUCKET * buckets)).cast("int")
     return documents.select(part.alias("part"), F.col("doc_id").cast("bigint"), "text")
 
 
@@ -181,25 +181,25 @@ def stretches(prints: Fingerprints, offsets: np.ndarray, window: int, k: int) ->
     return Stretches(firsts, lasts, grams[anchor[firsts]])
 
 
-def by_bucket(values: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+def by_bucket(values: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts ``values`` by bucket, and the bounds of the buckets."""
-    bucket = (values % np.uint64(groups)).astype(np.uint16 if groups < 1 << 16 else np.int64)
+    bucket = (values % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.int64)
     order = np.argsort(bucket, kind="stable")
-    return order, np.searchsorted(bucket[order], np.arange(groups + 1))
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
-def questions(part: int, kind: int, values: np.ndarray, groups: int, *more: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
+def questions(part: int, kind: int, values: np.ndarray, buckets: int, *more: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
     """A row for each bucket: its values, then what ``more`` has for them."""
-    order, bounds = by_bucket(values, groups)
+    order, bounds = by_bucket(values, buckets)
     columns = [x[order] for x in (values, *more)]
     for bucket, (a, b) in enumerate(zip(bounds, bounds[1:])):
         if a < b:
             yield part, bucket, kind, b"".join(x[a:b].tobytes() for x in columns)
 
 
-def answered(values: np.ndarray, groups: int, answers: dict[int, bytes], kind: type = np.uint8) -> np.ndarray:
+def answered(values: np.ndarray, buckets: int, answers: dict[int, bytes], kind: type = np.uint8) -> np.ndarray:
     """What the buckets said about ``values``, one number of ``kind`` each."""
-    order, bounds = by_bucket(values, groups)
+    order, bounds = by_bucket(values, buckets)
     out = np.zeros(len(values), kind)
     for bucket, body in answers.items():
         out[order[bounds[bucket] : bounds[bucket + 1]]] = np.frombuffer(body, kind)
@@ -219,6 +219,25 @@ def bodies(table: pa.Table, kind: int) -> list[tuple[int, int, bytes]]:
     return sorted((p, b, body) for p, b, k, body in zip(*columns) if k == kind)
 
 
+def bundled(part: int, kind: int, answers: dict[int, bytes], buckets: int) -> tuple[int, int, int, bytes]:
+    """Answers as one question, which a bucket hands back unread: the way to
+    have them again in the step after the next."""
+    sizes = np.array([x for b, body in answers.items() for x in (b, len(body))], np.int64)
+    return part, part % buckets, kind, np.int64(len(answers)).tobytes() + sizes.tobytes() + b"".join(answers.values())
+
+
+def unbundled(table: pa.Table, kind: int) -> dict[int, bytes]:
+    """The answers in a part's bundle."""
+    out = {}
+    for _, _, body in bodies(table, kind):
+        count = int(np.frombuffer(body, np.int64, 1)[0])
+        at = 8 + 16 * count
+        for bucket, size in np.frombuffer(body, np.int64, 2 * count, 8).reshape(-1, 2).tolist():
+            out[bucket] = body[at : at + size]
+            at += size
+    return out
+
+
 def seen_elsewhere(asked: list[tuple[int, int, bytes]], many: int | None = None, counts: bool = False) -> Iterator[tuple[int, int, bytes]]:
     """For each value that parts ask about: 0 if one part has it, 1 if several
     do, and with ``counts`` 2 if it occurs more than ``many`` times in all."""

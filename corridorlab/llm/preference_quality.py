@@ -28,6 +28,8 @@ from corridorlab.llm.text import let, space_words
 #: Labelled documents that the model is fitted on, and pairs drawn from them.
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_PAIRS = 200_000
+#: Length of ``features``.
+_MEASURES = 20
 _RIDGE = 1e-2
 _ROUNDS = 30
 
@@ -107,8 +109,7 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -
     )
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", features(F.col("text")).alias("x"))
     found = rows.toPandas()
-    width = len(found["x"].iloc[0]) if len(found) else 1
-    x = np.array(found["x"].tolist(), dtype=float).reshape(-1, width)
+    x = np.array(found["x"].tolist(), dtype=float).reshape(-1, _MEASURES)
     return fit_pairs(x, found["quality"].to_numpy() == 1)
 
 

@@ -91,14 +91,14 @@ class _Stretches:
     """The stretches of a part that may be repeated, given what the buckets
     say about their anchors."""
 
-    def __init__(self, texts: parts.Texts, window: int, groups: int, answers: dict[int, bytes] | None):
+    def __init__(self, texts: parts.Texts, window: int, buckets: int, answers: dict[int, bytes] | None):
         self.prints = parts.Fingerprints(parts.byte_values()[texts.data])
         found = parts.stretches(self.prints, texts.offsets, window, min(_ANCHOR_BYTES, window))
         self.anchors, which, counts = np.unique(found.anchor, return_inverse=True, return_counts=True)
         self.counts = counts.astype(np.uint32)
         if answers is None:
             return
-        code = parts.answered(self.anchors, groups, answers)
+        code = parts.answered(self.anchors, buckets, answers)
         self.plain = found.take(((code == 1) | (code == 0) & (counts > 1))[which])
         self.hot = found.take((code == 2)[which]).windows()
         contents = self.prints.at(self.plain.first, self.plain.last + window)
@@ -108,7 +108,7 @@ class _Stretches:
         self.hot_values, self.hot_place, self.hot_counts = np.unique(
             self.prints.at(self.hot, self.hot + window), return_inverse=True, return_counts=True
         )
-        self.order, self.bounds = parts.by_bucket(self.plain.anchor[self.sample], groups)
+        self.order, self.bounds = parts.by_bucket(self.plain.anchor[self.sample], buckets)
 
 
 def _cut_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -141,12 +141,12 @@ def _sort_bucket(asked: list[tuple[int, int, bytes]], window: int) -> list[tuple
 def remove_repeats(documents: DataFrame, window: int = WINDOW, hot: int = HOT_OCCURRENCES) -> DataFrame:
     """``doc_id, n_bytes, n_removed, spans, clean_text`` of every document;
     ``spans`` are the removed runs of bytes."""
-    groups = parts.group_count(documents)
-    dealt = parts.in_parts(documents, groups)
+    buckets = parts.bucket_count(documents)
+    dealt = parts.in_parts(documents, buckets)
 
     def ask_anchors(key: tuple, table: pa.Table) -> pa.Table:
-        found = _Stretches(parts.Texts.of(table), window, groups, None)
-        return parts.rows(list(parts.questions(key[0].as_py(), _ANCHORS, found.anchors, groups, found.counts)))
+        found = _Stretches(parts.Texts.of(table), window, buckets, None)
+        return parts.rows(list(parts.questions(key[0].as_py(), _ANCHORS, found.anchors, buckets, found.counts)))
 
     def tell_anchors(table: pa.Table) -> pa.Table:
         told = parts.seen_elsewhere(parts.bodies(table, _ANCHORS), hot, counts=True)
@@ -157,9 +157,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, hot: int = HOT_OC
             return parts.rows([])
         part, answers = key[0].as_py(), {b: body for _, b, body in parts.bodies(told, _ANCHORS)}
         texts = parts.Texts.of(table)
-        found = _Stretches(texts, window, groups, answers)
-        out = [(part, b, _KEPT, body) for b, body in answers.items()]
-        out += parts.questions(part, _HOT, found.hot_values, groups)
+        found = _Stretches(texts, window, buckets, answers)
+        out = [parts.bundled(part, _KEPT, answers, buckets)]
+        out += parts.questions(part, _HOT, found.hot_values, buckets)
         for bucket, (a, b) in enumerate(zip(found.bounds, found.bounds[1:])):
             if a < b:
                 chosen = found.order[a:b]
@@ -170,7 +170,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, hot: int = HOT_OC
         return parts.rows(out)
 
     def tell_texts(table: pa.Table) -> pa.Table:
-        out = [(p, b, _ANCHORS, body) for p, b, body in parts.bodies(table, _KEPT)]
+        out = [(p, b, _KEPT, body) for p, b, body in parts.bodies(table, _KEPT)]
         if asked := parts.bodies(table, _HOT):
             out += [(p, b, _HOT, codes) for p, b, codes in parts.seen_elsewhere(asked)]
         if asked := parts.bodies(table, _TEXTS):
@@ -181,8 +181,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, hot: int = HOT_OC
         if not table.num_rows:
             return pa.table({c: [] for c in ("doc_id", "n_bytes", "n_removed", "spans", "clean_text")})
         texts = parts.Texts.of(table)
-        known = {kind: {b: body for _, b, body in parts.bodies(told, kind)} for kind in (_ANCHORS, _TEXTS, _HOT)}
-        found = _Stretches(texts, window, groups, known[_ANCHORS])
+        known = {kind: {b: body for _, b, body in parts.bodies(told, kind)} for kind in (_TEXTS, _HOT)}
+        found = _Stretches(texts, window, buckets, parts.unbundled(told, _KEPT))
         sent = found.plain.take(found.sample)
         windows = sent.last - sent.first + 1
         before = np.cumsum(windows) - windows
@@ -192,7 +192,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, hot: int = HOT_OC
             places = np.arange(windows[chosen].sum()) + np.repeat(before[chosen] - (np.cumsum(windows[chosen]) - windows[chosen]), windows[chosen])
             repeated[places] |= np.unpackbits(np.frombuffer(body, np.uint8), count=len(places)).astype(bool)
         starts = found.plain.windows()[_cut_out(repeated, before[found.content], windows[found.content])]
-        hot_repeated = (found.hot_counts > 1) | (parts.answered(found.hot_values, groups, known[_HOT]) > 0)
+        hot_repeated = (found.hot_counts > 1) | (parts.answered(found.hot_values, buckets, known[_HOT]) > 0)
         starts = np.concatenate([starts, found.hot[hot_repeated[found.hot_place]]])
 
         change = np.zeros(len(texts.data) + 1, np.int32)

@@ -77,14 +77,14 @@ def shingle_sets(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     """``doc_id, n_shingles, content, shingles, rarest``.  The last three are
     null for documents that can link to nothing: a hash of the whole set, the
     shingles that other documents have too, and those to index."""
-    groups = parts.group_count(documents)
-    dealt = parts.in_parts(documents, groups)
+    buckets = parts.bucket_count(documents)
+    dealt = parts.in_parts(documents, buckets)
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         sets = _Sets(table, n)
         # 32 bits beside the bucket do: a collision only makes a shingle look less rare.
-        order, bounds = parts.by_bucket(sets.values, groups)
-        short = (sets.values[order] // np.uint64(groups)).astype(np.uint32)
+        order, bounds = parts.by_bucket(sets.values, buckets)
+        short = (sets.values[order] // np.uint64(buckets)).astype(np.uint32)
         counts = np.minimum(sets.counts[order], 255).astype(np.uint8)
         spans = [(b, x, y) for b, (x, y) in enumerate(zip(bounds, bounds[1:])) if x < y]
         return parts.rows([(key[0].as_py(), b, 0, short[x:y].tobytes() + counts[x:y].tobytes()) for b, x, y in spans])
@@ -108,7 +108,7 @@ def shingle_sets(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
         if not table.num_rows:
             return pa.table({c: [] for c in ("doc_id", "n_shingles", "content", "shingles", "rarest")})
         sets = _Sets(table, n)
-        grade = parts.answered(sets.values, groups, {b: body for _, b, body in parts.bodies(told, 0)})[sets.place]
+        grade = parts.answered(sets.values, buckets, {b: body for _, b, body in parts.bodies(told, 0)})[sets.place]
         size = np.diff(sets.offsets)
         shared = np.diff(np.concatenate([[0], np.cumsum(grade > 0)])[sets.offsets])
         can_link = (100 * shared >= percent * size) & (size > 0)
