@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from corridorlab.llm.components import components
 from corridorlab.llm.similar_sets import similar_links
-from corridorlab.llm.storage import broadcast_if_small, stored
+from corridorlab.llm.storage import BROADCAST_IDS, broadcast_if_small, stored
 from corridorlab.llm.text import gram_hashes, let, space_words
 
 SHINGLE = 5
@@ -56,25 +56,41 @@ def line_groups(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
         ),
     )
     lines = stored(documents.select("doc_id", F.explode(F.filter(row, lambda x: x["size"] > 0)).alias("line")).select("doc_id", "line.*"))
+    # Half of an id's bits tell two lines on a list apart.
     begins = lines.select("id", F.explode("begin").alias("element"))
-    shared = begins.groupBy("element").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("element")
-    alike = stored(begins.join(broadcast_if_small(stored(shared)), "element", "left_semi").select("id").distinct())
-
-    # The whole sets of the lines left, read again from the texts.
-    sets_of = F.transform(_lines(F.col("text")), lambda line: let(_shingles(line, n), lambda s: F.struct(F.xxhash64(s).alias("id"), s.alias("elements"))))
-    holders = lines.join(broadcast_if_small(alike), "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    again = documents.join(broadcast_if_small(stored(holders)), "doc_id", "left_semi").select(F.explode(sets_of).alias("line")).select("line.*")
+    half = F.shiftright("id", 32).cast("int")
+    shared = begins.groupBy("element").agg(F.min(half).alias("low"), F.max(half).alias("high")).where("low < high").select("element")
+    alike = begins.join(broadcast_if_small(stored(shared), BROADCAST_IDS), "element", "left_semi").select("id").distinct()
+    alike = broadcast_if_small(stored(alike), BROADCAST_IDS)
+
+    # The whole sets of the lines left, read again from where each stands first.
+    places = lines.join(alike, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("place"))
+    places = broadcast_if_small(stored(places.select("id", F.col("place.doc_id").alias("_id"), F.col("place.at").alias("_at"))), BROADCAST_IDS // 2)
+    sets_of = F.transform(
+        _lines(F.col("text")), lambda line, i: let(_shingles(line, n), lambda s: F.struct(i.alias("at"), F.xxhash64(s).alias("id"), s.alias("elements")))
+    )
+    again = documents.select("doc_id", F.explode(sets_of).alias("line")).select("doc_id", "line.*")
     sets = stored(
-        again.join(broadcast_if_small(alike), "id", "left_semi").groupBy("id").agg(F.any_value("elements").alias("elements")).select("id", F.size("elements").alias("size"), "elements")
+        again.join(places, "id")
+        .where(F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("at") == F.col("_at")))
+        .select("id", F.size("elements").alias("size"), "elements")
     )
     elements = sets.select("id", "size", F.explode("elements").alias("element"))
-    rarity = elements.groupBy("element").agg(F.count("*").alias("n"))
-    ordered = elements.join(rarity, "element").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "element"))).alias("ordered"))
-    own = F.size(F.filter("ordered", lambda e: e["n"] == 1)) / F.col("size")
-    lists = ordered.select("id", "size", own.alias("own"), F.posexplode(F.slice("ordered", F.lit(1), _prefix(F.col("size"), percent))).alias("at", "e")).where("e.n > 1").select(
-        "id", "size", F.col("e.element").alias("element"), (F.col("size") - F.col("at")).alias("left"), "own"
+    # Elements of one line alone are the rarest; they come first and match nothing.
+    rarity = elements.groupBy("element").agg(F.count("*").cast("int").alias("n")).where("n > 1")
+    ordered = stored(
+        elements.join(rarity, "element")
+        .groupBy("id", "size")
+        .agg(F.array_sort(F.collect_set(F.struct("n", "element"))).alias("shared"))
+        .withColumn("alone", F.col("size") - F.size("shared"))
+        .where(100 * F.size("shared") >= percent * F.col("size"))
+    )
+    first = F.slice("shared", F.lit(1), F.greatest(_prefix(F.col("size"), percent) - F.col("alone"), F.lit(0)))
+    lists = ordered.select("id", "size", "alone", F.posexplode(first).alias("at", "e")).select(
+        "id", "size", F.col("e.element").alias("element"), (F.col("size") - F.col("alone") - F.col("at")).alias("left"), (F.col("alone") / F.col("size")).alias("own")
     )
-    groups = components(similar_links(sets, stored(lists), percent))
+    compared = ordered.select("id", "size", F.col("shared.element").alias("elements"))
+    groups = components(similar_links(compared, lists, percent))
 
     # Equal lines have one id; each group's first place decides.
     placed = lines.select("doc_id", "at", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
@@ -88,7 +104,7 @@ def remove_repeated_lines(documents: DataFrame, n: int = SHINGLE, percent: int =
     text without the lines that repeat an earlier one."""
     groups = line_groups(documents, n, percent).where("not first")
     later = groups.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("_later"))
-    rows = documents.join(later, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    rows = documents.join(broadcast_if_small(stored(later)), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     kept = F.filter(_lines(F.col("text")), lambda line, i: ~F.array_contains("_later", i))
     return rows.withColumns(
         {

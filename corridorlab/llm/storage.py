@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Most rows that a table may have to be sent whole to every executor.
 BROADCAST_ROWS = 200_000
+#: The same for a table of one column of 64-bit numbers.
+BROADCAST_IDS = 2_000_000
 
 
 def stored(table: DataFrame) -> DataFrame:
