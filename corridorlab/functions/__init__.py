@@ -1,57 +1 @@
-"""Scalar Column functions: key parsing, name normalization, grades, measures."""
-
-from corridorlab.functions.grades import (
-    FEET_PER_METER,
-    FEET_PER_MILE,
-    FPS_PER_MPH,
-    los_by_scale,
-    los_signalized,
-    los_stop_controlled,
-    round_half_even_2,
-    scale_of_type,
-    space_mean_speed,
-)
-from corridorlab.functions.text import (
-    approach_of,
-    base_name,
-    file_kind,
-    movement_links,
-    movement_node_no,
-    normalize_column_name,
-    numbered_run,
-    run_from_file_name,
-    split_link_segment,
-    squeeze_ws,
-    strict_double,
-    strict_int,
-    strict_long,
-    strip_ws,
-    trim_ascii_ws,
-)
-
-__all__ = [
-    "FEET_PER_METER",
-    "FEET_PER_MILE",
-    "FPS_PER_MPH",
-    "approach_of",
-    "base_name",
-    "file_kind",
-    "los_by_scale",
-    "los_signalized",
-    "los_stop_controlled",
-    "movement_links",
-    "movement_node_no",
-    "normalize_column_name",
-    "numbered_run",
-    "round_half_even_2",
-    "run_from_file_name",
-    "scale_of_type",
-    "space_mean_speed",
-    "split_link_segment",
-    "squeeze_ws",
-    "strict_double",
-    "strict_int",
-    "strict_long",
-    "strip_ws",
-    "trim_ascii_ws",
-]
+"""Column functions on simulator texts, grades and units."""

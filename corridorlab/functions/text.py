@@ -37,30 +37,6 @@ def squeeze_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _ANY_SPACE, "")
 
 
-def strict_int(c: Column | str) -> Column:
-    """Parse text holding a whole number (optionally signed, padded) as int.
-
-    Text with a decimal point, exponent or other characters gives null; the
-    ANSI-safe ``try_cast`` also turns overflow into null.
-    """
-    s = strip_ws(c)
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
-
-
-def strict_long(c: Column | str) -> Column:
-    """As ``strict_int`` for 64-bit whole numbers (vehicle numbers)."""
-    s = strip_ws(c)
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint"))
-
-
-def strict_double(c: Column | str) -> Column:
-    """Parse padded decimal text as double; anything else gives null."""
-    s = strip_ws(c)
-    return F.when(
-        s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), s.try_cast("double")
-    )
-
-
 def movement_node_no(movement: Column | str) -> Column:
     """Node number: the leading digits of a movement label, null if none."""
     return F.regexp_extract(_col(movement), r"^([0-9]+)", 1).try_cast("int")

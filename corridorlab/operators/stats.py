@@ -7,7 +7,7 @@ a large group over reducers by value and combines partially on the map side
 -- and the percentile then runs over distinct values with their counts, so
 a group's final merge sees at most its number of distinct values (for travel
 times or headways at 0.1 s, a few tens of thousands), whatever its row count.
-Means and deviations are recombined from per-value sums.
+Means and deviations are recombined from the per-value counts.
 """
 
 from __future__ import annotations
@@ -45,19 +45,17 @@ def percentile_of(value: str, q: float) -> Column:
 
 
 def stddev_of(value: str) -> Column:
-    """Sample standard deviation from per-value counts; null below 2 values."""
-    n = count_of(value)
-    s1 = F.sum(F.col(value) * F.col("_rows"))
-    s2 = F.sum(F.col(value) * F.col(value) * F.col("_rows"))
-    var = F.try_divide(s2 - s1 * s1 / n, n - F.lit(1))
-    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
-
+    """Sample standard deviation from per-value counts; null below 2 values.
 
-def mean_of_sum(name: str) -> Column:
-    """Mean of a per-value summed column, over its non-null values."""
-    return F.try_divide(F.sum(f"_s_{name}"), F.sum(f"_n_{name}"))
+    Deviations are taken from the mean, value by value: a difference of two
+    large sums would leave noise where all values are equal."""
+    counted = F.collect_list(F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("v"), F.col("_rows").alias("n"))))
+    total = lambda values, term: F.aggregate(values, F.lit(0.0), lambda s, x: s + term(x))
 
+    def squares(values: Column, n: Column) -> Column:
+        least = F.array_min(values)["v"]
+        shift = total(values, lambda x: (x["v"] - least) * x["n"]) / n
+        return total(values, lambda x: F.pow(x["v"] - least - shift, F.lit(2.0)) * x["n"])
 
-def total_of_sum(name: str) -> Column:
-    """Sum of a per-value summed column (null when no value was present)."""
-    return F.sum(f"_s_{name}")
+    n = count_of(value)
+    return F.when(n >= 2, F.sqrt(squares(counted, n) / (n - 1)))

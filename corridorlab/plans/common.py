@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,10 @@ def bins(t: StudyTables, scheme: str) -> list[IntervalBin]:
 
 
 def output_path(spark: SparkSession, name: str, out: str | None) -> str:
-    """Where a job writes its table: ``out`` if given, else a folder under
-    the session's shared checkpoint folder (raises when there is none)."""
-    return out if out else work_folder(spark, "reports", name)
+    """Where a job writes its table: ``out`` if given, else a new folder under
+    the session's shared checkpoint folder (raises when there is none), so
+    that tables returned earlier stay readable."""
+    return out if out else work_folder(spark, "reports", name, uuid4().hex)
 
 
 def write_report(

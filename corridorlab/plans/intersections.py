@@ -7,6 +7,7 @@ holds the study's tables, plus keyword parameters with report defaults.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -99,9 +100,15 @@ def intersection_report(
     movements (fails instead in strict mode) and warns about stale
     disambiguation rules.  The report is written partitioned by scenario.
     """
-    t = study(spark, folder)
-    # The filtered movements feed both the checks and the report; keep them
-    # for the job (a lost block is recomputed from the scan).
+    with _checked_movements(study(spark, folder), runs, levels, strict_mapping) as (t, md):
+        return write_report(spark, _report_from(t, md), "intersection_report", out, ["scenario"])
+
+
+@contextmanager
+def _checked_movements(t, runs=DEFAULT_RUNS, levels=DEFAULT_LEVELS, strict_mapping: bool = False):
+    """The tables and their filtered movements, once the report's input checks
+    have passed.  The movements feed both the checks and the report and are
+    kept meanwhile (a lost block is recomputed from the scan)."""
     md = ops.movement_directions(t.movements, t.override_lookup, t.direction_lookup, runs, levels).persist()
     rules = []
     if not (isinstance(runs, str) and runs == NUMBERED_RUNS):
@@ -123,11 +130,19 @@ def intersection_report(
     ]
     try:
         checks.enforce_all(rules)
-        return write_report(spark, _report_from(t, md), "intersection_report", out, ["scenario"])
+        yield t, md
     finally:
         md.unpersist()
 
 
+def checked_intersection_report(
+    spark: SparkSession, folder: str, runs: Iterable[str] | str = DEFAULT_RUNS, levels=DEFAULT_LEVELS
+) -> DataFrame:
+    """The long report, not written, after the input checks have passed."""
+    with _checked_movements(study(spark, folder), runs, levels) as (t, md):
+        return _report_from(t, md)
+
+
 WIDE_KEYS = (
     "scenario",
     "simrun",
@@ -180,14 +195,14 @@ def intersection_report_wide(
     one column per hourly interval and metric; written by scenario."""
     t = study(spark, folder)
     scheme_bins = bins(t, "hourly")
-    report = build_intersection_report(spark, t, runs)
+    report = checked_intersection_report(spark, t, runs)
     wide = pivot_intersection_report(report, [(b.ord, b.label) for b in scheme_bins])
     return write_report(spark, wide, "intersection_report_wide", out, ["scenario"])
 
 
 def failing_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Movements graded E or F: the deficiency list of each scenario."""
-    report = build_intersection_report(spark, folder)
+    report = checked_intersection_report(spark, folder)
     return report.where((F.col("level") == "movement") & F.col("los").isin("E", "F")).select(
         "scenario",
         "simrun",
@@ -221,7 +236,7 @@ def worst_intersections(spark: SparkSession, folder: str, k: int = 5) -> DataFra
 
 def los_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows per grade by scenario, run, interval and level."""
-    report = build_intersection_report(spark, folder)
+    report = checked_intersection_report(spark, folder)
     return report.groupBy("scenario", "simrun", "timeint", "level", "los").agg(
         F.count("*").alias("rows")
     )

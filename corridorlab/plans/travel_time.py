@@ -33,8 +33,6 @@ from corridorlab.sources.tables import StudyTables
 # Report classes of the presentation table, in column order.
 REPORT_CLASSES = ("car_hgv_bus", "car_hgv", "bus")
 REPORT_SCHEME = "quarter_hour"
-# Upper bound on the size of a small lookup read into a plan.
-MAX_LOOKUP_ROWS = 100_000
 
 
 def traversal_intervals(spark: SparkSession, folder: str, scheme: str = REPORT_SCHEME) -> DataFrame:
@@ -217,53 +215,23 @@ def segment_time_matrix(
     return written.orderBy("scenario", "veh_cls_res", "direction", F.col("sort_order").desc())
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_LOOKUP_ROWS + 1).collect()
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"{what} has more than {MAX_LOOKUP_ROWS} rows")
-    return rows
-
-
 def travel_time_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The report completed to every scenario x interval x lookup segment x
-    class, empty cells null.  Lookup dimensions are exploded from bounded
-    literal arrays onto the distinct scenarios, so no join enumerates pairs."""
+    class, empty cells null.  Each lookup becomes one array that is unfolded on
+    the distinct scenarios, so no join enumerates pairs."""
     t = study(spark, folder)
-    scheme_bins = bins(t, REPORT_SCHEME)
-    segs = _bounded_rows(tt.segment_attributes(t.segment_lookup), "segment lookup")
-    classes = _bounded_rows(
-        class_members(t.class_lookup, "travel_time").select("veh_cls_res").distinct(), "class lookup"
-    )
-    if not (scheme_bins and segs and classes):
-        raise ValueError("the interval, segment or class lookup is empty")
-    interval_cells = F.array(
-        *[
-            F.struct(
-                F.lit(b.timeint).alias("timeint"),
-                F.lit(b.label).alias("interval_label"),
-                F.lit(b.ord).alias("interval_ord"),
-            )
-            for b in scheme_bins
-        ]
-    )
-    segment_cells = F.array(
-        *[
-            F.struct(
-                F.lit(s["direction"]).alias("direction"),
-                F.lit(s["sort_order"]).cast("int").alias("sort_order"),
-                F.lit(s["tt_seg_no"]).cast("int").alias("tt_seg_no"),
-                F.lit(s["tt_seg_name"]).alias("tt_seg_name"),
-            )
-            for s in segs
-        ]
+    cells = lambda lookup: lookup.agg(F.collect_list(F.struct(*lookup.columns))).scalar()
+    intervals = t.interval_lookup.where(F.col("scheme") == REPORT_SCHEME).select(
+        "timeint", F.col("label").alias("interval_label"), F.col("ord").cast("int").alias("interval_ord")
     )
-    class_cells = F.array(*[F.lit(c["veh_cls_res"]) for c in classes])
+    segments = tt.segment_attributes(t.segment_lookup).select("direction", "sort_order", "tt_seg_no", "tt_seg_name")
+    classes = class_members(t.class_lookup, "travel_time").select("veh_cls_res").distinct()
     grid = (
         t.traversals.select("scenario")
         .distinct()
-        .select("scenario", F.inline(interval_cells))
-        .select("*", F.inline(segment_cells))
-        .select("*", F.explode(class_cells).alias("veh_cls_res"))
+        .select("scenario", F.inline(cells(intervals)))
+        .select("*", F.inline(cells(segments)))
+        .select("*", F.inline(cells(classes)))
     )
     report = _report(t, tt.DEFAULT_OCCUPANCY).select(
         "scenario", "timeint", "tt_seg_no", "veh_cls_res", *tt.METRICS

@@ -30,11 +30,10 @@ RECOMMENDED_CONF = {
 
 # Target bytes per task for file splits and after shuffles; input bytes per
 # initial shuffle partition (filters and partial aggregation shrink what is
-# shuffled well below the input), and a cap on the initial count.
+# shuffled well below the input).
 SPLIT_BYTES = 256 * 1024 * 1024
 SHUFFLE_PARTITION_BYTES = 128 * 1024 * 1024
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 1024 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 65_536
 
 
 def sizing_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
@@ -42,10 +41,10 @@ def sizing_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
 
     File splits of 256 MB keep scan tasks few but bounded; the shuffle starts
     with one partition per GB of input (at least two waves of the cluster's
-    cores, at most 65,536), and adaptive execution coalesces partitions to
+    cores), and adaptive execution coalesces partitions to
     about 128 MB and splits skewed ones."""
     wanted = -(-int(input_bytes) // INPUT_BYTES_PER_SHUFFLE_PARTITION)
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(2 * total_cores, wanted))
+    partitions = max(2 * total_cores, wanted)
     return {
         "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
         "spark.sql.shuffle.partitions": str(partitions),

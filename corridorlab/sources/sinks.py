@@ -1,8 +1,7 @@
 """Writing report tables.
 
 Reports are written as Parquet partitioned by their grouping keys
-(``scenario`` for every report), so one output exists per group and a
-refreshed scenario replaces only its own partition.  Every writer returns
+(``scenario`` for every report), so one output exists per group.  Every writer returns
 the written table read back, which cuts the lineage of the job that made it.
 """
 
@@ -55,8 +54,3 @@ def replace_partitions(
         .partitionBy(*partition_by)
         .save(path)
     )
-
-
-def write_by_group(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """One output folder per combination of ``keys`` (e.g. class and direction)."""
-    return write_table(df, path, partition_by=keys)

@@ -28,7 +28,7 @@ def test_refresh_rebuilds_only_changed_scenarios(spark, sf0001, tmp_path):
     _two_scenario_study(spark, sf0001, first)
     r1 = {r["scenario"]: r["refreshed"] for r in scenarios.scenario_report_refresh(spark, first, out=out).collect()}
     assert len(r1) == 2 and all(r1.values())
-    report = spark.read.parquet(f"{out}/intersection_report")
+    report = scenarios.refreshed_report(spark, "intersection_report", out)
     before = {s: report.where(F.col("scenario") == s).agg(F.sum("vehs_all")).first()[0] for s in r1}
 
     r_same = scenarios.scenario_report_refresh(spark, first, out=out).collect()
@@ -37,7 +37,7 @@ def test_refresh_rebuilds_only_changed_scenarios(spark, sf0001, tmp_path):
     _two_scenario_study(spark, sf0001, second, scale_alt_volumes=2.0)
     r2 = {r["scenario"]: r["refreshed"] for r in scenarios.scenario_report_refresh(spark, second, out=out).collect()}
     assert r2 == {s: s == ALT for s in r1}
-    report = spark.read.parquet(f"{out}/intersection_report")
+    report = scenarios.refreshed_report(spark, "intersection_report", out)
     after = {s: report.where(F.col("scenario") == s).agg(F.sum("vehs_all")).first()[0] for s in r1}
     base = next(s for s in r1 if s != ALT)
     assert after[base] == before[base]
@@ -97,3 +97,31 @@ def test_wide_report_rejects_repeated_keys(spark):
     )
     with pytest.raises(Exception, match="repeated report key"):
         intersections.pivot_intersection_report(report, [(1, "6-7")]).collect()
+
+
+def test_refresh_drops_rows_that_a_scenario_no_longer_has(spark, sf0001, tmp_path):
+    first, second, out = str(tmp_path / "v1"), str(tmp_path / "v2"), str(tmp_path / "reports")
+    _two_scenario_study(spark, sf0001, first)
+    scenarios.scenario_report_refresh(spark, first, out=out)
+    _two_scenario_study(spark, sf0001, second)
+    for name in ("traversal_records", "detector_records"):  # the alternative loses its buses
+        types = "veh_type" if name == "traversal_records" else "vehicle_type"
+        rows = spark.read.parquet(f"{first}/{name}.parquet")
+        rows.where((F.col("scenario") != ALT) | (F.col(types) < 300)).write.mode("overwrite").parquet(f"{second}/{name}.parquet")
+    scenarios.scenario_report_refresh(spark, second, out=out)
+    headways = scenarios.refreshed_report(spark, "headway_report", out)
+    assert headways.count() > 0 and headways.where(F.col("scenario") == ALT).count() == 0
+
+
+def test_two_reports_of_one_session_stay_readable(spark, sf0001):
+    first = intersections.intersection_report(spark, sf0001)
+    second = intersections.intersection_report(spark, sf0001, runs=["1"])
+    assert first.count() > 0 and second.count() > 0
+
+
+def test_equal_gaps_have_no_deviation(spark):
+    from corridorlab.operators.stats import stddev_of, value_counts
+
+    gaps = spark.createDataFrame([("a", 1234.7)] * 7 + [("b", 1.0), ("b", 2.0), ("b", 4.0), ("c", 5.0), ("c", None)], "k string, gap double")
+    found = dict(value_counts(gaps, ["k"], "gap").groupBy("k").agg(stddev_of("gap")).collect())
+    assert found["a"] == 0 and abs(found["b"] - 1.5275252316519465) < 1e-12 and found["c"] is None
