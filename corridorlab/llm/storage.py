@@ -6,6 +6,8 @@ checkpoint folder, so a lost executor costs no more than its own tasks.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,14 @@ BROADCAST_IDS = 2_000_000
 
 
 def stored(table: DataFrame) -> DataFrame:
-    """The table, computed once and read from shared storage from here on."""
+    """The table, computed once and read from shared storage from here on.
+
+    Spark deletes shuffle files once the JVM has collected the plans they belong
+    to, which a driver with memory to spare may not do for half an hour.  The
+    plans of earlier steps are collected here, so a job of many steps holds the
+    files of one step on disk, not of all."""
+    gc.collect()
+    table.sparkSession.sparkContext._jvm.System.gc()
     return table.checkpoint()
 
 
