@@ -55,13 +55,15 @@ def line_groups(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
             lambda s: F.struct(i.alias("at"), F.xxhash64(s).alias("id"), F.size(s).alias("size"), F.slice(s, 1, _prefix(F.size(s), percent)).alias("begin")),
         ),
     )
-    lines = stored(documents.select("doc_id", F.explode(F.filter(row, lambda x: x["size"] > 0)).alias("line")).select("doc_id", "line.*"))
+    begun = stored(documents.select("doc_id", F.explode(F.filter(row, lambda x: x["size"] > 0)).alias("line")).select("doc_id", "line.*"))
+    lines = stored(begun.select("doc_id", "at", "id"))
     # Half of an id's bits tell two lines on a list apart.
-    begins = lines.select("id", F.explode("begin").alias("element"))
+    begins = begun.select("id", F.explode("begin").alias("element"))
     half = F.shiftright("id", 32).cast("int")
     shared = begins.groupBy("element").agg(F.min(half).alias("low"), F.max(half).alias("high")).where("low < high").select("element")
     alike = begins.join(broadcast_if_small(stored(shared), BROADCAST_IDS), "element", "left_semi").select("id").distinct()
     alike = broadcast_if_small(stored(alike), BROADCAST_IDS)
+    del begun, begins, shared  # frees their files
 
     # The whole sets of the lines left, read again from where each stands first.
     places = lines.join(alike, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("place"))
