@@ -48,14 +48,9 @@ def _prefix(size: Column, percent: int) -> Column:
 def line_groups(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, at, first)`` of every line that repeats another one: its
     place in the document, and whether it is the first of its group."""
-    row = F.transform(
-        _lines(F.col("text")),
-        lambda line, i: let(
-            _shingles(line, n),
-            lambda s: F.struct(i.alias("at"), F.xxhash64(s).alias("id"), F.size(s).alias("size"), F.slice(s, 1, _prefix(F.size(s), percent)).alias("begin")),
-        ),
-    )
-    begun = stored(documents.select("doc_id", F.explode(F.filter(row, lambda x: x["size"] > 0)).alias("line")).select("doc_id", "line.*"))
+    of_line = lambda s: F.struct(F.xxhash64(s).alias("id"), F.size(s).alias("size"), F.slice(s, 1, _prefix(F.size(s), percent)).alias("begin"))
+    texts = documents.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "text")).where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
+    begun = stored(texts.select("doc_id", "at", let(_shingles(F.col("text"), n), of_line).alias("line")).select("doc_id", "at", "line.*"))
     lines = stored(begun.select("doc_id", "at", "id"))
     # Half of an id's bits tell two lines on a list apart.
     begins = begun.select("id", F.explode("begin").alias("element"))
@@ -68,15 +63,9 @@ def line_groups(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     # The whole sets of the lines left, read again from where each stands first.
     places = lines.join(alike, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("place"))
     places = broadcast_if_small(stored(places.select("id", F.col("place.doc_id").alias("_id"), F.col("place.at").alias("_at"))), BROADCAST_IDS // 2)
-    sets_of = F.transform(
-        _lines(F.col("text")), lambda line, i: let(_shingles(line, n), lambda s: F.struct(i.alias("at"), F.xxhash64(s).alias("id"), s.alias("elements")))
-    )
-    again = documents.select("doc_id", F.explode(sets_of).alias("line")).select("doc_id", "line.*")
-    sets = stored(
-        again.join(places, "id")
-        .where(F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("at") == F.col("_at")))
-        .select("id", F.size("elements").alias("size"), "elements")
-    )
+    chosen = texts.join(places, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("at") == F.col("_at")))
+    sets = chosen.select("id", _shingles(F.col("text"), n).alias("elements")).where(F.xxhash64("elements") == F.col("id"))
+    sets = stored(sets.select("id", F.size("elements").alias("size"), "elements"))
     elements = sets.select("id", "size", F.explode("elements").alias("element"))
     # Elements of one line alone are the rarest; they come first and match nothing.
     rarity = elements.groupBy("element").agg(F.count("*").cast("int").alias("n")).where("n > 1")
