@@ -12,7 +12,7 @@ still leaves every task with one small partial row per group.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,15 +101,15 @@ def node_control_types(direction_lookup: DataFrame) -> DataFrame:
     )
 
 
-def movement_directions(
+def directed_movements(
     movements: DataFrame,
     overrides: DataFrame,
     direction_lookup: DataFrame,
     runs: Iterable[str] | str = ("AVG",),
     levels: Iterable[int | None] = (1, None),
 ) -> DataFrame:
-    """Filtered movements with disambiguated directions, report directions
-    and approaches; one row per kept input row."""
+    """Filtered movements, all their columns, with disambiguated directions,
+    report directions and approaches; one row per kept input row."""
     df = parse_movements(filter_movements(movements, runs, levels))
     df = df.withColumn("_direction", strip_ws(F.col("movement_direction")))
     rules = override_rules(overrides)
@@ -123,13 +123,23 @@ def movement_directions(
         "movement_direction_unique", F.coalesce(F.col("o_unique"), F.col("_direction"))
     )
     dirs = report_directions(direction_lookup)
-    df = df.join(
+    return df.join(
         dirs,
         (F.col("node_no") == F.col("d_node_no"))
         & (F.col("movement_direction_unique") == F.col("d_unique")),
         "left",
     ).withColumn("main_dir", approach_of(F.col("direction_results")))
-    return df.select(
+
+
+def movement_directions(
+    movements: DataFrame,
+    overrides: DataFrame,
+    direction_lookup: DataFrame,
+    runs: Iterable[str] | str = ("AVG",),
+    levels: Iterable[int | None] = (1, None),
+) -> DataFrame:
+    """The columns of ``directed_movements`` that the reports use."""
+    return directed_movements(movements, overrides, direction_lookup, runs, levels).select(
         "scenario",
         "simrun",
         "timeint",
@@ -145,6 +155,25 @@ def movement_directions(
     )
 
 
+def person_delay(movements: DataFrame, classes: DataFrame, persons: Mapping[str, float]) -> DataFrame:
+    """Persons and person-seconds of delay per approach.  ``classes`` has the
+    volume and delay of each movement per vehicle class; classes that
+    ``persons`` (per vehicle) lacks do not count."""
+    carried = F.create_map(*[F.lit(x) for pair in persons.items() for x in (pair[0], float(pair[1]))])
+    riders = F.col("vehs") * carried[F.col("veh_class")]
+    rows = movements.where(F.col("main_dir").isNotNull()).join(
+        classes, ["scenario", "movementevaluation_simrun", "timeint", "movement"], "left"
+    )
+    return (
+        rows.groupBy(*GROUP_KEYS, "main_dir")
+        .agg(
+            F.coalesce(F.sum(riders), F.lit(0.0)).alias("tot_pers"),
+            F.coalesce(F.sum(riders * F.col("vehdelay")), F.lit(0.0)).alias("tot_pers_delay"),
+        )
+        .withColumn("avg_pers_delay", F.try_divide("tot_pers_delay", "tot_pers"))
+    )
+
+
 def _weighted_delay_aggs() -> list[Column]:
     vehs = F.col("vehs_all")
     weighted = vehs * F.coalesce(F.col("vehdelay_all"), F.lit(0.0))

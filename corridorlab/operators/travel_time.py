@@ -154,10 +154,9 @@ def class_value_counts(
     )
 
 
-def average_runs(by_run: DataFrame) -> DataFrame:
+def mean_over_runs(by_run: DataFrame) -> DataFrame:
     """Unweighted mean over runs of each per-run metric (a mean of per-run
-    values, percentile included), speed from the unrounded means, then every
-    metric rounded to 2 places with ties to even."""
+    values, percentile included), and speed from these means."""
     means = by_run.groupBy(*REPORT_KEYS).agg(
         F.avg("avg_trav").alias("avg_trav"),
         F.avg("q95_trav").alias("q95_trav"),
@@ -167,8 +166,12 @@ def average_runs(by_run: DataFrame) -> DataFrame:
         F.avg("tot_pers").alias("tot_pers"),
         F.avg("avg_dist_ft").alias("avg_dist_ft"),
     )
-    means = means.withColumn("avg_speed", space_mean_speed(F.col("avg_dist_ft"), F.col("avg_trav")))
-    return means.select(*REPORT_KEYS, *[round_half_even_2(F.col(m)).alias(m) for m in METRICS])
+    return means.withColumn("avg_speed", space_mean_speed(F.col("avg_dist_ft"), F.col("avg_trav")))
+
+
+def average_runs(by_run: DataFrame) -> DataFrame:
+    """``mean_over_runs`` with every metric rounded to 2 places, ties to even."""
+    return mean_over_runs(by_run).select(*REPORT_KEYS, *[round_half_even_2(F.col(m)).alias(m) for m in METRICS])
 
 
 def segment_attributes(segment_lookup: DataFrame) -> DataFrame:
@@ -181,6 +184,22 @@ def segment_attributes(segment_lookup: DataFrame) -> DataFrame:
     )
 
 
+def trips(traversals: DataFrame) -> DataFrame:
+    """One row per vehicle and run: first and last segment by time (ties by
+    smaller segment number), type and time of the first passage, and total
+    travel time.  Repeated rows count once."""
+    trip = ["scenario", "run_no", "veh"]
+    # Spread by trip first, so that neither step below moves rows again.
+    rows = traversals.select(*trip, "time", "no", "veh_type", "trav").repartition(*trip).distinct()
+    first = F.min(F.struct("time", "no", "veh_type"))
+    last = F.max(F.struct(F.col("time"), (-F.col("no")).alias("no")))
+    return (
+        rows.groupBy(*trip)
+        .agg(first.alias("_first"), last.alias("_last"), F.sum("trav").alias("trav"))
+        .select(*trip, "_first.time", "_first.veh_type", F.col("_first.no").alias("from_seg"), (-F.col("_last.no")).alias("to_seg"), "trav")
+    )
+
+
 def corridor_totals(report: DataFrame) -> DataFrame:
     """End-to-end sums of rounded segment values per direction and class."""
     trav = F.sum("avg_trav")

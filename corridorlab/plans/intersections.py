@@ -6,7 +6,7 @@ holds the study's tables, plus keyword parameters with report defaults.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +22,9 @@ from corridorlab.plans.common import bins, scenario_pair, study, write_report
 DEFAULT_RUNS = ("AVG",)
 DEFAULT_LEVELS = (1, None)
 REPORT_METRICS = ("qlen", "qlenmax", "vehdelay_all", "los")
+SHEET_METRICS = ("qlen", "qlenmax", "vehs_all", "vehdelay_all", "los")
+#: Persons that a vehicle of each class carries.
+PERSONS = {"car": 1.3, "hgv": 1.3, "bus": 26.5}
 
 
 def _md(spark, folder, runs=DEFAULT_RUNS, levels=DEFAULT_LEVELS) -> DataFrame:
@@ -156,7 +159,9 @@ WIDE_KEYS = (
 )
 
 
-def pivot_intersection_report(report: DataFrame, labels: list[tuple[int, str]]) -> DataFrame:
+def pivot_intersection_report(
+    report: DataFrame, labels: list[tuple[int, str]], metrics: Sequence[str] = REPORT_METRICS
+) -> DataFrame:
     """One row per report key, one column per (interval ``hN``, metric).
 
     A single aggregation does the pivot: each cell takes the value of the
@@ -167,20 +172,19 @@ def pivot_intersection_report(report: DataFrame, labels: list[tuple[int, str]])
     for ordinal, label in labels:
         hit = F.col("interval_label") == F.lit(label)
         dup = F.count(F.when(hit, F.lit(1))) > 1
-        for m in REPORT_METRICS:
+        for m in metrics:
             value = F.max(F.when(hit, F.col(m)))
             cell = F.when(
                 dup, F.raise_error(F.lit(f"repeated report key for interval {label}"))
             ).otherwise(value)
             aggs.append(cell.alias(f"h{ordinal}_{m}"))
-    types = {"qlen": "double", "qlenmax": "double", "vehdelay_all": "double", "los": "string"}
     grouped = report.groupBy(*[F.col(k) for k in WIDE_KEYS]).agg(*aggs)
     return grouped.select(
         *WIDE_KEYS,
         *[
-            F.col(f"h{o}_{m}").cast(types[m]).alias(f"h{o}_{m}")
+            F.col(f"h{o}_{m}").cast("string" if m == "los" else "double").alias(f"h{o}_{m}")
             for o, _ in labels
-            for m in REPORT_METRICS
+            for m in metrics
         ],
     )
 
@@ -200,6 +204,54 @@ def intersection_report_wide(
     return write_report(spark, wide, "intersection_report_wide", out, ["scenario"])
 
 
+def intersection_report_sheet(
+    spark: SparkSession,
+    folder: str,
+    runs: Iterable[str] | str = DEFAULT_RUNS,
+    levels=DEFAULT_LEVELS,
+    metrics: Sequence[str] = SHEET_METRICS,
+    out: str | None = None,
+) -> DataFrame:
+    """The presentation form with chosen measures, its rows numbered in reading
+    order: by node and approach, right turns, through movements and left turns
+    before the approach itself, and the intersection last."""
+    if unknown := set(metrics) - set(SHEET_METRICS):
+        raise ValueError(f"unknown intersection measures {sorted(unknown)}")
+    t = study(spark, folder)
+    report = checked_intersection_report(spark, t, runs, levels)
+    wide = pivot_intersection_report(report, [(b.ord, b.label) for b in bins(t, "hourly")], metrics)
+    letter = F.substring(strip_ws(F.col("direction_results")), 3, 1)
+    turn = (
+        F.when(F.col("level") == "approach", 4).when(letter == "R", 1).when(letter == "T", 2).when(letter == "L", 3).otherwise(5)
+    )
+    last = lambda name: F.col(name).asc_nulls_last()
+    order = [last("node_no"), last("main_dir"), turn, *map(last, ("direction_results", "from_link", "to_link"))]
+    row_no = F.row_number().over(Window.partitionBy("scenario", "simrun").orderBy(*order))
+    cells = [c for c in wide.columns if c not in ("scenario", "simrun")]
+    sheet = wide.select("scenario", "simrun", row_no.alias("row_no"), *cells)
+    return write_report(spark, sheet, "intersection_report_sheet", out, ["scenario"])
+
+
+def person_delay_by_approach(
+    spark: SparkSession,
+    folder: str,
+    runs: Iterable[str] | str = DEFAULT_RUNS,
+    levels=DEFAULT_LEVELS,
+    persons: Mapping[str, float] = PERSONS,
+) -> DataFrame:
+    """Person delay of each approach.  Classes that have vehicles but no
+    number of persons are listed in a warning and left out."""
+    t = study(spark, folder)
+    classes = t.read("movement_class_results").select(
+        "scenario", "movementevaluation_simrun", "timeint", "movement", "veh_class", "vehs", "vehdelay"
+    )
+    unknown = F.col("veh_class").isNull() | ~F.col("veh_class").isin(*persons)
+    without = classes.where((F.col("vehs") > 0) & unknown).groupBy("veh_class").agg(F.sum("vehs").alias("vehs"))
+    checks.enforce(without, "vehicle classes without persons per vehicle", "warn")
+    md = ops.directed_movements(t.movements, t.override_lookup, t.direction_lookup, runs, levels)
+    return ops.person_delay(md, classes, persons)
+
+
 def failing_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Movements graded E or F: the deficiency list of each scenario."""
     report = checked_intersection_report(spark, folder)

@@ -7,9 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corridorlab.functions.grades import FEET_PER_METER, round_half_even_2
+from corridorlab.functions.student import student_quantile
 from corridorlab.operators import checks
 from corridorlab.operators import travel_time as tt
 from corridorlab.operators.detections import (
@@ -460,3 +463,81 @@ def travel_time_delta(
         base = first if base is None else base
         alt = last if alt is None else alt
     return compare_travel_time(build_travel_time_report(spark, folder), base, alt)
+
+
+def travel_time_report_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The published wide report turned back into one row per vehicle class."""
+    return tt.unpivot_classes(travel_time_report_wide(spark, folder), list(WIDE_KEYS), list(REPORT_CLASSES))
+
+
+VEHICLE_METRICS = ("avg_trav", "avg_speed", "q95_trav", "avg_veh_delay", "tot_veh", "avg_dist_ft")
+
+
+def vehicle_travel_time_report(
+    spark: SparkSession,
+    folder: str,
+    scheme: str = "hourly",
+    segments: Iterable[int] | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Travel-time report without person metrics, for studies that have no
+    detector data, by the intervals of ``scheme`` and for ``segments`` (all of
+    the lookup by default).  The written report is rounded to 2 places; the
+    returned one is not."""
+    t = study(spark, folder)
+    checks.enforce(checks.repeated_segment_names(t.segment_lookup), "repeated segment names")
+    lookup = t.segment_lookup
+    if segments is not None:
+        lookup = lookup.where(F.col("tt_seg_no").isin([int(s) for s in segments]))
+    rows = tt.on_report_segments(t.traversals, lookup).select(*tt.TRAVERSAL_COLUMNS)
+    rows = bin_time(rows, "time", bins(t, scheme)).where(F.col("timeint").isNotNull())
+    rows = rows.withColumns({"dist_ft": F.col("dist") * F.lit(FEET_PER_METER), "pers": F.lit(None).cast("double")})
+    means = tt.mean_over_runs(tt.run_statistics(rows, class_members(t.class_lookup, "travel_time")))
+    report = label_timeint(means.join(tt.segment_attributes(lookup), F.col("no") == F.col("tt_seg_no")), bins(t, scheme))
+    report = write_report(
+        spark, report.select(*WIDE_KEYS, "veh_cls_res", *VEHICLE_METRICS), "vehicle_travel_time_exact", None, ["scenario"]
+    )
+    rounded = report.withColumns({m: round_half_even_2(F.col(m)) for m in VEHICLE_METRICS})
+    write_report(spark, rounded, "vehicle_travel_time_report", out, ["scenario"])
+    return report
+
+
+def corridor_trip_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips from first to last segment per scenario, hour and vehicle class,
+    pooled over runs."""
+    t = study(spark, folder)
+    trips = bin_time(tt.trips(tt.on_report_segments(t.traversals, t.segment_lookup)), "time", bins(t, "hourly"))
+    keys = ["scenario", "timeint", "veh_cls_res", "from_seg", "to_seg"]
+    counted = (
+        expand_classes(trips.where(F.col("timeint").isNotNull()), class_members(t.class_lookup, "travel_time"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("trips"), F.avg("trav").alias("mean_trav"))
+    )
+    runs = t.traversals.groupBy("scenario").agg(F.size(F.collect_set("run_no")).alias("_runs"))
+    return counted.join(runs, "scenario").select(*keys, "trips", (F.col("trips") / F.col("_runs")).alias("trips_per_run"), "mean_trav")
+
+
+def runs_needed(by_run: DataFrame, confidence: float = 0.95, error: float = 0.1) -> DataFrame:
+    """Runs needed for a mean travel time within ``error`` (relative) at
+    ``confidence``, per scenario, interval and segment, from one ``avg_trav``
+    per run."""
+    stats = by_run.groupBy("scenario", "timeint", "no").agg(
+        F.count("avg_trav").alias("runs"), F.avg("avg_trav").alias("mean_trav"), F.stddev_samp("avg_trav").alias("std_trav")
+    )
+
+    @F.pandas_udf("double")
+    def quantile(freedom: pd.Series) -> pd.Series:
+        return freedom.map({n: student_quantile(confidence, n) for n in freedom.unique() if n > 0}).astype("float64")
+
+    ratio = F.try_divide(quantile(F.col("runs") - 1) * F.col("std_trav"), F.lit(float(error)) * F.col("mean_trav"))
+    stats = stats.withColumn("runs_needed", F.when(F.col("runs") > 1, ratio * ratio))
+    return stats.withColumn("enough", F.col("runs") >= F.col("runs_needed"))
+
+
+def simulation_runs_needed(
+    spark: SparkSession, folder: str, confidence: float = 0.95, error: float = 0.1
+) -> DataFrame:
+    """Whether each segment and interval was simulated often enough."""
+    by_run = travel_time_by_run(spark, folder)
+    rows = by_run.where((F.col("veh_cls_res") == "car_hgv_bus") & F.col("avg_trav").isNotNull())
+    return runs_needed(rows, confidence, error)
