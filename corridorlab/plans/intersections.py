@@ -55,22 +55,24 @@ def node_control_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def intersection_delay(
-    spark: SparkSession, folder: str, runs: Iterable[str] | str = DEFAULT_RUNS
+    spark: SparkSession, folder: str, runs: Iterable[str] | str = DEFAULT_RUNS, levels=DEFAULT_LEVELS
 ) -> DataFrame:
     """Volume-weighted delay and grade per scenario, run, interval and node."""
-    return ops.intersection_delay(_md(spark, folder, runs), _types(spark, folder))
+    return ops.intersection_delay(_md(spark, folder, runs, levels), _types(spark, folder))
 
 
 def approach_delay(
-    spark: SparkSession, folder: str, runs: Iterable[str] | str = DEFAULT_RUNS
+    spark: SparkSession, folder: str, runs: Iterable[str] | str = DEFAULT_RUNS, levels=DEFAULT_LEVELS
 ) -> DataFrame:
     """Volume-weighted delay and grade per approach."""
-    return ops.approach_delay(_md(spark, folder, runs), _types(spark, folder))
+    return ops.approach_delay(_md(spark, folder, runs, levels), _types(spark, folder))
 
 
-def movement_delay_share(spark: SparkSession, folder: str) -> DataFrame:
+def movement_delay_share(
+    spark: SparkSession, folder: str, runs: Iterable[str] | str = DEFAULT_RUNS, levels=DEFAULT_LEVELS
+) -> DataFrame:
     """Each movement's share of its node's and approach's delay total."""
-    return ops.movement_delay_share(_md(spark, folder))
+    return ops.movement_delay_share(_md(spark, folder, runs, levels))
 
 
 def build_intersection_report(
@@ -193,13 +195,14 @@ def intersection_report_wide(
     spark: SparkSession,
     folder: str,
     runs: Iterable[str] | str = DEFAULT_RUNS,
+    levels=DEFAULT_LEVELS,
     out: str | None = None,
 ) -> DataFrame:
     """Presentation form: one row per movement, approach or intersection and
     one column per hourly interval and metric; written by scenario."""
     t = study(spark, folder)
     scheme_bins = bins(t, "hourly")
-    report = checked_intersection_report(spark, t, runs)
+    report = checked_intersection_report(spark, t, runs, levels)
     wide = pivot_intersection_report(report, [(b.ord, b.label) for b in scheme_bins])
     return write_report(spark, wide, "intersection_report_wide", out, ["scenario"])
 
@@ -252,9 +255,11 @@ def person_delay_by_approach(
     return ops.person_delay(md, classes, persons)
 
 
-def failing_movements(spark: SparkSession, folder: str) -> DataFrame:
+def failing_movements(
+    spark: SparkSession, folder: str, runs: Iterable[str] | str = DEFAULT_RUNS, levels=DEFAULT_LEVELS
+) -> DataFrame:
     """Movements graded E or F: the deficiency list of each scenario."""
-    report = checked_intersection_report(spark, folder)
+    report = checked_intersection_report(spark, folder, runs, levels)
     return report.where((F.col("level") == "movement") & F.col("los").isin("E", "F")).select(
         "scenario",
         "simrun",
@@ -286,9 +291,11 @@ def worst_intersections(spark: SparkSession, folder: str, k: int = 5) -> DataFra
     )
 
 
-def los_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def los_distribution(
+    spark: SparkSession, folder: str, runs: Iterable[str] | str = DEFAULT_RUNS, levels=DEFAULT_LEVELS
+) -> DataFrame:
     """Report rows per grade by scenario, run, interval and level."""
-    report = checked_intersection_report(spark, folder)
+    report = checked_intersection_report(spark, folder, runs, levels)
     return report.groupBy("scenario", "simrun", "timeint", "level", "los").agg(
         F.count("*").alias("rows")
     )
@@ -365,14 +372,18 @@ def check_overrides_match(spark: SparkSession, folder: str) -> DataFrame:
     return checks.overrides_unmatched(t.movements, t.override_lookup, DEFAULT_RUNS, DEFAULT_LEVELS)
 
 
-def check_unique_directions(spark: SparkSession, folder: str) -> DataFrame:
+def check_unique_directions(
+    spark: SparkSession, folder: str, runs: Iterable[str] | str = DEFAULT_RUNS, levels=DEFAULT_LEVELS
+) -> DataFrame:
     """Node directions still repeated after disambiguation."""
-    return checks.repeated_directions(_md(spark, folder))
+    return checks.repeated_directions(_md(spark, folder, runs, levels))
 
 
-def check_directions_mapped(spark: SparkSession, folder: str) -> DataFrame:
+def check_directions_mapped(
+    spark: SparkSession, folder: str, runs: Iterable[str] | str = DEFAULT_RUNS, levels=DEFAULT_LEVELS
+) -> DataFrame:
     """Movements whose node and direction have no report direction."""
-    return checks.unmapped_directions(_md(spark, folder))
+    return checks.unmapped_directions(_md(spark, folder, runs, levels))
 
 
 def node_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

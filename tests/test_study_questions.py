@@ -95,3 +95,11 @@ def test_sheet_is_in_reading_order(spark, sf0001):
     for before, after in zip(node, node[1:]):
         if before.main_dir and before.main_dir == after.main_dir:
             assert after.level == "approach" or "RTL".index(before.direction_results[2]) <= "RTL".index(after.direction_results[2])
+
+
+def test_runs_and_link_levels_are_selectable(spark, sf0001):
+    assert {r.simrun for r in corridor.corridor_speed_matrix(spark, sf0001, runs=["1"]).select("simrun").distinct().collect()} == {"1"}
+    shares = intersections.movement_delay_share
+    assert {r.simrun for r in shares(spark, sf0001, runs=["2"]).select("simrun").distinct().collect()} == {"2"}
+    assert shares(spark, sf0001, levels=(1, 2, None)).count() > shares(spark, sf0001).count()
+    assert intersections.failing_movements(spark, sf0001, runs=["1"]).where("simrun <> '1'").count() == 0
