@@ -55,15 +55,14 @@ def frequent_lines(
     """``(host, frequent)``: the hashes of each host's frequent lines.
 
     Copies of a page say nothing about a line, so documents are told apart by
-    their longest line: those that agree in it count once."""
-    keyed = lambda lines: F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), line_key(x).alias("key")))
-    # The null key stands for the page itself and counts the host's pages.
-    per_page = lambda x: F.struct(
-        F.array_max(x)["key"].alias("page"), F.array_append(F.array_distinct(x["key"]), F.lit(None)).alias("keys")
-    )
+    a hash of their whole text: exact copies count once."""
+    keys = F.array_distinct(F.transform(text_lines(F.col("text")), line_key))
+    # A text without lines is no page.
+    page = F.when(F.size("_keys") > 0, F.xxhash64("text"))
     counts = stored(
-        documents.select(F.col(host).alias("_host"), let(keyed(text_lines(F.col("text"))), per_page).alias("_lines"))
-        .select("_host", "_lines.page", F.explode_outer("_lines.keys").alias("_key"))
+        documents.select(F.col(host).alias("_host"), "text", keys.alias("_keys"))
+        # The null key stands for the page itself and counts the host's pages.
+        .select("_host", page.alias("page"), F.explode(F.array_append("_keys", F.lit(None))).alias("_key"))
         .distinct()
         .groupBy("_host", "_key")
         .agg(F.count("page").alias("_n"))

@@ -62,6 +62,16 @@ def test_frequent_lines_go_and_depleted_documents_fail(spark):
     assert all(found[60 + i].kept for i in range(30))
 
 
+def test_a_notice_longer_than_the_content_is_frequent(spark):
+    draw = random.Random(6)
+    notice, footer = sentence(draw, 40), "a short footer"
+    rows = [(i, f"{notice}\n{sentence(draw, 4)}\n{footer}", "a") for i in range(30)]
+    rows += [(50 + i, f"{notice}\n{sentence(draw, 60)}", "a") for i in range(3)]
+    found = {r.doc_id: r for r in line_frequency.judge(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert all(found[i].words_left == 4 and not found[i].kept for i in range(30))
+    assert all(found[50 + i].clean_text == rows[30 + i][1].split("\n")[1] and found[50 + i].kept for i in range(3))
+
+
 def test_licences(spark):
     rows = [
         (1, "Code. Licensed under the Apache License, Version 2.0 today", "h"),
