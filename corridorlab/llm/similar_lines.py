@@ -12,8 +12,10 @@ Similar lines form groups.  The first line of a group stays, where documents
 are ordered by id; the others are removed from their documents.
 
 Defined results: a line without a word is never removed; a null text has no
-lines; a null id counts as the smallest; repeated rows with one id are one
-document, and all copies of it are treated alike; extra columns pass through.
+lines; a null id counts as the smallest; different texts with one id, or
+without one, are documents of their own, ordered by hash; rows equal in id and
+text are one document, and all copies of it are treated alike; extra columns
+pass through.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corridorlab.llm.benchmark_leaks import row_key
 from corridorlab.llm.components import components
 from corridorlab.llm.similar_sets import similar_links
 from corridorlab.llm.storage import BROADCAST_IDS, broadcast_if_small, stored
@@ -46,12 +49,13 @@ def _prefix(size: Column, percent: int) -> Column:
 
 
 def line_groups(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``(doc_id, at, first)`` of every line that repeats another one: its
-    place in the document, and whether it is the first of its group."""
+    """``(row, at, first)`` of every line that repeats another one: the
+    document's ``row_key()``, the line's place there, and whether it is the
+    first of its group."""
     of_line = lambda s: F.struct(F.xxhash64(s).alias("id"), F.size(s).alias("size"), F.slice(s, 1, _prefix(F.size(s), percent)).alias("begin"))
-    texts = documents.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "text")).where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
-    begun = stored(texts.select("doc_id", "at", let(_shingles(F.col("text"), n), of_line).alias("line")).select("doc_id", "at", "line.*"))
-    lines = stored(begun.select("doc_id", "at", "id"))
+    texts = documents.select("doc_id", row_key().alias("row"), F.posexplode(_lines(F.col("text"))).alias("at", "text")).where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
+    begun = stored(texts.select("doc_id", "row", "at", let(_shingles(F.col("text"), n), of_line).alias("line")).select("doc_id", "row", "at", "line.*"))
+    lines = stored(begun.select("doc_id", "row", "at", "id"))
     # Half of an id's bits tell two lines on a list apart.
     begins = begun.select("id", F.explode("begin").alias("element"))
     half = F.shiftright("id", 32).cast("int")
@@ -61,9 +65,9 @@ def line_groups(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     del begun, begins, shared  # frees their files
 
     # The whole sets of the lines left, read again from where each stands first.
-    places = lines.join(alike, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("place"))
-    places = broadcast_if_small(stored(places.select("id", F.col("place.doc_id").alias("_id"), F.col("place.at").alias("_at"))), BROADCAST_IDS // 2)
-    chosen = texts.join(places, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("at") == F.col("_at")))
+    places = lines.join(alike, "id", "left_semi").groupBy("id").agg(F.min(F.struct("row", "at")).alias("place"))
+    places = broadcast_if_small(stored(places.select("id", "place.row", "place.at")), BROADCAST_IDS // 2)
+    chosen = texts.join(places, ["row", "at"])
     sets = chosen.select("id", _shingles(F.col("text"), n).alias("elements")).where(F.xxhash64("elements") == F.col("id"))
     sets = stored(sets.select("id", F.size("elements").alias("size"), "elements"))
     elements = sets.select("id", "size", F.explode("elements").alias("element"))
@@ -84,18 +88,18 @@ def line_groups(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     groups = components(similar_links(compared, lists, percent))
 
     # Equal lines have one id; each group's first place decides.
-    placed = lines.select("doc_id", "at", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
-    firsts = placed.groupBy("group").agg(F.min(F.struct("doc_id", "at")).alias("place"), F.count("*").alias("n")).where("n > 1")
-    first = F.col("doc_id").eqNullSafe(F.col("place.doc_id")) & (F.col("at") == F.col("place.at"))
-    return placed.join(firsts, "group").select("doc_id", "at", first.alias("first"))
+    placed = lines.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
+    firsts = placed.groupBy("group").agg(F.min(F.struct("doc_id", "row", "at")).alias("place"), F.count("*").alias("n")).where("n > 1")
+    first = (F.col("row") == F.col("place.row")) & (F.col("at") == F.col("place.at"))
+    return placed.join(firsts, "group").select("row", "at", first.alias("first"))
 
 
 def remove_repeated_lines(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The documents with ``n_lines``, ``n_removed`` and ``clean_text``, the
     text without the lines that repeat an earlier one."""
     groups = line_groups(documents, n, percent).where("not first")
-    later = groups.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("_later"))
-    rows = documents.join(broadcast_if_small(stored(later)), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    later = groups.groupBy(F.col("row").alias("_row")).agg(F.collect_set("at").alias("_later"))
+    rows = documents.withColumn("_row", row_key()).join(broadcast_if_small(stored(later)), "_row", "left")
     kept = F.filter(_lines(F.col("text")), lambda line, i: ~F.array_contains("_later", i))
     return rows.withColumns(
         {
@@ -103,4 +107,4 @@ def remove_repeated_lines(documents: DataFrame, n: int = SHINGLE, percent: int =
             "n_removed": F.coalesce(F.size("_later"), F.lit(0)).cast("bigint"),
             "clean_text": F.when(F.col("_later").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
         }
-    ).drop("_id", "_later")
+    ).drop("_row", "_later")

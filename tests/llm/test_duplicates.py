@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from corridorlab.llm import copied_passages, repeated_bytes, similar_documents, similar_lines
-from tests.llm.helpers import DOCUMENTS, SPACE_WORD, lower, texts
+from tests.llm.helpers import DOCUMENTS, SPACE_WORD, lower, sentence, texts
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +101,12 @@ def test_odd_tables(spark, operator):
     assert operator(spark.createDataFrame([], DOCUMENTS)).count() == 0
     rows = [(None, "a b c", None), (None, "a b c", None), (1, None, "x"), (1, "a b c", "x"), (1, "a b c", "x")]
     assert operator(spark.createDataFrame(rows, DOCUMENTS)).count() == len(rows)
+
+
+@pytest.mark.parametrize("doc", [None, 7])
+def test_lines_go_from_their_own_document_only(spark, doc):
+    draw = random.Random(8)
+    shared, *own = [sentence(draw, 12) for _ in range(5)]
+    rows = [(doc, f"{shared}\n{own[0]}", "h"), (doc, f"{own[1]}\n{shared}", "h"), (doc, f"{own[2]}\n{own[3]}", "h")]
+    found = similar_lines.remove_repeated_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert sorted(line for r in found for line in r.clean_text.split("\n")) == sorted([shared, *own])
