@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corridorlab.llm import benchmark_leaks, line_frequency, packing, similar_documents, similar_lines
+from corridorlab.llm.storage import BROADCAST_IDS, broadcast_if_small, stored
 from corridorlab.session import work_folder
 
 
@@ -34,16 +35,24 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out lines that repeat an earlier one; drops documents left empty."""
+    """Cuts out lines that repeat an earlier one; drops documents left empty.
+    Adds ``row_id``, which tells rows apart also where ``doc_id`` does not."""
     found = similar_lines.remove_repeated_lines(docs)
-    return _with_clean_text(found.where((F.col("n_removed") == 0) | _has_text()), docs.columns)
+    kept = _with_clean_text(found.where((F.col("n_removed") == 0) | _has_text()), docs.columns)
+    return kept.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document, the one with the smallest id, of similar ones."""
-    groups = similar_documents.group_similar(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of similar ones: that with the smallest id, or without an
+    id if none has one, and the smallest ``row_id`` there.  ``row_id`` must be
+    stored with ``docs``; it is dropped."""
+    groups = similar_documents.group_similar(docs.select(F.col("row_id").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_id"), F.col("component_id").alias("group"))
+    placed = stored(docs.select("row_id", "doc_id").join(groups, "row_id"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id"))["row_id"]
+    firsts = placed.groupBy("group").agg(least.alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = placed.join(broadcast_if_small(stored(firsts)), "group").where("row_id <> first").select("row_id")
+    return docs.join(broadcast_if_small(stored(others), BROADCAST_IDS), "row_id", "left_anti").drop("row_id")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
