@@ -12,7 +12,8 @@ the backslash are escaped, so the turns can be read back exactly.  The loss
 mask covers the assistants' texts.
 
 Defined results: a null text or role is empty; a null score counts 0; a
-message whose parent is null or missing starts a tree; repeated messages (same
+message whose parent is null or missing starts a tree; messages with a null
+tree form one tree, whose name is null; repeated messages (same
 tree and node) count once, the first by role and text; equally scored branches
 rank by leaf; replies that form a cycle raise ``ValueError``.
 """
@@ -85,6 +86,8 @@ def conversations(messages: DataFrame, branches: int | None = None) -> DataFrame
     ``messages``: ``tree``, ``node``, ``parent``, ``role``, ``text`` and
     ``score``.  Branches rank by their mean score; ``branches`` keeps the best
     few of each tree, None all."""
+    # Inside a struct, a null tree equals itself in joins.
+    messages = messages.withColumn("tree", F.struct("tree"))
     first = Window.partitionBy("tree", "node").orderBy("role", "text")
     unique = stored(messages.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n"))
     found = paths(unique)
@@ -110,7 +113,7 @@ def conversations(messages: DataFrame, branches: int | None = None) -> DataFrame
         .groupBy("tree", "leaf", "rank", "score")
         .agg(F.array_sort(F.collect_list(F.struct((-F.col("up")).alias("at"), "turn", span.alias("loss")))).alias("turns"))
         .select(
-            "tree",
+            "tree.tree",
             "leaf",
             "rank",
             "score",

@@ -112,6 +112,14 @@ def test_reply_trees_rank_and_read_back(spark):
         reply_trees.conversations(messages.where("tree = 1").withColumn("parent", 3 - messages["node"]).where("node < 3"))
 
 
+def test_messages_without_a_tree_form_one(spark):
+    # Invented messages.
+    rows = [(None, 1, "user", "q"), (None, 2, "assistant", "a"), (5, 1, "user", "other")]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    found = reply_trees.conversations(reply_trees.linear_tree(turns)).select("tree", "n_turns").collect()
+    assert {tuple(r) for r in found} == {(None, 2), (5, 1)}
+
+
 def test_quality_from_preferences(spark):
     draw = random.Random(4)
     good = [(i, sentence(draw, 40), "h") for i in range(60)]
