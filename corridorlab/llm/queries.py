@@ -16,9 +16,11 @@ from corridorlab.llm import copied_passages as copies
 from corridorlab.llm import repeated_bytes as repeats
 from corridorlab.llm import similar_documents as similar
 from corridorlab.llm import similar_lines as lines
-from corridorlab.llm import licences, line_frequency, packing, preference_quality, reply_trees
+from corridorlab.llm import collocations, licences, line_frequency, packing, page_text, preference_quality, reply_trees, whitening
 from corridorlab.llm.text import ASCII_NON_WORD
 
+_WHITENED = "component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -127,3 +129,35 @@ def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line."""
     found = lines.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_lines", "n_removed", F.sha2("clean_text", 256).alias("kept_sha256"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The best collocations of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    found = page_text.extract(pages, page_text.fit(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first components of every embedding, uncorrelated and of unit
+    variance, one row each."""
+    vectors = whitening.usable(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    fitted = whitening.fit(vectors)
+    if fitted is None:
+        return spark.createDataFrame([], f"vec_id {vectors.schema['vec_id'].dataType.simpleString()}, {_WHITENED}")
+    share = F.array(*[F.lit(float(v / fitted.total_variance) if fitted.total_variance else None) for v in fitted.variances[: whitening.COMPONENTS]])
+    rows = whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.count).cast("bigint").alias("n"),
+        F.col("deviation").cast("bigint").alias("deviation"),
+        "whitened",
+        F.get(share, "at").cast("double").alias("explained"),
+        F.lit(whitening.identity_error(vectors, fitted)).alias("identity_error"),
+    )
