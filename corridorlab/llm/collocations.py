@@ -117,15 +117,14 @@ class Transducer:
         return cls(values("labels"), numbers[0], label.astype(np.int64), numbers[1], numbers[2])
 
 
-def _word_ids(text: bytes, ids: dict[bytes, int]) -> Iterator[np.ndarray]:
-    """Numbers of the words of ``text``, with 1 where a phrase must end."""
+def _words(text: bytes) -> Iterator[list[bytes]]:
+    """The words of ``text``, with a line break where a phrase must end, and
+    empty ones."""
     text, at = text.translate(_PLAIN), 0
     while at < len(text):
         stop = text.find(b"\n", at + _CHUNK)
         stop = len(text) if stop < 0 else stop
-        words = text[at:stop].replace(b"\n", b" \n ").split(b" ")
-        found = np.fromiter(map(ids.__getitem__, words), np.int32, len(words))
-        yield found[found > 0]
+        yield text[at:stop].replace(b"\n", b" \n ").split(b" ")
         at = stop
 
 
@@ -147,7 +146,9 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Transducer]:
         bounds = np.searchsorted(lang.indices.to_numpy(), np.arange(len(lang.dictionary) + 1))
         for name, begin, end in zip(lang.dictionary.to_pylist(), bounds, bounds[1:]):
             texts = table.column("text").slice(begin, end - begin).to_pylist()
-            for found in _word_ids(b"\n".join(texts), ids):
+            for part in _words(b"\n".join(texts)):
+                found = np.fromiter(map(ids.__getitem__, part), np.int32, len(part))
+                found = found[found > 0]
                 words += [found, np.ones(1, np.int32)]
                 langs.append((ids[_LANGUAGE + name.encode()], len(found) + 1))
                 size += len(found)

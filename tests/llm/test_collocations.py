@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from corridorlab.llm import collocations
 from tests.llm.helpers import lower, sentence
 
@@ -56,7 +58,22 @@ def test_collocations_equal_a_plain_count(spark):
     assert plain(invented(), 5, 40)
 
 
-def test_ranges_and_blocks_do_not_change_the_result(spark, monkeypatch):
+def test_blocks_do_not_change_the_counts(monkeypatch):
+    rows = [("en" if lang is None else lang, text) for lang, text in invented() if text]
+    batch = pa.record_batch([pa.array(column) for column in zip(*rows)], names=["lang", "text"])
+    monkeypatch.setattr(collocations, "_CHUNK", 40)
+
+    def counted(size):
+        monkeypatch.setattr(collocations, "_BLOCK_WORDS", size)
+        blocks = [block.to_bytes() for block in collocations._blocks([batch])]
+        total = collocations._union(pa.table({"states": blocks}), 2)
+        return len(blocks), sorted(map(str, total.to_pylist()))
+
+    (one, whole), (many, cut) = counted(10**6), counted(100)
+    assert (one, whole) == (1, cut) and many > 50
+
+
+def test_ranges_do_not_change_the_result(spark, monkeypatch):
     rows = [row for row in invented() if row[1]]
     table = spark.createDataFrame([(*row, 1, 2) for row in rows], SCHEMA)
     whole = sorted(map(str, collocations.phrase_counts(table, 2).collect()))
