@@ -38,8 +38,8 @@ BEST = 2000
 NO_LANGUAGE = "und"
 
 #: Most words, and most different ones, of a block.
-_BLOCK_WORDS = 3_000_000
-_BLOCK_LABELS = 1_500_000
+_BLOCK_WORDS = 1_000_000
+_BLOCK_LABELS = 700_000
 #: Bytes that are split into words at a time.
 _CHUNK = 1 << 20
 #: Characters of text for each range of prefixes.
@@ -73,7 +73,7 @@ class Transducer:
 
     def paths(self) -> np.ndarray:
         """What every state has read: one row each, -1 beyond its depth."""
-        out = np.full((len(self.depth), LONGEST + 1), -1, np.int64)
+        out = np.full((len(self.depth), LONGEST + 1), -1, np.int32)
         at = np.arange(len(self.depth))
         for depth in range(LONGEST + 1):
             last = np.maximum.accumulate(np.where(self.depth == depth, at, -1))
@@ -164,12 +164,12 @@ def _transducer(ids: dict[bytes, int], words: list[np.ndarray], langs: list[tupl
     whatever each has beyond the one before."""
     labels = pa.array(list(ids), pa.binary())
     order = pc.sort_indices(labels).to_numpy().astype(np.int64)
-    rank = np.empty(len(order), np.int64)
+    rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(len(order))
     rank[1] = 0  # the end of a phrase, with the rank of the empty word
-    read = np.concatenate([rank[np.concatenate(words)], np.zeros(LONGEST, np.int64)])
+    read = np.concatenate([rank[np.concatenate(words)], np.zeros(LONGEST, np.int32)])
     size = len(read) - LONGEST
-    path = np.zeros((size, LONGEST + 1), np.int64)
+    path = np.zeros((size, LONGEST + 1), np.int32)
     path[:, 0] = np.repeat(rank[[lang for lang, _ in langs]], [n for _, n in langs])
     path[:, 1] = read[:size]
     for depth in range(2, LONGEST + 1):
@@ -177,11 +177,11 @@ def _transducer(ids: dict[bytes, int], words: list[np.ndarray], langs: list[tupl
     path = path[path[:, 1] > 0]
     bits = len(order).bit_length()
     together = 63 // bits  # labels that fit in one number
-    keys = [sum(path[:, at] << bits * (begin + together - 1 - at) for at in range(begin, min(begin + together, LONGEST + 1))) for begin in range(0, LONGEST + 1, together)]
+    keys = [sum(path[:, at].astype(np.int64) << bits * (begin + together - 1 - at) for at in range(begin, min(begin + together, LONGEST + 1))) for begin in range(0, LONGEST + 1, together)]
     path = path[np.lexsort(keys[::-1])]
     new = np.ones(path.shape, bool)
     new[1:] = np.logical_or.accumulate(path[1:] != path[:-1], axis=1)
-    weight = np.zeros(path.shape, np.int64)
+    weight = np.zeros(path.shape, np.int32)
     for depth in range(LONGEST + 1):
         begins = np.flatnonzero(new[:, depth])
         weight[begins, depth] = np.diff(begins, append=len(path))
@@ -242,7 +242,7 @@ def _union(table: pa.Table, min_count: int) -> pa.Table:
     place, first, keys = labels.indices.to_numpy(), 0, []
     for part in parts:
         number = np.append(place[first : first + len(part.labels)], -1).astype(np.int64) + 1
-        path = number[part.paths()]
+        path = number[part.paths()]  # 0 beyond the end
         keys.append(np.column_stack([(path[:, 0] << 32) | path[:, 1], (path[:, 2] << 32) | path[:, 3], path[:, 4], part.weight]))
         first += len(part.labels)
     columns = np.concatenate(keys).T

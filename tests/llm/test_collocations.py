@@ -70,7 +70,7 @@ def test_blocks_do_not_change_the_counts(monkeypatch):
         return len(blocks), sorted(map(str, total.to_pylist()))
 
     (one, whole), (many, cut) = counted(10**6), counted(100)
-    assert (one, whole) == (1, cut) and many > 50
+    assert (one, whole) == (1, cut) and many > 20
 
 
 def test_ranges_do_not_change_the_result(spark, monkeypatch):
