@@ -43,7 +43,7 @@ _BLOCK_LABELS = 700_000
 #: Bytes that are split into words at a time.
 _CHUNK = 1 << 20
 #: Characters of text for each range of prefixes.
-_RANGE_CHARS = 12_000_000
+_RANGE_CHARS = 4_000_000
 #: States looked at for each range when ranges are chosen.
 _PROBES = 64
 
