@@ -4,10 +4,11 @@ Every block of texts becomes a *count transducer*: a weighted acyclic automaton
 that reads a language and up to ``longest`` words and answers how often they
 follow each other.  It is built from the block's sorted word sequences, where
 each one adds only the states beyond those it shares with the one before.  The
-states of all blocks are cut into ranges of neighbouring prefixes, and one task
-for each range adds up the weights.  A phrase has one state per block, so a word
-pair that a third of all texts hold weighs no more than any other, and the
-sequences that go on from it are spread over ranges of their own.
+states are cut into ranges of neighbouring prefixes, and the union of a range adds
+up their weights.  A union takes the states of a limited number of blocks; larger
+corpora go through more rounds, each with finer ranges.  A phrase has one state per
+block, so a word pair that a third of all texts hold weighs no more than any other,
+and the sequences that go on from it are spread over ranges of their own.
 
 Phrases seen often enough are then looked up part by part: a join composes each
 part with the counts.
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,12 +39,17 @@ BEST = 2000
 NO_LANGUAGE = "und"
 
 #: Most words, and most different ones, of a block.
-_BLOCK_WORDS = 1_000_000
-_BLOCK_LABELS = 700_000
+_BLOCK_WORDS = 500_000
+_BLOCK_LABELS = 400_000
 #: Bytes that are split into words at a time.
 _CHUNK = 1 << 20
+#: Texts that are read at a time.
+_ROWS = 500
 #: Characters of text for each range of prefixes.
 _RANGE_CHARS = 4_000_000
+#: Most ranges that a transducer is cut into at a time, and about as many are
+#: united.
+_FAN = 256
 #: States looked at for each range when ranges are chosen.
 _PROBES = 64
 
@@ -53,7 +59,9 @@ _BREAKS = b".,;:!?\x0b\x0c\r\n"
 _PLAIN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(_BREAKS)
 )
-_STATES = "range int, states binary"
+#: The first sequence of every range but the first.
+Bounds = list[tuple[bytes, ...]]
+_STATES = "range bigint, states binary"
 _COUNTS = "lang string, words array<string>, n bigint"
 
 
@@ -98,7 +106,7 @@ class Transducer:
                 "labels": pa.array([self.labels], pa.list_(pa.binary())),
                 "head": pa.array([self.head.astype(np.int32)], pa.list_(pa.int32())),
                 "depth": pa.array([self.depth.astype(np.uint8)], pa.list_(pa.uint8())),
-                "weight": pa.array([self.weight.astype(np.uint32)], pa.list_(pa.uint32())),
+                "weight": pa.array([self.weight], pa.list_(pa.int64())),
                 # Bytes of equal place side by side compress better.
                 "label": pa.array([self.label.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary()),
             }
@@ -140,12 +148,13 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Transducer]:
     ids, words, langs, size = _numbered(), [], [], 0
     for batch in batches:
         # Texts of one language stand together, so few pieces are cut.
-        table = pa.table({"lang": batch.column("lang"), "text": batch.column("text").cast(pa.large_binary())}).sort_by("lang")
-        lang = table.column("lang").combine_chunks().dictionary_encode()
-        lang = lang.chunk(0) if isinstance(lang, pa.ChunkedArray) else lang
-        bounds = np.searchsorted(lang.indices.to_numpy(), np.arange(len(lang.dictionary) + 1))
-        for name, begin, end in zip(lang.dictionary.to_pylist(), bounds, bounds[1:]):
-            texts = table.column("text").slice(begin, end - begin).to_pylist()
+        lang = batch.column("lang").dictionary_encode()
+        order = pc.sort_indices(lang.indices)
+        bounds = np.searchsorted(lang.indices.take(order).to_numpy(), np.arange(len(lang.dictionary) + 1))
+        places = [(at, i, min(i + _ROWS, end)) for at, end in enumerate(bounds[1:]) for i in range(bounds[at], end, _ROWS)]
+        for at, begin, end in places:
+            name = lang.dictionary[at].as_py()
+            texts = batch.column("text").take(order[begin:end]).cast(pa.large_binary()).to_pylist()
             for part in _words(b"\n".join(texts)):
                 found = np.fromiter(map(ids.__getitem__, part), np.int32, len(part))
                 found = found[found > 0]
@@ -159,6 +168,19 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Transducer]:
         yield _transducer(ids, words, langs)
 
 
+def _sorted(path: np.ndarray, largest: int) -> np.ndarray:
+    """The order of sequences of labels up to ``largest``."""
+    bits, width = largest.bit_length(), path.shape[1]
+    together = 63 // bits  # labels that fit in one number
+    keys = []
+    for begin in range(0, width, together):
+        key = np.zeros(len(path), np.int64)
+        for at in range(begin, min(begin + together, width)):
+            key = (key << bits) | path[:, at]
+        keys.append(key)
+    return np.lexsort(keys[::-1])
+
+
 def _transducer(ids: dict[bytes, int], words: list[np.ndarray], langs: list[tuple[int, int]]) -> Transducer:
     """The transducer of a block: its word sequences sorted, then a state for
     whatever each has beyond the one before."""
@@ -175,10 +197,7 @@ def _transducer(ids: dict[bytes, int], words: list[np.ndarray], langs: list[tupl
     for depth in range(2, LONGEST + 1):
         path[:, depth] = np.where(path[:, depth - 1] > 0, read[depth - 1 : size + depth - 1], 0)
     path = path[path[:, 1] > 0]
-    bits = len(order).bit_length()
-    together = 63 // bits  # labels that fit in one number
-    keys = [sum(path[:, at].astype(np.int64) << bits * (begin + together - 1 - at) for at in range(begin, min(begin + together, LONGEST + 1))) for begin in range(0, LONGEST + 1, together)]
-    path = path[np.lexsort(keys[::-1])]
+    path = path[_sorted(path, len(order))]
     new = np.ones(path.shape, bool)
     new[1:] = np.logical_or.accumulate(path[1:] != path[:-1], axis=1)
     weight = np.zeros(path.shape, np.int32)
@@ -209,10 +228,9 @@ def _probe(batches: Iterable[pa.RecordBatch], step: int) -> Iterator[pa.RecordBa
         yield pa.record_batch([pa.array(found, pa.list_(pa.binary()))], names=["sequence"])
 
 
-def _ranges(texts: DataFrame) -> list[tuple[bytes, ...]]:
+def _ranges(texts: DataFrame, chars: int) -> Bounds:
     """Sequences that part all states into ranges of about equal size.  They
     decide which task adds up what, not the result."""
-    chars = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     wanted = chars // _RANGE_CHARS
     if not wanted:
         return []
@@ -223,42 +241,58 @@ def _ranges(texts: DataFrame) -> list[tuple[bytes, ...]]:
     return sorted({found[len(found) * i // wanted] for i in range(1, wanted)}) if found else []
 
 
-def _shards(batches: Iterable[pa.RecordBatch], bounds: list[tuple[bytes, ...]]) -> Iterator[pa.RecordBatch]:
-    """The states of every block, a row for each range."""
-    for states in _blocks(batches):
-        reader, size = _Reader(states), len(states.depth)
-        cuts = [0, *(bisect_left(range(size), bound, key=reader.sequence) for bound in bounds), size]
-        for at, (begin, end) in enumerate(zip(cuts, cuts[1:])):
-            if begin < end:
-                part = states.part(begin, end, reader.paths[begin])
-                yield pa.record_batch([pa.array([at], pa.int32()), pa.array([part.to_bytes()], pa.binary())], names=["range", "states"])
+def _cut(states: Transducer, bounds: Bounds, first: int, last: int, step: int) -> Iterator[pa.RecordBatch]:
+    """The parts of a transducer in the ranges ``first``, ``first + step``... up
+    to ``last``, named by their number."""
+    reader, size = _Reader(states), len(states.depth)
+    names = range(first, last, step)
+    cuts = [0, *(bisect_left(range(size), bounds[name - 1], key=reader.sequence) for name in names[1:]), size]
+    for name, begin, end in zip(names, cuts, cuts[1:]):
+        if begin < end:
+            part = states.part(begin, end, reader.paths[begin])
+            yield pa.record_batch([pa.array([name]), pa.array([part.to_bytes()], pa.binary())], names=["range", "states"])
 
 
-def _union(table: pa.Table, min_count: int) -> pa.Table:
-    """The sequences of a range with their weights added up: languages, and
-    phrases of ``min_count`` occurrences or more."""
+def _union(table: pa.Table) -> Transducer:
+    """One transducer with the weights of all added up."""
     parts = [Transducer.from_bytes(row.as_py()) for row in table.column("states")]
     labels = pa.concat_arrays([part.labels for part in parts]).dictionary_encode()
-    place, first, keys = labels.indices.to_numpy(), 0, []
+    order = pc.sort_indices(labels.dictionary)
+    rank = np.empty(len(order) + 1, np.int32)
+    rank[order.to_numpy()] = np.arange(1, len(order) + 1)
+    rank[-1] = 0  # beyond the end of a sequence
+    place, first, paths = labels.indices.to_numpy(), 0, []
     for part in parts:
-        number = np.append(place[first : first + len(part.labels)], -1).astype(np.int64) + 1
-        path = number[part.paths()]  # 0 beyond the end
-        keys.append(np.column_stack([(path[:, 0] << 32) | path[:, 1], (path[:, 2] << 32) | path[:, 3], path[:, 4], part.weight]))
+        paths.append(rank[np.append(place[first : first + len(part.labels)], -1)][part.paths()])
         first += len(part.labels)
-    columns = np.concatenate(keys).T
-    names = ["a", "b", "c", "n"]
-    total = pa.table([pa.array(np.ascontiguousarray(column)) for column in columns], names=names)
-    total = total.group_by(names[:3], use_threads=False).aggregate([("n", "sum")])
-    a, b, c, n = (total.column(name).to_numpy() for name in ("a", "b", "c", "n_sum"))
-    words = np.column_stack([a & 0xFFFFFFFF, b >> 32, b & 0xFFFFFFFF, c])
-    kept = (n >= min_count) | (words[:, 0] == 0)
-    words, n, lang = words[kept], n[kept], (a >> 32)[kept] - 1
-    text = labels.dictionary.cast(pa.string())
-    lengths = (words > 0).sum(axis=1)
-    read = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), text.take(pa.array(words[words > 0] - 1)))
-    return pa.table(
-        [pc.utf8_slice_codeunits(text.take(pa.array(lang)), len(_LANGUAGE)), read, pa.array(n)], names=["lang", "words", "n"]
-    )
+    path, weight = np.concatenate(paths), np.concatenate([part.weight for part in parts])
+    del paths, parts
+    order_of = _sorted(path, len(order))
+    path, weight = path[order_of], weight[order_of]
+    begins = np.flatnonzero(np.append(True, (path[1:] != path[:-1]).any(axis=1)))
+    path, weight = path[begins], np.add.reduceat(weight, begins)
+    depth = (path > 0).sum(axis=1) - 1
+    return Transducer(labels.dictionary.take(order), depth, path[np.arange(len(path)), depth] - 1, weight, path[0] - 1)
+
+
+def _in_finer_ranges(bounds: Bounds, wide: int, step: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Unites transducers of a range ``wide`` and cuts it into those of ``step``."""
+
+    def unite(key: tuple, table: pa.Table) -> pa.Table:
+        first = key[0].as_py()
+        return pa.Table.from_batches(_cut(_union(table), bounds, first, min(first + wide, len(bounds) + 1), step))
+
+    return unite
+
+
+def _counted(states: Transducer, min_count: int) -> pa.Table:
+    """The languages, and the phrases of ``min_count`` occurrences or more."""
+    kept = (states.weight >= min_count) | (states.depth == 0)
+    path, depth, text = states.paths()[kept], states.depth[kept], states.labels.cast(pa.string())
+    ends = pa.array(np.append(0, np.cumsum(depth)).astype(np.int32))
+    words = pa.ListArray.from_arrays(ends, text.take(pa.array(path[:, 1:][path[:, 1:] >= 0])))
+    lang = pc.utf8_slice_codeunits(text.take(pa.array(path[:, 0])), len(_LANGUAGE))
+    return pa.table([lang, words, pa.array(states.weight[kept])], names=["lang", "words", "n"])
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -270,9 +304,19 @@ def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
     occurs, for those with ``min_count`` occurrences or more.  The empty phrase
     has the number of all words of its language."""
     texts = _texts(documents)
-    bounds = _ranges(texts)
-    shards = texts.mapInArrow(lambda batches: _shards(batches, bounds), _STATES)
-    return shards.groupBy("range").applyInArrow(lambda table: _union(table, min_count), _COUNTS)
+    chars = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    bounds = _ranges(texts, chars)
+    count, step = len(bounds) + 1, 1
+    while step * _FAN < count:
+        step *= _FAN
+    shards = texts.mapInArrow(lambda batches: (row for block in _blocks(batches) for row in _cut(block, bounds, 0, count, step)), _STATES)
+    sent = chars // (_BLOCK_WORDS * 4)  # about as many as there are blocks
+    while step > 1:
+        wide, step = step, step // _FAN
+        sent = sent // _FAN + 1
+        some = F.pmod(F.xxhash64("states"), F.lit(sent))
+        shards = shards.groupBy("range", some.alias("some")).applyInArrow(_in_finer_ranges(bounds, wide, step), _STATES)
+    return shards.groupBy("range").applyInArrow(lambda table: _counted(_union(table), min_count), _COUNTS)
 
 
 def _phrase(words: Column) -> Column:

@@ -66,7 +66,7 @@ def test_blocks_do_not_change_the_counts(monkeypatch):
     def counted(size):
         monkeypatch.setattr(collocations, "_BLOCK_WORDS", size)
         blocks = [block.to_bytes() for block in collocations._blocks([batch])]
-        total = collocations._union(pa.table({"states": blocks}), 2)
+        total = collocations._counted(collocations._union(pa.table({"states": blocks})), 2)
         return len(blocks), sorted(map(str, total.to_pylist()))
 
     (one, whole), (many, cut) = counted(10**6), counted(100)
@@ -78,7 +78,8 @@ def test_ranges_do_not_change_the_result(spark, monkeypatch):
     table = spark.createDataFrame([(*row, 1, 2) for row in rows], SCHEMA)
     whole = sorted(map(str, collocations.phrase_counts(table, 2).collect()))
     monkeypatch.setattr(collocations, "_RANGE_CHARS", 500)
-    assert len(collocations._ranges(collocations._texts(table))) > 20
+    monkeypatch.setattr(collocations, "_FAN", 4)  # three rounds
+    assert len(collocations._ranges(collocations._texts(table), 40_000)) > 20
     assert sorted(map(str, collocations.phrase_counts(table.repartition(7), 2).collect())) == whole
 
 
