@@ -1,26 +1,26 @@
 """Report dimensions: time intervals, vehicle classes, run selection.
 
-Interval and class lookups are analyst-maintained tables of a few dozen
-rows.  Interval bounds are read once per plan (behind a size check) and
-compiled into a ``CASE`` expression, so binning a passage is a handful of
-comparisons inside whole-stage code generation instead of a non-equi join
-against the fact table.  Classes stay a DataFrame: the class join is an
-equi-join on ``veh_type`` that Spark broadcasts after checking its size.
+Times find their interval by a range join on cells: intervals are cut at the
+borders of cells of equal width, and a time looks only at the pieces in its own
+cell.  That makes it an equi-join, as for classes, and Spark broadcasts the small
+side after checking its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from heapq import heappop, heappush
+from math import floor
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corridorlab.functions.text import numbered_run, strip_ws
 
-# Interval lookups define report periods; anything larger is a mistake.
-MAX_INTERVAL_BINS = 10_000
 NUMBERED_RUNS = "numbered"
+_LABELS = ("timeint", "interval_label", "interval_ord")
 
 
 @dataclass(frozen=True)
@@ -35,29 +35,38 @@ class IntervalBin:
 
 
 def interval_bins(intervals: DataFrame, scheme: str) -> list[IntervalBin]:
-    """The bins of one scheme in ``ord`` order (size-checked)."""
-    rows = (
-        intervals.where(F.col("scheme") == scheme)
-        .select("timeint", "lo", "hi", "label", "ord")
-        .orderBy("ord", "lo")
-        .limit(MAX_INTERVAL_BINS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_INTERVAL_BINS:
-        raise ValueError(f"interval scheme {scheme!r} has more than {MAX_INTERVAL_BINS} bins")
-    return [
-        IntervalBin(r["timeint"], float(r["lo"]), float(r["hi"]), r["label"], int(r["ord"]))
-        for r in rows
+    """The bins of one scheme in ``ord`` order."""
+    rows = intervals.where(F.col("scheme") == scheme).select("timeint", "lo", "hi", "label", "ord").orderBy("ord", "lo").collect()
+    return [IntervalBin(r["timeint"], float(r["lo"]), float(r["hi"]), r["label"], int(r["ord"])) for r in rows]
+
+
+def _disjoint(bins: Sequence[IntervalBin]) -> Iterator[tuple[float, float, IntervalBin]]:
+    """``(lo, hi, bin)`` pieces that do not overlap: where bins do, the first of
+    them has the piece."""
+    begins: dict[float, list[int]] = {}
+    for at, b in enumerate(bins):
+        begins.setdefault(b.lo, []).append(at)
+    borders = sorted({x for b in bins for x in (b.lo, b.hi)})
+    open_bins: list[int] = []
+    for lo, hi in zip(borders, borders[1:]):
+        for at in begins.get(lo, ()):
+            heappush(open_bins, at)
+        while open_bins and bins[open_bins[0]].hi <= lo:
+            heappop(open_bins)
+        if open_bins:
+            yield lo, hi, bins[open_bins[0]]
+
+
+def _cells(bins: Sequence[IntervalBin], width: float) -> pa.Table:
+    """A row for every cell of ``width`` that a piece of a bin reaches into."""
+    rows = [
+        (cell, lo, hi, b.timeint, b.label, b.ord)
+        for lo, hi, b in _disjoint(bins)
+        for cell in range(floor(lo / width), floor(hi / width) + 1)
     ]
-
-
-def _bin_case(t: Column, bins: Sequence[IntervalBin], field: str) -> Column:
-    out = None
-    for b in bins:
-        cond = (t >= F.lit(b.lo)) & (t < F.lit(b.hi))
-        value = F.lit(getattr(b, field))
-        out = F.when(cond, value) if out is None else out.when(cond, value)
-    return out if out is not None else F.lit(None)
+    kinds = [pa.int64(), pa.float64(), pa.float64(), pa.string(), pa.string(), pa.int32()]
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["_cell", "_lo", "_hi", *_LABELS])
 
 
 def bin_time(df: DataFrame, time_col: str, bins: Sequence[IntervalBin]) -> DataFrame:
@@ -67,31 +76,22 @@ def bin_time(df: DataFrame, time_col: str, bins: Sequence[IntervalBin]) -> DataF
     have different widths; the first matching bin in ``ord`` order wins.
     """
     t = F.col(time_col).cast("double")
-    return df.withColumns(
-        {
-            "timeint": _bin_case(t, bins, "timeint").cast("string"),
-            "interval_label": _bin_case(t, bins, "label").cast("string"),
-            "interval_ord": _bin_case(t, bins, "ord").cast("int"),
-        }
-    )
+    # Bins of this width on average reach into three cells each at most.
+    width = sum(b.hi - b.lo for b in bins) / len(bins) if bins else 1.0
+    cells = df.sparkSession.createDataFrame(_cells(bins, width if width > 0 else 1.0))
+    inside = (F.floor(t / F.lit(width)) == F.col("_cell")) & (t >= F.col("_lo")) & (t < F.col("_hi"))
+    return df.drop(*_LABELS).join(cells, inside, "left").drop("_cell", "_lo", "_hi")
 
 
 def label_timeint(df: DataFrame, bins: Sequence[IntervalBin], timeint_col: str = "timeint") -> DataFrame:
     """Add ``interval_label`` and ``interval_ord`` of an exported ``"lo-hi"``
     interval string (trimmed); an unlisted interval gives nulls."""
-    key = strip_ws(F.col(timeint_col))
-    label = None
-    ordinal = None
-    for b in bins:
-        cond = key == F.lit(b.timeint)
-        label = F.when(cond, F.lit(b.label)) if label is None else label.when(cond, F.lit(b.label))
-        ordinal = F.when(cond, F.lit(b.ord)) if ordinal is None else ordinal.when(cond, F.lit(b.ord))
-    return df.withColumns(
-        {
-            "interval_label": (label if label is not None else F.lit(None)).cast("string"),
-            "interval_ord": (ordinal if ordinal is not None else F.lit(None)).cast("int"),
-        }
-    )
+    firsts = {b.timeint: b for b in reversed(bins)}
+    columns = [list(firsts), [b.label for b in firsts.values()], [b.ord for b in firsts.values()]]
+    kinds = [pa.string(), pa.string(), pa.int32()]
+    names = ["_timeint", *_LABELS[1:]]
+    labels = df.sparkSession.createDataFrame(pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=names))
+    return df.drop(*_LABELS[1:]).join(labels, strip_ws(F.col(timeint_col)) == F.col("_timeint"), "left").drop("_timeint")
 
 
 def class_members(classes: DataFrame, purpose: str) -> DataFrame:

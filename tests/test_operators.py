@@ -143,6 +143,19 @@ def test_interval_binning_edges(spark):
     assert got == [None, 1, 2, 4, None, None]
 
 
+def test_many_and_overlapping_intervals(spark):
+    seconds = [IntervalBin(f"{i}-{i + 1}", i, i + 1, str(i), i) for i in range(20_000)]
+    df = spark.createDataFrame([(t,) for t in (0.0, 0.5, 12_345.25, 19_999.9, 20_000.0, -1.0)], "time double")
+    binned = bin_time(df, "time", seconds)
+    assert [r["interval_ord"] for r in binned.collect()] == [0, 0, 12_345, 19_999, None, None]
+    assert "BroadcastHashJoin" in binned._jdf.queryExecution().toString()
+    overlapping = [IntervalBin("10-20", 10, 20, "b", 1), IntervalBin("0-100", 0, 100, "a", 2), IntervalBin("15-30", 15, 30, "c", 3),
+                   IntervalBin("90-120", 90, 120, "d", 4), IntervalBin("5-5", 5, 5, "never", 0)]
+    times = (9.9, 10.0, 19.0, 20.0, 99.0, 100.0, 119.0, 120.0, 5.0)
+    got = bin_time(spark.createDataFrame([(t,) for t in times], "time double"), "time", overlapping).collect()
+    assert [r["interval_label"] for r in got] == ["a", "b", "b", "a", "a", "d", "d", None, "a"]
+
+
 def test_first_bus_detection(spark):
     det = spark.createDataFrame(
         [("s", 1, 3000, -1.0, 7, 300, 5.0), ("s", 1, 3000, 0.0, 7, 300, 6.0), ("s", 1, 3001, 900.0, 7, 300, 20.0),
