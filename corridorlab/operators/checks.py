@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corridorlab.functions.text import strip_ws
+from corridorlab.operators.detections import BUS_TYPE_MIN
 from corridorlab.operators.intersections import parse_movements, filter_movements
+from corridorlab.operators.travel_time import persons_of_buses
 
 log = logging.getLogger("corridorlab.checks")
 
@@ -158,15 +160,19 @@ def unmapped_segments(traversals: DataFrame, segment_lookup: DataFrame) -> DataF
     )
 
 
-def occupancy_missing(occupied: DataFrame, segment_lookup: DataFrame) -> DataFrame:
-    """Vehicles on lookup segments whose passages have no person count."""
-    seg = segment_lookup.select(F.col("tt_seg_no").cast("int").alias("_seg")).distinct()
-    return (
-        occupied.join(seg, F.col("no") == F.col("_seg"), "left_semi")
-        .where(F.col("pers").isNull())
+def occupancy_missing(
+    passages: DataFrame, first_bus_detections: DataFrame, bus_type_min: int = BUS_TYPE_MIN
+) -> DataFrame:
+    """Vehicles whose passages have no person count: buses without a valid
+    detection and vehicles without a type.  Passages are counted per vehicle
+    before they meet the detections."""
+    vtype = F.col("veh_type")
+    vehicles = (
+        passages.where((vtype >= bus_type_min) | vtype.isNull())
         .groupBy("scenario", "run_no", "veh", "veh_type")
         .agg(F.count("*").alias("rows"))
     )
+    return persons_of_buses(vehicles, first_bus_detections, bus_type_min).where(F.col("pers").isNull()).drop("pers")
 
 
 def off_grid_pieces(profile: DataFrame, eval_len: int = 1000) -> DataFrame:

@@ -7,28 +7,15 @@ a large group over reducers by value and combines partially on the map side
 -- and the percentile then runs over distinct values with their counts, so
 a group's final merge sees at most its number of distinct values (for travel
 times or headways at 0.1 s, a few tens of thousands), whatever its row count.
-Means and deviations are recombined from the per-value counts.
+Means are recombined from the per-value counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def value_counts(
-    df: DataFrame, keys: Sequence[str], value: str, sums: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Rows counted per (keys, value) as ``_rows``, plus per-value sums and
-    non-null counts of ``sums`` (``_s_<name>``, ``_n_<name>``)."""
-    aggs = [F.count("*").alias("_rows")]
-    for name, expr in (sums or {}).items():
-        aggs += [F.sum(expr).alias(f"_s_{name}"), F.count(expr).alias(f"_n_{name}")]
-    return df.groupBy(*keys, value).agg(*aggs)
-
-
 def count_of(value: str) -> Column:
     """Number of non-null values."""
     return F.sum(F.when(F.col(value).isNotNull(), F.col("_rows")))
@@ -42,20 +29,3 @@ def mean_of(value: str) -> Column:
 def percentile_of(value: str, q: float) -> Column:
     """Exact percentile, linear interpolation at q*(n-1) of sorted values."""
     return F.percentile(F.col(value), q, F.col("_rows"))
-
-
-def stddev_of(value: str) -> Column:
-    """Sample standard deviation from per-value counts; null below 2 values.
-
-    Deviations are taken from the mean, value by value: a difference of two
-    large sums would leave noise where all values are equal."""
-    counted = F.collect_list(F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("v"), F.col("_rows").alias("n"))))
-    total = lambda values, term: F.aggregate(values, F.lit(0.0), lambda s, x: s + term(x))
-
-    def squares(values: Column, n: Column) -> Column:
-        least = F.array_min(values)["v"]
-        shift = total(values, lambda x: (x["v"] - least) * x["n"]) / n
-        return total(values, lambda x: F.pow(x["v"] - least - shift, F.lit(2.0)) * x["n"])
-
-    n = count_of(value)
-    return F.when(n >= 2, F.sqrt(squares(counted, n) / (n - 1)))

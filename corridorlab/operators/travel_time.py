@@ -2,14 +2,12 @@
 statistics and their average over runs.
 
 ``traversal_records`` is the largest table (one row per vehicle and segment
-passage).  Plans keep it on the narrow path: the segment filter and interval
-binning run inside the scan's code-generated stage, the class expansion is a
-broadcast equi-join, and only bus passages -- a small fraction of rows --
-take part in the shuffle join with detector data.  Per-run statistics are a
-single aggregation; the exact 95th percentile keeps one counter per distinct
-travel time per group, so a segment holding a large share of rows costs
-memory in proportion to its distinct values, not its rows, and is counted
-per value first so its rows stay spread across reducers.
+passage).  Passages are first summed up per travel time, which spreads a segment
+holding a large share of rows over reducers.  Cars and trucks all carry the same
+number of persons and need nothing else; buses are summed up per vehicle too, and
+these sums are joined with detector data.  Only then are the sums expanded to the
+overlapping classes, and one aggregation gives means, totals and the exact 95th
+percentile, which keeps a counter per distinct travel time, not per row.
 """
 
 from __future__ import annotations
@@ -22,8 +20,7 @@ from pyspark.sql import functions as F
 from corridorlab.functions.grades import FEET_PER_METER, round_half_even_2, space_mean_speed
 from corridorlab.operators.detections import BUS_TYPE_MIN
 from corridorlab.operators.dimensions import expand_classes
-from corridorlab.operators.joins import null_safe_join
-from corridorlab.operators.stats import percentile_of
+from corridorlab.operators.stats import mean_of, percentile_of
 
 TRAVERSAL_COLUMNS = ("scenario", "run_no", "time", "no", "veh", "veh_type", "trav", "delay", "dist")
 RUN_KEYS = ("scenario", "run_no", "timeint", "no", "veh_cls_res")
@@ -47,12 +44,22 @@ def on_report_segments(traversals: DataFrame, segment_lookup: DataFrame) -> Data
     return traversals.join(seg, F.col("no") == F.col("_seg"), "left_semi")
 
 
+def persons_of_buses(rows: DataFrame, first_bus_detections: DataFrame, bus_type_min: int = BUS_TYPE_MIN) -> DataFrame:
+    """Add ``pers``, the count of each bus's first valid detection in the same
+    scenario and run; null where there is none."""
+    counts = first_bus_detections.select(
+        F.col("scenario").alias("_s"), F.col("run_no").alias("_r"), F.col("veh_no").alias("_v"), "pers"
+    )
+    same = (F.col("scenario") == F.col("_s")) & (F.col("run_no") == F.col("_r")) & (F.col("veh") == F.col("_v"))
+    return rows.join(counts, same & (F.col("veh_type") >= bus_type_min), "left").drop("_s", "_r", "_v")
+
+
 def attach_occupancy(
-    traversals: DataFrame, first_bus_detections: DataFrame, occupancy: float | None
+    traversals: DataFrame, first_bus_detections: DataFrame, occupancy: float | None, bus_type_min: int = BUS_TYPE_MIN
 ) -> DataFrame:
     """Add ``dist_ft`` and persons on board ``pers``.
 
-    Cars and trucks (type below 300) carry the constant ``occupancy``; a bus
+    Cars and trucks (types below ``bus_type_min``) carry the constant ``occupancy``; a bus
     carries the count of its first valid detection in the same scenario and
     run, else null; a missing type gives null.  The two kinds are handled on
     separate branches so only bus passages are shuffled for the join.
@@ -61,81 +68,59 @@ def attach_occupancy(
         raise ValueError("an occupancy for cars and trucks is required")
     base = traversals.withColumn("dist_ft", F.col("dist") * F.lit(FEET_PER_METER))
     vtype = F.col("veh_type")
-    others = base.where(~(vtype >= BUS_TYPE_MIN) | vtype.isNull()).withColumn(
-        "pers", F.when(vtype < BUS_TYPE_MIN, F.lit(float(occupancy))).cast("double")
-    )
-    counts = first_bus_detections.select(
-        F.col("scenario").alias("_s"),
-        F.col("run_no").alias("_r"),
-        F.col("veh_no").alias("_v"),
-        F.col("pers").alias("pers"),
+    others = base.where(~(vtype >= bus_type_min) | vtype.isNull()).withColumn(
+        "pers", F.when(vtype < bus_type_min, F.lit(float(occupancy))).cast("double")
     )
-    buses = (
-        base.where(vtype >= BUS_TYPE_MIN)
-        .join(
-            counts,
-            (F.col("scenario") == F.col("_s"))
-            & (F.col("run_no") == F.col("_r"))
-            & (F.col("veh") == F.col("_v")),
-            "left",
-        )
-        .drop("_s", "_r", "_v")
-    )
-    return others.unionByName(buses)
+    return others.unionByName(persons_of_buses(base.where(vtype >= bus_type_min), first_bus_detections, bus_type_min))
 
 
 TYPE_KEYS = ("scenario", "run_no", "timeint", "no", "veh_type")
 
 
-def run_statistics(passages: DataFrame, members: DataFrame) -> DataFrame:
-    """Per (scenario, run, interval, segment, class) statistics of passages
-    (not yet expanded to classes); every statistic skips nulls and
-    ``tot_veh`` counts rows, repeats included.
-
-    Classes overlap (a car is in several), so passages are first reduced per
-    vehicle type -- sums and counts, combined on the map side -- and only
-    those per-type rows are expanded to classes and summed again.  The 95th
-    percentile takes a narrow path: rows counted per (type group, travel
-    time), expanded, summed per (class group, travel time), then merged over
-    distinct travel times (see ``operators.stats``)."""
-    pd = F.col("pers") * F.col("delay")
-    per_type = passages.groupBy(*TYPE_KEYS).agg(
+def passage_sums(passages: DataFrame, *more: str) -> DataFrame:
+    """Passages summed up per vehicle type, travel time and ``more``."""
+    feet = F.col("dist") * F.lit(FEET_PER_METER)
+    return passages.groupBy(*TYPE_KEYS, "trav", *more).agg(
         F.count("*").alias("_rows"),
-        F.sum("trav").alias("_s_trav"),
-        F.count("trav").alias("_n_trav"),
         F.sum("delay").alias("_s_delay"),
         F.count("delay").alias("_n_delay"),
-        F.sum("dist_ft").alias("_s_dist"),
-        F.count("dist_ft").alias("_n_dist"),
-        F.sum("pers").alias("_s_pers"),
-        F.sum(pd).alias("_s_pd"),
+        F.sum(feet).alias("_s_dist"),
+        F.count(feet).alias("_n_dist"),
     )
-    tot_pers = F.sum("_s_pers")
-    tot_pers_delay = F.sum("_s_pd")
-    sums = expand_classes(per_type, members).groupBy(*RUN_KEYS).agg(
-        F.try_divide(F.sum("_s_trav"), F.sum("_n_trav")).alias("avg_trav"),
-        F.try_divide(F.sum("_s_delay"), F.sum("_n_delay")).alias("avg_veh_delay"),
-        F.try_divide(F.sum("_s_dist"), F.sum("_n_dist")).alias("avg_dist_ft"),
-        F.sum("_rows").alias("tot_veh"),
-        tot_pers.alias("tot_pers"),
-        tot_pers_delay.alias("tot_pers_delay"),
-        F.try_divide(tot_pers_delay, tot_pers).alias("avg_pers_delay"),
-    )
-    q95 = (
-        class_value_counts(passages, members, TYPE_KEYS, "trav")
+
+
+def occupied_sums(
+    passages: DataFrame, first_bus_detections: DataFrame, occupancy: float | None, bus_type_min: int = BUS_TYPE_MIN
+) -> DataFrame:
+    """``passage_sums`` with the persons on board of each passage, ``pers``."""
+    if occupancy is None:
+        raise ValueError("an occupancy for cars and trucks is required")
+    vtype = F.col("veh_type")
+    cars = passage_sums(passages.where(vtype < bus_type_min)).withColumn("pers", F.lit(float(occupancy)))
+    buses = persons_of_buses(passage_sums(passages.where(vtype >= bus_type_min), "veh"), first_bus_detections, bus_type_min)
+    return cars.unionByName(buses.drop("veh"))
+
+
+def run_statistics(sums: DataFrame, members: DataFrame) -> DataFrame:
+    """Per (scenario, run, interval, segment, class) statistics from
+    ``passage_sums`` with ``pers``; every statistic skips nulls and ``tot_veh``
+    counts rows, repeats included.  Classes overlap (a car is in several), so
+    the sums, not the passages, are expanded to them."""
+    tot_pers = F.sum(F.col("pers") * F.col("_rows"))
+    tot_pers_delay = F.sum(F.col("pers") * F.col("_s_delay"))
+    return (
+        expand_classes(sums, members)
         .groupBy(*RUN_KEYS)
-        .agg(percentile_of("trav", 0.95).alias("q95_trav"))
-    )
-    return null_safe_join(sums, q95, list(RUN_KEYS), "left").select(
-        *RUN_KEYS,
-        "avg_trav",
-        "q95_trav",
-        "avg_veh_delay",
-        "avg_dist_ft",
-        "tot_veh",
-        "tot_pers",
-        "tot_pers_delay",
-        "avg_pers_delay",
+        .agg(
+            mean_of("trav").alias("avg_trav"),
+            percentile_of("trav", 0.95).alias("q95_trav"),
+            F.try_divide(F.sum("_s_delay"), F.sum("_n_delay")).alias("avg_veh_delay"),
+            F.try_divide(F.sum("_s_dist"), F.sum("_n_dist")).alias("avg_dist_ft"),
+            F.sum("_rows").alias("tot_veh"),
+            tot_pers.alias("tot_pers"),
+            tot_pers_delay.alias("tot_pers_delay"),
+            F.try_divide(tot_pers_delay, tot_pers).alias("avg_pers_delay"),
+        )
     )
 
 
@@ -169,9 +154,14 @@ def mean_over_runs(by_run: DataFrame) -> DataFrame:
     return means.withColumn("avg_speed", space_mean_speed(F.col("avg_dist_ft"), F.col("avg_trav")))
 
 
+def rounded(report: DataFrame) -> DataFrame:
+    """The report with every metric rounded to 2 places, ties to even."""
+    return report.withColumns({m: round_half_even_2(F.col(m)) for m in METRICS if m in report.columns})
+
+
 def average_runs(by_run: DataFrame) -> DataFrame:
-    """``mean_over_runs`` with every metric rounded to 2 places, ties to even."""
-    return mean_over_runs(by_run).select(*REPORT_KEYS, *[round_half_even_2(F.col(m)).alias(m) for m in METRICS])
+    """``mean_over_runs``, rounded."""
+    return rounded(mean_over_runs(by_run)).select(*REPORT_KEYS, *METRICS)
 
 
 def segment_attributes(segment_lookup: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ matrices per class and direction, reliability, and data-quality profiles.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridorlab.functions.grades import FEET_PER_METER, round_half_even_2
 from corridorlab.functions.student import student_quantile
 from corridorlab.operators import checks
 from corridorlab.operators import travel_time as tt
@@ -38,6 +38,26 @@ REPORT_CLASSES = ("car_hgv_bus", "car_hgv", "bus")
 REPORT_SCHEME = "quarter_hour"
 
 
+@dataclass(frozen=True)
+class StudySettings:
+    """What the travel-time reports take from the study, not from its tables:
+    persons in a car or truck, the detectors at stops and the smallest bus type,
+    from which persons in buses are counted, the interval scheme, and the
+    segments reported (all of the lookup by default).  With
+    ``strict_occupancy``, a vehicle without a person count stops every job that
+    reports person delay."""
+
+    occupancy: float | None = tt.DEFAULT_OCCUPANCY
+    detectors: Sequence[int] = DEFAULT_STOP_DETECTORS
+    bus_type_min: int = BUS_TYPE_MIN
+    scheme: str = REPORT_SCHEME
+    segments: Sequence[int] | None = None
+    strict_occupancy: bool = False
+
+
+DEFAULTS = StudySettings()
+
+
 def traversal_intervals(spark: SparkSession, folder: str, scheme: str = REPORT_SCHEME) -> DataFrame:
     """Every passage with its labeled interval (null outside all intervals)."""
     t = study(spark, folder)
@@ -51,117 +71,117 @@ def bus_first_detections(
     return first_detections(valid_bus_detections(study(spark, folder).detections, detectors))
 
 
-def _occupied(t: StudyTables, traversals: DataFrame, occupancy: float | None) -> DataFrame:
-    return tt.attach_occupancy(traversals, first_detections(valid_bus_detections(t.detections)), occupancy)
+def _first_detections(t: StudyTables, settings: StudySettings) -> DataFrame:
+    return first_detections(valid_bus_detections(t.detections, settings.detectors, settings.bus_type_min))
 
 
-def traversal_occupancy(
-    spark: SparkSession, folder: str, occupancy: float | None = tt.DEFAULT_OCCUPANCY
-) -> DataFrame:
+def _segments(t: StudyTables, segments: Sequence[int] | None) -> DataFrame:
+    """Lookup rows of the segments reported."""
+    return t.segment_lookup if segments is None else t.segment_lookup.where(F.col("tt_seg_no").isin([int(s) for s in segments]))
+
+
+def traversal_occupancy(spark: SparkSession, folder: str, settings: StudySettings = DEFAULTS) -> DataFrame:
     """Every passage with its distance in feet and persons on board."""
     t = study(spark, folder)
-    return _occupied(t, t.traversals.select(*tt.TRAVERSAL_COLUMNS), occupancy)
+    passages = t.traversals.select(*tt.TRAVERSAL_COLUMNS)
+    return tt.attach_occupancy(passages, _first_detections(t, settings), settings.occupancy, settings.bus_type_min)
 
 
-def check_occupancy_complete(spark: SparkSession, folder: str) -> DataFrame:
+def check_occupancy_complete(spark: SparkSession, folder: str, settings: StudySettings = DEFAULTS) -> DataFrame:
     """Vehicles on report segments whose passages have no person count."""
     t = study(spark, folder)
-    return checks.occupancy_missing(_occupied(t, _may_lack_occupancy(t), tt.DEFAULT_OCCUPANCY), t.segment_lookup)
+    passages = tt.on_report_segments(t.traversals, _segments(t, settings.segments))
+    return checks.occupancy_missing(passages, _first_detections(t, settings), settings.bus_type_min)
 
 
-def _may_lack_occupancy(t: StudyTables) -> DataFrame:
-    """Passages on report segments that can lack a person count: buses and
-    passages of unknown type (cars and trucks always carry the constant)."""
-    rows = tt.on_report_segments(t.traversals, t.segment_lookup)
-    vtype = F.col("veh_type")
-    return rows.where((vtype >= BUS_TYPE_MIN) | vtype.isNull())
+def _check(t: StudyTables, settings: StudySettings, occupancy_check: str = "off") -> None:
+    """Stop on repeated segment names and, if the study is strict, on vehicles
+    without a person count; ``occupancy_check`` says what else to do then."""
+    rules = [(checks.repeated_segment_names(t.segment_lookup), "repeated segment names", "error")]
+    occupancy_check = "error" if settings.strict_occupancy else occupancy_check
+    if occupancy_check != "off":
+        rules.append((check_occupancy_complete(t.spark, t, settings), "vehicles without person count", occupancy_check))
+    checks.enforce_all(rules)
 
 
-def travel_time_by_run(
-    spark: SparkSession, folder: str, occupancy: float | None = tt.DEFAULT_OCCUPANCY
-) -> DataFrame:
+def travel_time_by_run(spark: SparkSession, folder: str, settings: StudySettings = DEFAULTS) -> DataFrame:
     """Per run, interval, segment and class: travel time, its 95th
     percentile, delay, distance, vehicle count and person delay."""
     t = study(spark, folder)
-    return _by_run(t, occupancy)
+    if settings.strict_occupancy:
+        _check(t, settings)
+    return _by_run(t, settings)
 
 
-def _by_run(t: StudyTables, occupancy: float | None) -> DataFrame:
-    members = class_members(t.class_lookup, "travel_time")
-    return tt.run_statistics(_report_passages(t, occupancy), members).select(
-        "scenario",
-        "run_no",
-        "timeint",
-        "no",
-        "veh_cls_res",
-        "avg_trav",
-        "q95_trav",
-        "avg_veh_delay",
-        "avg_dist_ft",
-        "tot_veh",
-        "tot_pers",
-        "tot_pers_delay",
-        "avg_pers_delay",
-    )
+def _report_passages(t: StudyTables, scheme: str, segments: Sequence[int] | None = None) -> DataFrame:
+    """Passages on report segments inside a report interval."""
+    rows = tt.on_report_segments(t.traversals, _segments(t, segments)).select(*tt.TRAVERSAL_COLUMNS)
+    return bin_time(rows, "time", bins(t, scheme)).where(F.col("timeint").isNotNull())
 
 
-def _report_passages(t: StudyTables, occupancy: float | None) -> DataFrame:
-    """Passages on report segments inside a report interval, with persons on
-    board.  Filters and binning come first, so occupancy is joined only to
-    passages reported; classes are attached after per-type reduction."""
-    rows = tt.on_report_segments(t.traversals, t.segment_lookup)
-    rows = bin_time(rows.select(*tt.TRAVERSAL_COLUMNS), "time", bins(t, REPORT_SCHEME))
-    return _occupied(t, rows.where(F.col("timeint").isNotNull()), occupancy)
+def _by_run(t: StudyTables, settings: StudySettings) -> DataFrame:
+    passages = _report_passages(t, settings.scheme, settings.segments)
+    sums = tt.occupied_sums(passages, _first_detections(t, settings), settings.occupancy, settings.bus_type_min)
+    return tt.run_statistics(sums, class_members(t.class_lookup, "travel_time"))
 
 
-def build_travel_time_report(
-    spark: SparkSession, folder: str, occupancy: float | None = tt.DEFAULT_OCCUPANCY
-) -> DataFrame:
-    """The long cross-run report as a lazy DataFrame (nothing written)."""
-    t = study(spark, folder)
-    return _report(t, occupancy)
+def _vehicles_by_run(t: StudyTables, scheme: str, segments: Sequence[int] | None = None) -> DataFrame:
+    """``_by_run`` without persons, which needs no detector data."""
+    sums = tt.passage_sums(_report_passages(t, scheme, segments)).withColumn("pers", F.lit(None).cast("double"))
+    return tt.run_statistics(sums, class_members(t.class_lookup, "travel_time"))
 
 
-def _report(t: StudyTables, occupancy: float | None) -> DataFrame:
-    means = tt.average_runs(_by_run(t, occupancy))
-    segs = tt.segment_attributes(t.segment_lookup)
-    joined = means.join(segs, F.col("no") == F.col("tt_seg_no"), "inner")
-    labelled = label_timeint(joined, bins(t, REPORT_SCHEME))
-    return labelled.select(
-        "scenario",
-        "timeint",
-        "interval_label",
-        "interval_ord",
-        "direction",
-        "sort_order",
-        "tt_seg_no",
-        "tt_seg_name",
-        "veh_cls_res",
-        *tt.METRICS,
-    )
+def _named(t: StudyTables, means: DataFrame, scheme: str, metrics: Sequence[str]) -> DataFrame:
+    """Means over runs with the attributes of their segment and interval."""
+    joined = means.join(tt.segment_attributes(t.segment_lookup), F.col("no") == F.col("tt_seg_no"))
+    return label_timeint(joined, bins(t, scheme)).select(*WIDE_KEYS, "veh_cls_res", *metrics)
+
+
+def exact_travel_time_report(t: StudyTables, settings: StudySettings, metrics: Sequence[str] = tt.METRICS) -> DataFrame:
+    """The long cross-run report, not rounded."""
+    return _named(t, tt.mean_over_runs(_by_run(t, settings)), settings.scheme, metrics)
+
+
+def _report(t: StudyTables, settings: StudySettings, metrics: Sequence[str] = tt.METRICS) -> DataFrame:
+    return tt.rounded(exact_travel_time_report(t, settings, metrics))
+
+
+def build_travel_time_report(spark: SparkSession, folder: str, settings: StudySettings = DEFAULTS) -> DataFrame:
+    """The long cross-run report, checked but not written."""
+    t = study(spark, folder)
+    _check(t, settings)
+    return _report(t, settings)
 
 
 def travel_time_report(
     spark: SparkSession,
     folder: str,
-    occupancy: float | None = tt.DEFAULT_OCCUPANCY,
+    settings: StudySettings = DEFAULTS,
     occupancy_check: str = "warn",
+    metrics: Sequence[str] = tt.METRICS,
     out: str | None = None,
 ) -> DataFrame:
     """Check the segment lookup and occupancy, then write and return the
-    long report (partitioned by scenario)."""
+    long report with the chosen ``metrics`` (partitioned by scenario)."""
+    if unknown := set(metrics) - set(tt.METRICS):
+        raise ValueError(f"unknown travel-time metrics {sorted(unknown)}")
     t = study(spark, folder)
+    _check(t, settings, occupancy_check)
+    return write_report(spark, _report(t, settings, metrics), "travel_time_report", out, ["scenario"])
+
+
+def record_report(t: StudyTables, settings: StudySettings, out: str | None = None) -> DataFrame:
+    """The travel-time report with exact metrics, for records that come
+    straight from a delivery.  Writes it rounded, and beside it the vehicles
+    that have no person count."""
+    missing = write_report(t.spark, check_occupancy_complete(t.spark, t, settings), "vehicles_without_persons", None)
     rules = [(checks.repeated_segment_names(t.segment_lookup), "repeated segment names", "error")]
-    if occupancy_check != "off":
-        rules.append(
-            (
-                checks.occupancy_missing(_occupied(t, _may_lack_occupancy(t), occupancy), t.segment_lookup),
-                "passages without person count",
-                occupancy_check,
-            )
-        )
+    rules.append((missing, "vehicles without person count", "error" if settings.strict_occupancy else "warn"))
     checks.enforce_all(rules)
-    return write_report(spark, _report(t, occupancy), "travel_time_report", out, ["scenario"])
+    report = write_report(t.spark, exact_travel_time_report(t, settings), "travel_time_exact", None)
+    # Not in a folder for each scenario, as one may have an empty name.
+    write_report(t.spark, tt.rounded(report), "travel_time_report", out)
+    return report
 
 
 WIDE_KEYS = (
@@ -180,10 +200,11 @@ def travel_time_report_wide(
     spark: SparkSession,
     folder: str,
     classes: Iterable[str] = REPORT_CLASSES,
+    settings: StudySettings = DEFAULTS,
     out: str | None = None,
 ) -> DataFrame:
     """One row per interval and segment, one column per class and metric."""
-    report = build_travel_time_report(spark, folder)
+    report = build_travel_time_report(spark, folder, settings)
     wide = report.groupBy(*WIDE_KEYS).agg(*tt.class_cells(list(classes)))
     return write_report(spark, wide, "travel_time_report_wide", out, ["scenario"])
 
@@ -192,7 +213,7 @@ def segment_time_matrix(
     spark: SparkSession,
     folder: str,
     metric: str = "avg_trav",
-    segments: Iterable[int] | None = None,
+    settings: StudySettings = DEFAULTS,
     out: str | None = None,
 ) -> DataFrame:
     """Segment x interval matrix of one metric per class and direction,
@@ -200,10 +221,8 @@ def segment_time_matrix(
     t = study(spark, folder)
     if metric not in tt.METRICS:
         raise ValueError(f"unknown travel-time metric {metric!r}")
-    report = _report(t, tt.DEFAULT_OCCUPANCY)
-    if segments is not None:
-        report = report.where(F.col("tt_seg_no").isin([int(s) for s in segments]))
-    scheme_bins = bins(t, REPORT_SCHEME)
+    report = build_travel_time_report(spark, t, settings)
+    scheme_bins = bins(t, settings.scheme)
     cells = [
         F.max(F.when(F.col("interval_ord") == F.lit(b.ord), F.col(metric))).cast("double").alias(f"q{b.ord:02d}")
         for b in scheme_bins
@@ -236,7 +255,7 @@ def travel_time_grid(spark: SparkSession, folder: str) -> DataFrame:
         .select("*", F.inline(cells(segments)))
         .select("*", F.inline(cells(classes)))
     )
-    report = _report(t, tt.DEFAULT_OCCUPANCY).select(
+    report = build_travel_time_report(spark, t).select(
         "scenario", "timeint", "tt_seg_no", "veh_cls_res", *tt.METRICS
     )
     return grid.join(report, ["scenario", "timeint", "tt_seg_no", "veh_cls_res"], "left").select(
@@ -271,16 +290,6 @@ def _pooled_passages(t: StudyTables, extra: tuple[str, ...] = ()) -> DataFrame:
     return bin_time(rows, "time", bins(t, REPORT_SCHEME)).where(F.col("timeint").isNotNull())
 
 
-def _pooled_rows(t: StudyTables, extra: tuple[str, ...] = ()) -> DataFrame:
-    rows = tt.on_report_segments(t.traversals, t.segment_lookup).select(
-        "scenario", "time", "no", "veh_type", "trav", *extra
-    )
-    rows = bin_time(rows, "time", bins(t, REPORT_SCHEME)).where(
-        F.col("timeint").isNotNull()
-    )
-    return expand_classes(rows, class_members(t.class_lookup, "travel_time"))
-
-
 def travel_time_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled mean, exact 95th percentile and buffer index of travel time
     (counted per travel time first; see ``operators.stats``)."""
@@ -477,7 +486,7 @@ def vehicle_travel_time_report(
     spark: SparkSession,
     folder: str,
     scheme: str = "hourly",
-    segments: Iterable[int] | None = None,
+    segments: Sequence[int] | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Travel-time report without person metrics, for studies that have no
@@ -485,19 +494,10 @@ def vehicle_travel_time_report(
     the lookup by default).  The written report is rounded to 2 places; the
     returned one is not."""
     t = study(spark, folder)
-    checks.enforce(checks.repeated_segment_names(t.segment_lookup), "repeated segment names")
-    lookup = t.segment_lookup
-    if segments is not None:
-        lookup = lookup.where(F.col("tt_seg_no").isin([int(s) for s in segments]))
-    rows = tt.on_report_segments(t.traversals, lookup).select(*tt.TRAVERSAL_COLUMNS)
-    rows = bin_time(rows, "time", bins(t, scheme)).where(F.col("timeint").isNotNull())
-    rows = rows.withColumns({"dist_ft": F.col("dist") * F.lit(FEET_PER_METER), "pers": F.lit(None).cast("double")})
-    means = tt.mean_over_runs(tt.run_statistics(rows, class_members(t.class_lookup, "travel_time")))
-    report = label_timeint(means.join(tt.segment_attributes(lookup), F.col("no") == F.col("tt_seg_no")), bins(t, scheme))
-    report = write_report(
-        spark, report.select(*WIDE_KEYS, "veh_cls_res", *VEHICLE_METRICS), "vehicle_travel_time_exact", None, ["scenario"]
-    )
-    rounded = report.withColumns({m: round_half_even_2(F.col(m)) for m in VEHICLE_METRICS})
+    _check(t, DEFAULTS)
+    report = _named(t, tt.mean_over_runs(_vehicles_by_run(t, scheme, segments)), scheme, VEHICLE_METRICS)
+    report = write_report(spark, report, "vehicle_travel_time_exact", None, ["scenario"])
+    rounded = tt.rounded(report)
     write_report(spark, rounded, "vehicle_travel_time_report", out, ["scenario"])
     return report
 
@@ -517,20 +517,18 @@ def corridor_trip_table(spark: SparkSession, folder: str) -> DataFrame:
     return counted.join(runs, "scenario").select(*keys, "trips", (F.col("trips") / F.col("_runs")).alias("trips_per_run"), "mean_trav")
 
 
-def runs_needed(by_run: DataFrame, confidence: float = 0.95, error: float = 0.1) -> DataFrame:
+def runs_needed(by_run: DataFrame, most_runs: int, confidence: float = 0.95, error: float = 0.1) -> DataFrame:
     """Runs needed for a mean travel time within ``error`` (relative) at
     ``confidence``, per scenario, interval and segment, from one ``avg_trav``
-    per run."""
+    for each of at most ``most_runs`` runs."""
     stats = by_run.groupBy("scenario", "timeint", "no").agg(
         F.count("avg_trav").alias("runs"), F.avg("avg_trav").alias("mean_trav"), F.stddev_samp("avg_trav").alias("std_trav")
     )
-
-    @F.pandas_udf("double")
-    def quantile(freedom: pd.Series) -> pd.Series:
-        return freedom.map({n: student_quantile(confidence, n) for n in freedom.unique() if n > 0}).astype("float64")
-
-    ratio = F.try_divide(quantile(F.col("runs") - 1) * F.col("std_trav"), F.lit(float(error)) * F.col("mean_trav"))
-    stats = stats.withColumn("runs_needed", F.when(F.col("runs") > 1, ratio * ratio))
+    counts = list(range(2, most_runs + 1))
+    quantiles = pa.table({"_runs": pa.array(counts, pa.int64()), "_t": pa.array([student_quantile(confidence, n - 1) for n in counts], pa.float64())})
+    stats = stats.join(by_run.sparkSession.createDataFrame(quantiles), F.col("runs") == F.col("_runs"), "left")
+    ratio = F.try_divide(F.col("_t") * F.col("std_trav"), F.lit(float(error)) * F.col("mean_trav"))
+    stats = stats.withColumn("runs_needed", ratio * ratio).drop("_runs", "_t")
     return stats.withColumn("enough", F.col("runs") >= F.col("runs_needed"))
 
 
@@ -538,6 +536,7 @@ def simulation_runs_needed(
     spark: SparkSession, folder: str, confidence: float = 0.95, error: float = 0.1
 ) -> DataFrame:
     """Whether each segment and interval was simulated often enough."""
-    by_run = travel_time_by_run(spark, folder)
-    rows = by_run.where((F.col("veh_cls_res") == "car_hgv_bus") & F.col("avg_trav").isNotNull())
-    return runs_needed(rows, confidence, error)
+    t = study(spark, folder)
+    rows = _vehicles_by_run(t, REPORT_SCHEME).where((F.col("veh_cls_res") == "car_hgv_bus") & F.col("avg_trav").isNotNull())
+    most_runs = t.traversals.agg(F.count_distinct("run_no")).first()[0]
+    return runs_needed(rows, most_runs, confidence, error)

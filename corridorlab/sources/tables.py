@@ -7,6 +7,7 @@ them lazily so every plan starts from a plain scan that Catalyst can prune
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,12 @@ class StudyTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
+    def with_records(self, traversals: DataFrame, detections: DataFrame) -> StudyTables:
+        """The same tables with other passages and detections."""
+        tables = copy(self)
+        tables.traversals, tables.detections = traversals, detections
+        return tables
+
     @cached_property
     def traversals(self) -> DataFrame:
         return self.read("traversal_records")

@@ -1,16 +1,19 @@
 """Continuous ingestion of record files (``.rsr``, ``.mer``) as they arrive.
 
-A landing folder receives export lines as Parquet files; each delivery of an
-export file (its lines sharing ``file_name`` and ``arrived_at``) lands whole
-in one landing file.  A Structured Streaming query picks up new landing files
-and hands each micro-batch to ``ingest_batch``, which
-
-1. keeps, per export file, the latest delivery in the batch, and drops it if
-   a delivery at least as new was stored by an earlier batch;
-2. parses the kept deliveries (header discovery, typing, quarantine);
-3. writes the parsed lines under ``rows/batch_id=N`` and the deliveries it
-   took under ``deliveries/batch_id=N``, overwriting only batch ``N``'s
-   partitions.
+A landing folder receives export lines as Parquet files.  A delivery of an export
+file (its lines sharing ``file_name`` and ``arrived_at``) may land in several of
+them, in any order.  A Structured Streaming query picks up new landing files and
+hands each micro-batch to ``ingest_batch``, which
+
+1. keeps, per export file, the latest delivery in the batch, and drops it if an
+   earlier batch stored a newer one;
+2. looks for the headers of these deliveries.  Data lines can look like a header,
+   so one counts only when every line before it has arrived too; until then a
+   delivery's lines wait under ``waiting/batch_id=N``;
+3. parses the lines whose header is known, those that waited included (typing,
+   quarantine), and writes them under ``rows/batch_id=N``, with new headers under
+   ``headers/batch_id=N`` and the deliveries it took under
+   ``deliveries/batch_id=N``, overwriting only batch ``N``'s partitions.
 
 Because a batch only ever replaces its own partitions and reads state from
 earlier batches only, re-running a batch after a failure gives the same
@@ -43,6 +46,13 @@ EXPORT_LINE_SCHEMA = StructType(
 )
 
 
+_HEADER_SCHEMA = (
+    "file_name string, arrived_at timestamp_ntz, kind string, header_line_no bigint, raw_names array<string>, names array<string>"
+)
+_DELIVERY_SCHEMA = "file_name string, arrived_at timestamp_ntz"
+_DELIVERY = ["file_name", "arrived_at"]
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -50,42 +60,70 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _new_deliveries(lines: DataFrame, stored_path: str, batch_id: int) -> DataFrame:
+def _stored(spark: SparkSession, path: str, schema: str | StructType, upto: int | None = None) -> DataFrame:
+    """What batches before ``upto`` stored, or all; empty before the first."""
+    rows = _read_or_none(spark, path)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return (rows if upto is None else rows.where(F.col("batch_id") < upto)).drop("batch_id")
+
+
+def _new_deliveries(lines: DataFrame, path: str, batch_id: int) -> DataFrame:
     """``(file_name, arrived_at)`` of each file's newest delivery in the batch,
-    unless an earlier batch already stored one at least as new.  Only batches
-    before ``batch_id`` count, so re-running a batch sees the same state."""
+    unless an earlier batch stored a newer one.  Only batches before
+    ``batch_id`` count, so re-running a batch sees the same state."""
     latest = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-    stored = _read_or_none(lines.sparkSession, stored_path)
-    if stored is None:
-        return latest
-    before = (
-        stored.where(F.col("batch_id") < batch_id)
-        .groupBy(F.col("file_name").alias("_sf"))
-        .agg(F.max("arrived_at").alias("_sa"))
-    )
+    stored = _stored(lines.sparkSession, path, _DELIVERY_SCHEMA, batch_id)
+    before = stored.groupBy(F.col("file_name").alias("_sf")).agg(F.max("arrived_at").alias("_sa"))
     return (
         latest.join(before, F.col("file_name") == F.col("_sf"), "left")
-        .where(F.col("_sa").isNull() | (F.col("arrived_at") > F.col("_sa")))
-        .select("file_name", "arrived_at")
+        .where(F.col("_sa").isNull() | (F.col("arrived_at") >= F.col("_sa")))
+        .select(*_DELIVERY)
+    )
+
+
+def _ready_lines(lines: DataFrame, batch_id: int, target: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of a batch that can be parsed now, cleaned, and their headers.
+    Stores the batch's new headers, waiting lines and deliveries."""
+    spark, schema = lines.sparkSession, EXPORT_LINE_SCHEMA
+    state = f"{target}/{kind}"
+    lines = lines.select(*schema.fieldNames()).where(file_kind(F.col("file_name")) == kind)
+    latest = _new_deliveries(lines, f"{state}/deliveries", batch_id)
+    taken = lines.join(latest, _DELIVERY, "left_semi")
+    known = _stored(spark, f"{state}/headers", _HEADER_SCHEMA, batch_id)
+    unread = latest.join(known, _DELIVERY, "left_anti")
+    waited = _stored(spark, f"{state}/waiting", schema, batch_id).join(unread, _DELIVERY, "left_semi")
+    # A header is certain once all lines up to it are there.
+    begun = taken.join(unread, _DELIVERY, "left_semi").unionByName(waited)
+    found = ex.headers(ex.cleaned(begun)).join(unread, "file_name")
+    first = found.select(*_DELIVERY, "header_line_no")
+    complete = (
+        begun.join(first, _DELIVERY)
+        .where(F.col("line_no") <= F.col("header_line_no"))
+        .groupBy(*_DELIVERY, "header_line_no")
+        .agg(F.count_distinct("line_no").alias("_lines"))
+        .where(F.col("_lines") == F.col("header_line_no"))
     )
+    new = found.join(complete, _DELIVERY, "left_semi").withColumn("batch_id", F.lit(batch_id))
+    replace_partitions(new, f"{state}/headers", ["batch_id"])
+    headers = _stored(spark, f"{state}/headers", _HEADER_SCHEMA, batch_id + 1).join(latest, _DELIVERY, "left_semi")
+    waiting = taken.join(headers, _DELIVERY, "left_anti").withColumn("batch_id", F.lit(batch_id))
+    replace_partitions(waiting, f"{state}/waiting", ["batch_id"])
+    replace_partitions(latest.withColumn("batch_id", F.lit(batch_id)), f"{state}/deliveries", ["batch_id"])
+    return ex.cleaned(taken.unionByName(waited)), headers
+
+
+def _current_deliveries(spark: SparkSession, target: str, kind: str) -> DataFrame:
+    """Each file's newest stored delivery."""
+    stored = _stored(spark, f"{target}/{kind}/deliveries", _DELIVERY_SCHEMA)
+    return stored.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, target: str, layout: ex.RecordLayout) -> None:
     """Parse one micro-batch of export lines and store it as batch ``batch_id``."""
-    lines = batch.select(*EXPORT_LINE_SCHEMA.fieldNames()).where(
-        file_kind(F.col("file_name")) == layout.kind
-    )
-    latest = _new_deliveries(lines, f"{target}/deliveries", batch_id)
-    taken = lines.join(latest, ["file_name", "arrived_at"], "left_semi")
-    clean = ex.cleaned(taken)
-    parsed = ex.record_lines(clean, ex.headers(clean), layout)
+    parsed = ex.record_lines(*_ready_lines(batch, batch_id, target, layout.kind), layout)
     with_delivery = parsed.withColumn("raw_line", F.when(~F.col("valid"), F.col("raw_line")))
-    replace_partitions(
-        with_delivery.withColumn("batch_id", F.lit(batch_id)), f"{target}/rows", ["batch_id", "valid"]
-    )
-    replace_partitions(
-        latest.withColumn("batch_id", F.lit(batch_id)), f"{target}/deliveries", ["batch_id"]
-    )
+    replace_partitions(with_delivery.withColumn("batch_id", F.lit(batch_id)), f"{target}/{layout.kind}/rows", ["batch_id", "valid"])
 
 
 def start_record_ingest(
@@ -113,28 +151,11 @@ def start_record_ingest(
 
 
 def _current(spark: SparkSession, target: str, valid: bool, layout: ex.RecordLayout) -> DataFrame:
-    rows = _read_or_none(spark, f"{target}/rows")
-    deliveries = _read_or_none(spark, f"{target}/deliveries")
-    columns = ["file_name", "line_no", "run_no", *[c for c, _ in layout.output]]
-    if rows is None or deliveries is None:
-        empty = StructType([StructField("file_name", StringType()), StructField("line_no", LongType())])
-        base = spark.createDataFrame([], empty)
-        return base.select(
-            "file_name",
-            "line_no",
-            *([F.lit(None).cast("int").alias("run_no")] + [F.lit(None).cast(t).alias(c) for c, t in layout.output])
-            if valid
-            else [F.lit(None).cast("string").alias("line")],
-        )
-    current = deliveries.groupBy(F.col("file_name").alias("_cf")).agg(F.max("arrived_at").alias("_ca"))
-    picked = rows.where(F.col("valid") == F.lit(valid)).join(
-        current,
-        (F.col("file_name") == F.col("_cf")) & (F.col("arrived_at") == F.col("_ca")),
-        "left_semi",
-    )
-    if valid:
-        return picked.select(*columns)
-    return picked.select("file_name", "line_no", F.col("raw_line").alias("line"))
+    columns = {"file_name": "string", "line_no": "bigint", "run_no": "int"} | dict(layout.output)
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items()) + ", raw_line string, valid boolean, arrived_at timestamp_ntz"
+    rows = _stored(spark, f"{target}/{layout.kind}/rows", schema).where(F.col("valid") == F.lit(valid))
+    picked = rows.join(_current_deliveries(spark, target, layout.kind), _DELIVERY, "left_semi")
+    return picked.select(*columns) if valid else picked.select("file_name", "line_no", F.col("raw_line").alias("line"))
 
 
 def current_rows(spark: SparkSession, target: str, layout: ex.RecordLayout) -> DataFrame:
@@ -148,20 +169,11 @@ def current_quarantine(spark: SparkSession, target: str, layout: ex.RecordLayout
 
 
 def ingest_result_batch(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Store one micro-batch of ``.att`` result lines as batch ``batch_id``:
-    field maps of each file's newest delivery, and the delivery with its
-    normalized header names (so typed result tables can be derived)."""
-    lines = batch.select(*EXPORT_LINE_SCHEMA.fieldNames()).where(file_kind(F.col("file_name")) == "att")
-    latest = _new_deliveries(lines, f"{target}/result_deliveries", batch_id)
-    taken = lines.join(latest, ["file_name", "arrived_at"], "left_semi")
-    clean = ex.cleaned(taken)
-    hdr = ex.headers(clean)
-    rows = ex.att_rows(clean, hdr).join(latest, "file_name", "inner")
-    deliveries = latest.join(hdr.select("file_name", "names"), "file_name", "left")
-    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), f"{target}/result_rows", ["batch_id"])
-    replace_partitions(
-        deliveries.withColumn("batch_id", F.lit(batch_id)), f"{target}/result_deliveries", ["batch_id"]
-    )
+    """Store one micro-batch of ``.att`` result lines as batch ``batch_id``, as
+    field maps."""
+    clean, headers = _ready_lines(batch, batch_id, target, "att")
+    rows = ex.att_rows(clean, headers).join(headers.select(*_DELIVERY), "file_name")
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), f"{target}/att/rows", ["batch_id"])
 
 
 def start_result_ingest(
@@ -186,25 +198,16 @@ def start_result_ingest(
     return writer.start()
 
 
-def _current_deliveries(spark: SparkSession, target: str) -> DataFrame:
-    deliveries = spark.read.parquet(f"{target}/result_deliveries")
-    newest = deliveries.groupBy(F.col("file_name").alias("_cf")).agg(F.max("arrived_at").alias("_ca"))
-    return deliveries.join(
-        newest, (F.col("file_name") == F.col("_cf")) & (F.col("arrived_at") == F.col("_ca")), "inner"
-    ).select("file_name", "arrived_at", "names")
-
-
 def current_result_rows(spark: SparkSession, target: str) -> DataFrame:
     """``(file_name, line_no, fields)`` of each result file's newest stored
     delivery."""
-    rows = spark.read.parquet(f"{target}/result_rows")
-    current = _current_deliveries(spark, target).select(F.col("file_name").alias("_f"), F.col("arrived_at").alias("_a"))
-    return rows.join(
-        current, (F.col("file_name") == F.col("_f")) & (F.col("arrived_at") == F.col("_a")), "left_semi"
-    ).select("file_name", "line_no", "fields")
+    schema = "file_name string, line_no bigint, fields map<string, string>, arrived_at timestamp_ntz"
+    rows = _stored(spark, f"{target}/att/rows", schema)
+    return rows.join(_current_deliveries(spark, target, "att"), _DELIVERY, "left_semi").select("file_name", "line_no", "fields")
 
 
 def current_result_headers(spark: SparkSession, target: str) -> DataFrame:
-    """Header names of each result file's newest stored delivery, in the
-    shape ``corridorlab.sources.exports.typed_results`` reads."""
-    return _current_deliveries(spark, target).select("file_name", F.lit("att").alias("kind"), "names")
+    """Headers of each result file's newest stored delivery, in the shape
+    ``corridorlab.sources.exports.typed_results`` reads."""
+    headers = _stored(spark, f"{target}/att/headers", _HEADER_SCHEMA)
+    return headers.join(_current_deliveries(spark, target, "att"), _DELIVERY, "left_semi").drop("arrived_at")

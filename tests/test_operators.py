@@ -18,7 +18,7 @@ from corridorlab.operators import intersections as ix
 from corridorlab.operators import travel_time as tt
 from corridorlab.operators.corridor import add_measures, locate_pieces, parse_pieces
 from corridorlab.operators.detections import first_detections, valid_bus_detections
-from corridorlab.operators.dimensions import IntervalBin, bin_time
+from corridorlab.operators.dimensions import IntervalBin, bin_time, class_members, expand_classes
 from corridorlab.operators.headway import gaps, regularity
 
 
@@ -175,22 +175,24 @@ def test_run_statistics_with_occupancy(spark):
     )
     first = spark.createDataFrame([("s", 1, 2, 20.0)], "scenario string, run_no int, veh_no bigint, pers double")
     members = spark.createDataFrame([("car_hgv_bus", 100), ("car_hgv_bus", 300)], "veh_cls_res string, veh_type int")
-    r = tt.run_statistics(tt.attach_occupancy(trav, first, 1.3), members).first()
+    r = tt.run_statistics(tt.occupied_sums(trav, first, 1.3), members).first()
     assert r["avg_trav"] == 80.0 and r["avg_dist_ft"] == pytest.approx(3280.84)
     assert r["tot_pers"] == pytest.approx(21.3) and r["tot_pers_delay"] == pytest.approx(1013.0)
     assert round(r["avg_pers_delay"], 2) == 47.56
     with pytest.raises(ValueError):
         tt.attach_occupancy(trav, first, None)
+    with pytest.raises(ValueError):
+        tt.occupied_sums(trav, first, None)
 
 
 def test_average_over_runs(spark):
     rows = spark.createDataFrame(
         [("s", r, "t", 1, 100, x, 0.0, 1000.0, 1.0) for r, x in ((1, 10.0), (1, 20.0), (1, 30.0), (2, 100.0))],
         "scenario string, run_no int, timeint string, no int, veh_type int, trav double, delay double, "
-        "dist_ft double, pers double",
+        "dist double, pers double",
     )
     members = spark.createDataFrame([("c", 100)], "veh_cls_res string, veh_type int")
-    r = tt.average_runs(tt.run_statistics(rows, members)).first()
+    r = tt.average_runs(tt.run_statistics(tt.passage_sums(rows, "pers"), members)).first()
     assert (r["avg_trav"], r["q95_trav"], r["tot_veh"]) == (60.0, 64.5, 2.0)
 
 
@@ -275,7 +277,9 @@ def test_approximate_quantiles_stay_within_one_percent_of_rank(spark, sf001):
         (r["scenario"], r["timeint"], r["no"], r["veh_cls_res"]): r
         for r in travel_time.travel_time_quantiles_approx(spark, sf001).collect()
     }
-    rows = travel_time._pooled_rows(travel_time.study(spark, sf001)).where(F.col("trav").isNotNull())
+    tables = travel_time.study(spark, sf001)
+    members = class_members(tables.class_lookup, "travel_time")
+    rows = expand_classes(travel_time._pooled_passages(tables), members).where(F.col("trav").isNotNull())
     exact = rows.groupBy("scenario", "timeint", "no", "veh_cls_res").agg(F.sort_array(F.collect_list("trav")).alias("v"))
     checked = 0
     for r in exact.collect():

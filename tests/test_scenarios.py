@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from corridorlab.operators.headway import regularity
 from corridorlab.plans import intersections, scenarios
 from corridorlab.sources.tables import FACT_TABLES, LOOKUP_TABLES
 
@@ -120,8 +121,6 @@ def test_two_reports_of_one_session_stay_readable(spark, sf0001):
 
 
 def test_equal_gaps_have_no_deviation(spark):
-    from corridorlab.operators.stats import stddev_of, value_counts
-
-    gaps = spark.createDataFrame([("a", 1234.7)] * 7 + [("b", 1.0), ("b", 2.0), ("b", 4.0), ("c", 5.0), ("c", None)], "k string, gap double")
-    found = dict(value_counts(gaps, ["k"], "gap").groupBy("k").agg(stddev_of("gap")).collect())
-    assert found["a"] == 0 and abs(found["b"] - 1.5275252316519465) < 1e-12 and found["c"] is None
+    gaps = spark.createDataFrame([("a", 1234.7)] * 7 + [("b", 1.0), ("b", 2.0), ("b", 4.0), ("c", 5.0), ("c", None)], "k string, headway double")
+    found = {r.k: r.std_dev_headway for r in regularity(gaps.repartition(5), ["k"]).collect()}
+    assert found["a"] == 0 and abs(found["b"] - 1.5275252316519465) < 1e-12 and "c" not in found

@@ -20,7 +20,7 @@ def test_student_quantiles():
 
 def test_runs_needed(spark):
     rows = [("s", "i", 1, t) for t in (90.0, 100.0, 110.0)] + [("s", "i", 2, 50.0)] + [("s", "i", 3, 0.0)] * 2
-    found = travel_time.runs_needed(spark.createDataFrame(rows, "scenario string, timeint string, no int, avg_trav double"))
+    found = travel_time.runs_needed(spark.createDataFrame(rows, "scenario string, timeint string, no int, avg_trav double"), most_runs=4)
     rows = {r.no: r for r in found.collect()}
     assert rows[1].runs_needed == pytest.approx(18.513, abs=1e-3) and rows[1].enough is False
     assert (rows[2].std_trav, rows[2].runs_needed, rows[2].enough) == (None, None, None)
