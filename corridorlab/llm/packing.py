@@ -56,6 +56,7 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
+        self._special = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
         letters = "".join(map(chr, range(0x80, 0x800)))
         shown = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(letters)[0][0]
         self._bytes = {byte: ord(sign) for byte, sign in zip(letters.encode(), shown)}
@@ -91,7 +92,12 @@ class WordTokenizer:
     def ids(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
         for text in texts:
-            text = (text or "").replace("\n", " ")
+            text = text or ""
+            folded = text.lower() if self._special else ""
+            if any(token in folded for token in self._special):  # whether it is one depends on its case
+                yield self._whole([text])[0]
+                continue
+            text = text.replace("\n", " ")
             if "\u03a3" not in text and "\u0130" not in text:  # lower case depends on the context or takes two characters
                 text = text.lower()
             words = text.split(" ")

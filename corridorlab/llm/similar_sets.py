@@ -2,7 +2,14 @@
 
 Two sets link when their Jaccard similarity is ``percent`` hundredths or more.
 Similar sets share one of their rarest elements, so only these are on inverted
-lists.  Listing pairs would take the square of a group's size, and only groups are
+lists.
+
+Elements that no other set has count only by their number.  So sets of equal size
+that are equal in all other elements have the same similarity to any third set:
+one of them stands for all.  Among copies with an edit each, there is one for each
+place of the edit, however many copies there are.
+
+Listing pairs would take the square of a group's size, and only groups are
 wanted: each set is first compared with one *leader* from its lists, the one with
 the fewest elements of its own.  Among edited copies that is the original, which is
 near to all of them while they may be far from each other.  Jaccard
@@ -22,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corridorlab.llm.components import components
-from corridorlab.llm.storage import stored
+from corridorlab.llm.storage import BROADCAST_IDS, broadcast_if_small, stored
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -38,6 +45,22 @@ def _linked(percent: int) -> Column:
 
 
 def similar_links(sets: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)``, enough to connect every group."""
+    content = ["size", F.xxhash64("elements").alias("_c1"), F.xxhash64(F.reverse("elements"), "size").alias("_c2")]
+    shared = F.size("elements")
+    alike = (100 * shared >= percent * (2 * F.col("size") - shared)).alias("alike")
+    keys = sets.select("id", *content, alike)
+    first = keys.groupBy("size", "_c1", "_c2").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+    others = stored(keys.join(first, ["size", "_c1", "_c2"]).where("id <> a").select("a", F.col("id").alias("b"), "alike"))
+    dropped = broadcast_if_small(others.select(F.col("b").alias("id")), BROADCAST_IDS)
+    links = stored(_links(sets.join(dropped, "id", "left_anti"), lists.join(dropped, "id", "left_anti"), percent))
+    # What links the first of such sets links them all.
+    linked = links.select("a").unionByName(links.select(F.col("b").alias("a"))).distinct().withColumn("linked", F.lit(True))
+    same = others.join(linked, "a", "left").where(F.col("alike") | F.col("linked")).select("a", "b")
+    return links.unionByName(same)
+
+
+def _links(sets: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)``, enough to connect every group."""
     far = 1 - percent / 100 + 1e-9
     distance = 1 - F.col("overlap") / F.col("union")
