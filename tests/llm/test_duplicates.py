@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from corridorlab.llm import copied_passages, repeated_bytes, similar_documents, similar_lines
+from corridorlab.llm import copied_passages, repeated_bytes, similar_documents, similar_lines, similar_sets
 from tests.llm.helpers import DOCUMENTS, SPACE_WORD, lower, sentence, texts
 
 
@@ -110,3 +110,18 @@ def test_lines_go_from_their_own_document_only(spark, doc):
     rows = [(doc, f"{shared}\n{own[0]}", "h"), (doc, f"{own[1]}\n{shared}", "h"), (doc, f"{own[2]}\n{own[3]}", "h")]
     found = similar_lines.remove_repeated_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()
     assert sorted(line for r in found for line in r.clean_text.split("\n")) == sorted([shared, *own])
+
+
+def test_edited_copies_are_compared_by_place_of_edit(spark, monkeypatch):
+    """Pairs compared do not grow with the number of copies."""
+    draw, compared = random.Random(6), []
+    plain = similar_sets._compared
+    monkeypatch.setattr(similar_sets, "_compared", lambda pairs, sets: compared.append(pairs.count()) or plain(pairs, sets))
+    words, lines = sentence(draw, 30).split(), []
+    for i in range(300):
+        at = i % len(words)
+        lines.append(" ".join([*words[:at], f"edit{i}", *words[at + 1 :]]))
+    found = similar_lines.line_groups(spark.createDataFrame([(i, line, "h") for i, line in enumerate(lines)], DOCUMENTS))
+    groups = _groups({i: _shingles(line) for i, line in enumerate(lines)})
+    assert found.where("not first").count() == sum(first != i for i, first in groups.items())
+    assert sum(compared) < 1000

@@ -135,6 +135,17 @@ def test_quality_from_preferences(spark):
     assert {r.score for r in preference_quality.score(documents.limit(3), none).collect()} == {0.5}
 
 
+def test_special_tokens_depend_on_case():
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    with open(path, encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    made_up = ["<|endoftext|>", "<|ENDOFTEXT|>", "One<|endoftext|>two\n<|EndOfText|> three", "<|end of text|>", "Plain"]
+    expected = [Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids for text in made_up]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.ids(made_up)] == expected
+
+
 def test_packing_keeps_every_token(spark, documents):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     cut = packing.pieces(documents, path, size=32, with_ids=True)
