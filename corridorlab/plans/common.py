@@ -41,7 +41,7 @@ def output_path(spark: SparkSession, name: str, out: str | None) -> str:
 
 
 def write_report(
-    spark: SparkSession, df: DataFrame, name: str, out: str | None, partition_by: Sequence[str] = ()
+    spark: SparkSession, df: DataFrame, name: str, out: str | None, partition_by: Sequence[str] = (), cluster: bool = True
 ) -> DataFrame:
     """Write a report table to ``out`` or under the session's shared
     checkpoint folder and return the written table.  With neither, the
@@ -49,7 +49,7 @@ def write_report(
     if not out and not checkpoint_folder(spark):
         log.warning("%s: no output folder and no spark.checkpoint.dir; the table is not written", name)
         return df
-    return write_table(df, output_path(spark, name, out), partition_by=partition_by)
+    return write_table(df, output_path(spark, name, out), partition_by=partition_by, cluster=cluster)
 
 
 def any_not_null(names: list[str]) -> Column:

@@ -18,10 +18,12 @@ def write_table(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
     fmt: str = "parquet",
+    cluster: bool = True,
 ) -> DataFrame:
     """Write ``df`` to ``path`` (replacing the whole table) and return the
-    written table."""
-    if partition_by:
+    written table.  With few groups to partition by, ``cluster=False`` saves the
+    shuffle that brings each group's rows together."""
+    if partition_by and cluster:
         df = _clustered(df, partition_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
