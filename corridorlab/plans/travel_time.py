@@ -517,6 +517,13 @@ def corridor_trip_table(spark: SparkSession, folder: str) -> DataFrame:
     return counted.join(runs, "scenario").select(*keys, "trips", (F.col("trips") / F.col("_runs")).alias("trips_per_run"), "mean_trav")
 
 
+def _student_quantiles(spark: SparkSession, confidence: float, most_runs: int) -> DataFrame:
+    """Student's t quantile ``_t`` for the mean of ``_runs`` values, from two on."""
+    counts = list(range(2, most_runs + 1))
+    quantiles = [student_quantile(confidence, n - 1) for n in counts]
+    return spark.createDataFrame(pa.table({"_runs": pa.array(counts, pa.int64()), "_t": pa.array(quantiles, pa.float64())}))
+
+
 def runs_needed(by_run: DataFrame, most_runs: int, confidence: float = 0.95, error: float = 0.1) -> DataFrame:
     """Runs needed for a mean travel time within ``error`` (relative) at
     ``confidence``, per scenario, interval and segment, from one ``avg_trav``
@@ -524,9 +531,8 @@ def runs_needed(by_run: DataFrame, most_runs: int, confidence: float = 0.95, err
     stats = by_run.groupBy("scenario", "timeint", "no").agg(
         F.count("avg_trav").alias("runs"), F.avg("avg_trav").alias("mean_trav"), F.stddev_samp("avg_trav").alias("std_trav")
     )
-    counts = list(range(2, most_runs + 1))
-    quantiles = pa.table({"_runs": pa.array(counts, pa.int64()), "_t": pa.array([student_quantile(confidence, n - 1) for n in counts], pa.float64())})
-    stats = stats.join(by_run.sparkSession.createDataFrame(quantiles), F.col("runs") == F.col("_runs"), "left")
+    quantiles = _student_quantiles(by_run.sparkSession, confidence, most_runs)
+    stats = stats.join(quantiles, F.col("runs") == F.col("_runs"), "left")
     ratio = F.try_divide(F.col("_t") * F.col("std_trav"), F.lit(float(error)) * F.col("mean_trav"))
     stats = stats.withColumn("runs_needed", ratio * ratio).drop("_runs", "_t")
     return stats.withColumn("enough", F.col("runs") >= F.col("runs_needed"))
@@ -540,3 +546,58 @@ def simulation_runs_needed(
     rows = _vehicles_by_run(t, REPORT_SCHEME).where((F.col("veh_cls_res") == "car_hgv_bus") & F.col("avg_trav").isNotNull())
     most_runs = t.traversals.agg(F.count_distinct("run_no")).first()[0]
     return runs_needed(rows, most_runs, confidence, error)
+
+
+def latest_study_passages(t: StudyTables) -> DataFrame:
+    """Passages of each study alternative's latest delivery.  An alternative
+    that its latest delivery left without passages has none."""
+    deliveries = t.study_evaluations.where(F.col("kind") == "delivery")
+    latest = deliveries.groupBy("scenario").agg(F.max("delivery").alias("delivery"))
+    return t.study_traversals.join(latest, ["scenario", "delivery"], "left_semi")
+
+
+def paired_effects(by_run: DataFrame, base: str | None, most_runs: int, confidence: float = 0.95) -> DataFrame:
+    """Change of mean travel time against the scenario ``base``, per scenario,
+    interval and segment, from one ``avg_trav`` per run (at most ``most_runs``).
+
+    Runs with the same number share their random demand, so they are compared in
+    pairs: that removes the noise both have in common.  A change is significant
+    if it exceeds half the width of its confidence interval, which one pair alone
+    doesn't have."""
+    runs = by_run.where(F.col("avg_trav").isNotNull())
+    keys = ["run_no", "timeint", "no"]
+    before = runs.where(F.col("scenario") == F.lit(base)).select(*keys, F.col("avg_trav").alias("_base"))
+    change = F.col("avg_trav") - F.col("_base")
+    effects = (
+        runs.where(F.col("scenario") != F.lit(base))
+        .join(before, keys)
+        .groupBy("scenario", "timeint", "no")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.avg("_base").alias("base_trav"),
+            F.avg("avg_trav").alias("alt_trav"),
+            F.avg(change).alias("diff"),
+            F.stddev_samp(change).alias("_std"),
+        )
+    )
+    quantiles = _student_quantiles(by_run.sparkSession, confidence, most_runs)
+    half_width = F.col("_t") * F.col("_std") / F.sqrt("pairs")
+    return (
+        effects.join(quantiles, F.col("pairs") == F.col("_runs"), "left")
+        .withColumn("half_width", half_width)
+        .withColumn("significant", F.abs("diff") > F.col("half_width"))
+        .drop("_runs", "_t", "_std")
+    )
+
+
+def alternative_effects(
+    spark: SparkSession, folder: str, base: str | None = None, confidence: float = 0.95
+) -> DataFrame:
+    """Which travel-time changes of a study's alternatives are real and which
+    are simulation noise, per segment and hour.  The base is the alphabetically
+    first alternative unless named."""
+    t = study(spark, folder)
+    passages = latest_study_passages(t)
+    found = passages.agg(F.min("scenario").alias("first"), F.count_distinct("run_no").alias("runs")).first()
+    by_run = _vehicles_by_run(t.with_records(passages, t.detections), "hourly")
+    return paired_effects(by_run.where(F.col("veh_cls_res") == "car_hgv_bus"), base or found["first"], found["runs"], confidence)

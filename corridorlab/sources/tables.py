@@ -46,6 +46,12 @@ class StudyTables:
         tables.traversals, tables.detections = traversals, detections
         return tables
 
+    def with_results(self, movements: DataFrame, link_segments: DataFrame, network: DataFrame) -> StudyTables:
+        """The same tables with other evaluation results."""
+        tables = copy(self)
+        tables.movements, tables.link_segments, tables.network = movements, link_segments, network
+        return tables
+
     @cached_property
     def traversals(self) -> DataFrame:
         return self.read("traversal_records")
@@ -70,6 +76,14 @@ class StudyTables:
     def export_lines(self) -> DataFrame:
         return self.read("export_lines")
 
+    @cached_property
+    def study_traversals(self) -> DataFrame:
+        return self.read("study_traversals")
+
+    @cached_property
+    def study_evaluations(self) -> DataFrame:
+        return self.read("study_evaluations")
+
     @cached_property
     def direction_lookup(self) -> DataFrame:
         return self.read("direction_lookup")
