@@ -52,16 +52,17 @@ def line_groups(documents: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     """``(row, at, first)`` of every line that repeats another one: the
     document's ``row_key()``, the line's place there, and whether it is the
     first of its group."""
-    of_line = lambda s: F.struct(F.xxhash64(s).alias("id"), F.size(s).alias("size"), F.slice(s, 1, _prefix(F.size(s), percent)).alias("begin"))
+    of_line = lambda s: F.struct(F.xxhash64(s).alias("id"), F.slice(s, 1, _prefix(F.size(s), percent)).alias("begin"))
     texts = documents.select("doc_id", row_key().alias("row"), F.posexplode(_lines(F.col("text"))).alias("at", "text")).where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
     begun = stored(texts.select("doc_id", "row", "at", let(_shingles(F.col("text"), n), of_line).alias("line")).select("doc_id", "row", "at", "line.*"))
-    lines = stored(begun.select("doc_id", "row", "at", "id"))
     # Half of an id's bits tell two lines on a list apart.
     begins = begun.select("id", F.explode("begin").alias("element"))
     half = F.shiftright("id", 32).cast("int")
-    shared = begins.groupBy("element").agg(F.min(half).alias("low"), F.max(half).alias("high")).where("low < high").select("element")
-    alike = begins.join(broadcast_if_small(stored(shared), BROADCAST_IDS), "element", "left_semi").select("id").distinct()
-    alike = broadcast_if_small(stored(alike), BROADCAST_IDS)
+    # No name is kept for the grouped elements: it would keep their shuffle files.
+    shared = stored(begins.groupBy("element").agg(F.min(half).alias("low"), F.max(half).alias("high")).where("low < high").select("element"))
+    alike = stored(begins.join(broadcast_if_small(shared, BROADCAST_IDS), "element", "left_semi").select("id").distinct())
+    alike = broadcast_if_small(alike, BROADCAST_IDS)
+    lines = stored(begun.select("doc_id", "row", "at", "id"))
     del begun, begins, shared  # frees their files
 
     # The whole sets of the lines left, read again from where each stands first.
