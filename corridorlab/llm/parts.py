@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,10 @@ _PARTS_PER_BUCKET = 4
 QUESTION = "part int, bucket int, kind int, body binary"
 ANSWER = QUESTION
 
+#: Bytes from which a word has a hash of its own kind.  Fingerprints are sums
+#: modulo a power of two, for which long texts with equal fingerprints are known.
+_LONG_WORD = 32
+
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -127,6 +132,9 @@ class Words:
         self.starts, self.stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         self.offsets = np.searchsorted(self.starts, texts.offsets)
         self.hashes = Fingerprints(byte_values()[data]).at(self.starts, self.stops)
+        for at in np.flatnonzero(self.stops - self.starts >= _LONG_WORD).tolist():
+            word = data[self.starts[at] : self.stops[at]].tobytes()
+            self.hashes[at] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
 
 
 @dataclass

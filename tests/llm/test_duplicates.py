@@ -125,3 +125,13 @@ def test_edited_copies_are_compared_by_place_of_edit(spark, monkeypatch):
     groups = _groups({i: _shingles(line) for i, line in enumerate(lines)})
     assert found.where("not first").count() == sum(first != i for i, first in groups.items())
     assert sum(compared) < 1000
+
+
+def test_long_words_made_to_collide_are_told_apart(spark):
+    # Made up for the test: two words without a common letter at any place, whose
+    # sums modulo a power of two are equal for every odd base.
+    word = "".join("ab"[n.bit_count() % 2] for n in range(2048))
+    texts = [word, word.translate(str.maketrans("ab", "ba"))]
+    table = spark.createDataFrame([(i, " ".join([w] * 13)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert [r.n_removed for r in copied_passages.remove_copies(table).collect()] == [0, 0]
+    assert {(r.doc_id, r.component_id) for r in similar_documents.group_similar(table).collect()} == {(0, 0), (1, 1)}
