@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from corridorlab.functions.student import student_quantile
+from corridorlab.operators import travel_time as tt
 from corridorlab.operators.intersections import person_delay
 from corridorlab.plans import corridor, intersections, travel_time
 from tests.helpers import assert_same_rows, duckdb_rows, result_sql
@@ -54,6 +55,14 @@ def test_trips_match_their_sql(spark, sf0001):
     assert_same_rows([tuple(r) for r in found.collect()], expected)
 
 
+def test_trips_are_spread_over_more_tasks_when_there_are_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(tt, "TRIP_ROWS_PER_TASK", 10)
+    rows = [("s", 1, veh, float(time), 1, 100, 1.0) for veh in range(100) for time in (1, 2)]
+    found = tt.trips(spark.createDataFrame(rows, "scenario string, run_no int, veh long, time double, no int, veh_type int, trav double"))
+    assert found.rdd.getNumPartitions() == 20
+    assert sorted((r.veh, r.trav) for r in found.collect()) == [(veh, 2.0) for veh in range(100)]
+
+
 def test_long_and_vehicle_reports_equal_the_report(spark, sf0001):
     long = travel_time.travel_time_report_long(spark, sf0001)
     report = [r for r in travel_time.build_travel_time_report(spark, sf0001).select(*long.columns).collect()]
