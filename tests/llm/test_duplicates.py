@@ -127,6 +127,28 @@ def test_edited_copies_are_compared_by_place_of_edit(spark, monkeypatch):
     assert sum(compared) < 1000
 
 
+def test_lines_with_a_common_phrase_are_not_compared(spark, monkeypatch):
+    """Only lines that share several shingles are read again."""
+    kept, plain = [], similar_lines.stored
+    monkeypatch.setattr(similar_lines, "stored", lambda table: kept.append(plain(table)) or kept[-1])
+    words = [[f"word{i}x{k}" for k in range(16)] for i in range(100)]
+    lines = [" ".join([*w[:8], "in the case of a", *w[8:]]) for w in words]
+    rows = [(i, line, "h") for i, line in enumerate([*lines, f"{lines[0]} more"])]
+    found = similar_lines.line_groups(spark.createDataFrame(rows, DOCUMENTS))
+    assert found.count() == 2
+    assert [table.count() for table in kept if {"size", "elements"} <= set(table.columns)] == [2]
+
+
+def test_short_similar_lines_are_found(spark):
+    draw, lines = random.Random(9), []
+    for size in range(1, 17):
+        words = [f"s{size}{w}" for w in sentence(draw, size).split()]
+        lines += [" ".join(w) for w in (words, [*words, "end"], ["begin", *words], [*words, "two", "more"], words[:-1] + ["last"])]
+    groups = _groups({i: _shingles(line) for i, line in enumerate(lines)})
+    found = similar_lines.remove_repeated_lines(spark.createDataFrame([(i, line, "h") for i, line in enumerate(lines)], DOCUMENTS))
+    assert {r.doc_id for r in found.collect() if r.n_removed} == {i for i, first in groups.items() if first != i}
+
+
 def test_long_words_made_to_collide_are_told_apart(spark):
     # Made up for the test: two words without a common letter at any place, whose
     # sums modulo a power of two are equal for every odd base.
