@@ -132,7 +132,7 @@ def test_lines_with_a_common_phrase_are_not_compared(spark, monkeypatch):
     kept, plain = [], similar_lines.stored
     monkeypatch.setattr(similar_lines, "stored", lambda table: kept.append(plain(table)) or kept[-1])
     words = [[f"word{i}x{k}" for k in range(16)] for i in range(100)]
-    lines = [" ".join([*w[:8], "in the case of a", *w[8:]]) for w in words]
+    lines = [" ".join([*w[:8], "as well as in the", *w[8:]]) for w in words]
     rows = [(i, line, "h") for i, line in enumerate([*lines, f"{lines[0]} more"])]
     found = similar_lines.line_groups(spark.createDataFrame(rows, DOCUMENTS))
     assert found.count() == 2
