@@ -139,6 +139,18 @@ def test_lines_with_a_common_phrase_are_not_compared(spark, monkeypatch):
     assert [table.count() for table in kept if {"size", "elements"} <= set(table.columns)] == [2]
 
 
+def test_shingles_meet_in_one_shuffle(spark, monkeypatch):
+    """No table of shingles is joined back to the lines, which would shuffle
+    them once more as soon as it is too large to broadcast."""
+    kept, plain = [], similar_lines.stored
+    monkeypatch.setattr(similar_lines, "stored", lambda table: kept.append(plain(table)) or kept[-1])
+    draw = random.Random(10)
+    line = sentence(draw, 20)
+    rows = [(i, text, "h") for i, text in enumerate([line, f"{line} more", sentence(draw, 20)])]
+    assert similar_lines.line_groups(spark.createDataFrame(rows, DOCUMENTS)).count() == 2
+    assert kept and not [table.columns for table in kept if "element" in table.columns]
+
+
 def test_short_similar_lines_are_found(spark):
     draw, lines = random.Random(9), []
     for size in range(1, 17):
